@@ -14,10 +14,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+def read_or_none(
+    spark: SparkSession, path: str, fmt: str = "parquet", schema: str | None = None
+) -> DataFrame | None:
     """The table at ``path``, or None when it does not exist yet."""
+    reader = spark.read.format(fmt)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
-        return spark.read.parquet(path)
+        return reader.load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
             return None
