@@ -20,13 +20,14 @@ or retrying after a failure part-way, leaves the same tables.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.measures import utc_date
-from fleetscope.operators.facts import distinct_facts, first_country, first_row_order
+from fleetscope.operators.facts import FIRST_ROW_ORDER, distinct_facts, first_country
 from fleetscope.operators.joins import BROADCAST_ROWS, salted_lookup
 from fleetscope.operators.keys import consecutive_index
 from fleetscope.session import materialize
@@ -85,6 +86,14 @@ class Warehouse:
     def load_log(self) -> str:
         return f"{self.root}/load_log"
 
+    @property
+    def loaded_files(self) -> str:
+        return f"{self.root}/loaded_files"
+
+    @property
+    def quarantine(self) -> str:
+        return f"{self.root}/quarantine"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -98,11 +107,15 @@ def aircraft_dedup(rows: DataFrame) -> DataFrame:
     return rows.groupBy("icao24").agg(first_country().alias("origin_country"))
 
 
-def aircraft_firsts(facts: DataFrame) -> DataFrame:
-    """Per address: first-row country, first sighting and fact count."""
+def aircraft_firsts(facts: DataFrame, order: Sequence[str] = FIRST_ROW_ORDER) -> DataFrame:
+    """Per address: first-row country, first sighting and fact count.
+
+    ``order`` names the columns that decide which row comes first.
+    """
+    first = F.struct(*order)
     return facts.groupBy("icao24").agg(
-        first_country().alias("origin_country"),
-        F.min(first_row_order()).alias("first_seen"),
+        F.min_by("origin_country", first).alias("origin_country"),
+        F.min(first).alias("first_seen"),
         F.count(F.lit(1)).alias("rows"),
     )
 
@@ -116,19 +129,19 @@ def _scalar(df: DataFrame, expr) -> int | None:
     return df.agg(expr.alias("v")).first()["v"]
 
 
-def load_dimension(spark: SparkSession, wh: Warehouse, firsts: DataFrame) -> tuple[DataFrame, int]:
+def load_dimension(
+    spark: SparkSession,
+    wh: Warehouse,
+    firsts: DataFrame,
+    order: Sequence[str] = FIRST_ROW_ORDER,
+) -> tuple[DataFrame, int]:
     """Append the batch's new aircraft with the next keys; return (dimension, added)."""
     dim = read_or_empty(spark, wh.dim_aircraft, DIM_SCHEMA)
     fresh = new_aircraft(firsts, dim)
     base = _scalar(dim, F.max("aircraft_key")) or 0
     keyed = consecutive_index(
         fresh,
-        [
-            F.col("first_seen.snapshot_ts"),
-            F.col("first_seen.source_file"),
-            F.col("first_seen.line_number"),
-            F.col("icao24"),
-        ],
+        [*[F.col(f"first_seen.{c}") for c in order], F.col("icao24")],
         "aircraft_key",
         start=base + 1,
     )
@@ -188,14 +201,21 @@ def lookup_aircraft_keys(
 
 
 def load_batch(
-    spark: SparkSession, wh: Warehouse, rows: DataFrame
+    spark: SparkSession,
+    wh: Warehouse,
+    rows: DataFrame,
+    order: Sequence[str] = FIRST_ROW_ORDER,
 ) -> LoadResult:
-    """Load one batch of clean snapshot rows into the warehouse."""
+    """Load one batch of clean snapshot rows into the warehouse.
+
+    ``rows`` carry the clean columns plus ``source_file`` and
+    ``line_number``; ``order`` decides each new aircraft's first row.
+    """
     facts = materialize(
         distinct_facts(rows).withColumn("snapshot_date", utc_date("snapshot_ts"))
     )
-    firsts = materialize(aircraft_firsts(facts))
-    dim, added = load_dimension(spark, wh, firsts)
+    firsts = materialize(aircraft_firsts(facts, order))
+    dim, added = load_dimension(spark, wh, firsts, order)
 
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dates = [r["snapshot_date"] for r in facts.select("snapshot_date").distinct().collect()]

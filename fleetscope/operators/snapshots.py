@@ -115,8 +115,11 @@ def state_vector_decode(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def state_clean(decoded: DataFrame) -> DataFrame:
-    """Strip callsigns, lower-case addresses, stamp the snapshot time, drop three fields."""
+def state_clean(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Strip callsigns, lower-case addresses, stamp the snapshot time, drop three fields.
+
+    ``keep`` names extra decoded columns to pass through (e.g. ``landed_at``).
+    """
     cleaned = decoded.withColumns(
         {
             "callsign": strip_to_null(F.col("callsign")),
@@ -124,7 +127,7 @@ def state_clean(decoded: DataFrame) -> DataFrame:
             "snapshot_ts": F.timestamp_seconds("snapshot_time"),
         }
     ).drop(*DROPPED_FIELDS)
-    return cleaned.select(*CLEAN_STATE_COLUMNS)
+    return cleaned.select(*CLEAN_STATE_COLUMNS, *keep)
 
 
 def clean_latest_states(raw_polls: DataFrame) -> DataFrame:
@@ -149,7 +152,7 @@ def snapshot_preview(raw_polls: DataFrame, rows: int = 5) -> DataFrame:
     )
 
 
-def _count_where(states: Column, pred) -> Column:
+def count_vectors(states: Column, pred) -> Column:
     """Number of vectors in ``states`` satisfying ``pred`` (0 for null states)."""
     return F.aggregate(
         F.coalesce(states, F.array().cast("array<array<string>>")),
@@ -166,8 +169,8 @@ def snapshot_profile(raw_polls: DataFrame) -> DataFrame:
         F.timestamp_seconds("time").alias("snapshot_ts"),
         F.coalesce(F.size("states"), F.lit(0)).cast("bigint").alias("states"),
         F.lit(len(CLEAN_STATE_COLUMNS) - 2).cast("int").alias("columns"),
-        _count_where(F.col("states"), lambda v: F.get(v, 8) == "true").alias("on_ground"),
-        _count_where(F.col("states"), lambda v: F.get(v, 8) == "false").alias("airborne"),
+        count_vectors(F.col("states"), lambda v: F.get(v, 8) == "true").alias("on_ground"),
+        count_vectors(F.col("states"), lambda v: F.get(v, 8) == "false").alias("airborne"),
     )
 
 
@@ -210,9 +213,9 @@ def raw_snapshot_validation(raw_polls: DataFrame) -> DataFrame:
         "landed_at",
         status.alias("status"),
         when_ok(F.size(states).cast("bigint")).alias("states"),
-        when_ok(_count_where(states, lambda v: v.isNull() | (F.size(v) != 17))).alias("bad_width"),
+        when_ok(count_vectors(states, lambda v: v.isNull() | (F.size(v) != 17))).alias("bad_width"),
         when_ok(
-            _count_where(states, lambda v: v.isNull() | F.get(v, 0).isNull() | (F.get(v, 0) == ""))
+            count_vectors(states, lambda v: v.isNull() | F.get(v, 0).isNull() | (F.get(v, 0) == ""))
         ).alias("missing_address"),
     )
 
