@@ -22,9 +22,18 @@ FACT_ID = ["source_file", "line_number"]
 FIRST_ROW_ORDER = ["snapshot_ts", "source_file", "line_number"]
 
 
-def distinct_facts(clean_states: DataFrame) -> DataFrame:
-    """One row per ``(source_file, line_number)``; copies are identical."""
-    return clean_states.dropDuplicates(FACT_ID)
+def distinct_facts(clean_states: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``(source_file, line_number)``; copies are identical.
+
+    With ``columns`` only those columns (plus the fact identity) are kept
+    and the rows are deduplicated with ``distinct``: since copies agree in
+    every column, grouping by all kept columns gives the same rows, with a
+    hash aggregation over a pruned shuffle instead of a sort-based one.
+    """
+    if columns is None:
+        return clean_states.dropDuplicates(FACT_ID)
+    keep = list(dict.fromkeys([*FACT_ID, *columns]))
+    return clean_states.select(*keep).distinct()
 
 
 def first_row_order() -> Column:
@@ -57,6 +66,17 @@ def with_aircraft_country(
     rollups keyed by aircraft, so no hot address reaches a single task with
     more than one row per key combination.
     """
-    rolled = facts.groupBy("icao24", *keys).agg(*measures)
-    countries = aircraft_rollup(country_source if country_source is not None else facts)
-    return rolled.join(countries, "icao24")
+    if country_source is not None:
+        rolled = facts.groupBy("icao24", *keys).agg(*measures)
+        return rolled.join(aircraft_rollup(country_source), "icao24")
+    # One pass over the facts: each (aircraft, key) group also carries its own
+    # first row, and the aircraft's first row is the least of those.
+    rolled = facts.groupBy("icao24", *keys).agg(
+        *measures,
+        F.min(first_row_order()).alias("_first"),
+        first_country().alias("_first_country"),
+    )
+    countries = rolled.groupBy("icao24").agg(
+        F.min_by("_first_country", F.col("_first")).alias("origin_country")
+    )
+    return rolled.join(countries, "icao24").drop("_first", "_first_country")

@@ -48,6 +48,18 @@ FACT_COLUMNS = [
     "ground_speed",
     "on_ground",
 ]
+# Clean columns the loader keeps from each fact.
+LOAD_COLUMNS = [
+    "icao24",
+    "origin_country",
+    "snapshot_ts",
+    "callsign",
+    "latitude",
+    "longitude",
+    "baro_altitude",
+    "ground_speed",
+    "on_ground",
+]
 STAR_COLUMNS = [
     "icao24",
     "origin_country",
@@ -186,18 +198,18 @@ def hot_addresses(firsts: DataFrame, partitions: int) -> list[str]:
     return [r["icao24"] for r in hot]
 
 
-def lookup_aircraft_keys(
-    facts: DataFrame, dim: DataFrame, hot: list[str], dim_rows: int
-) -> DataFrame:
+def lookup_aircraft_keys(facts: DataFrame, dim: DataFrame, firsts: DataFrame) -> DataFrame:
     """Attach ``aircraft_key`` to each fact.
 
     A dimension of at most ``BROADCAST_ROWS`` rows (counted) is broadcast;
-    a larger one is joined by shuffle with the hot addresses salted.
+    a larger one is joined by shuffle with the batch's hot addresses (found
+    in the per-aircraft row counts) salted over several tasks.
     """
     keys = dim.select("icao24", "aircraft_key")
-    if dim_rows <= BROADCAST_ROWS:
+    if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
         return facts.join(F.broadcast(keys), "icao24")
-    return salted_lookup(facts, keys, "icao24", hot)
+    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return salted_lookup(facts, keys, "icao24", hot_addresses(firsts, partitions))
 
 
 def load_batch(
@@ -212,12 +224,13 @@ def load_batch(
     ``line_number``; ``order`` decides each new aircraft's first row.
     """
     facts = materialize(
-        distinct_facts(rows).withColumn("snapshot_date", utc_date("snapshot_ts"))
+        distinct_facts(rows, [*LOAD_COLUMNS, *order]).withColumn(
+            "snapshot_date", utc_date("snapshot_ts")
+        )
     )
     firsts = materialize(aircraft_firsts(facts, order))
     dim, added = load_dimension(spark, wh, firsts, order)
 
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     dates = [r["snapshot_date"] for r in facts.select("snapshot_date").distinct().collect()]
     stored = read_or_empty(
         spark, wh.fact_observation, "source_file string, line_number int, snapshot_date date"
@@ -228,14 +241,11 @@ def load_batch(
         stored.select("source_file", "line_number"), ["source_file", "line_number"], "left_anti"
     )
 
-    dim_rows = dim.count()
-    keyed = materialize(
-        lookup_aircraft_keys(pending, dim, hot_addresses(firsts, partitions), dim_rows)
-    )
+    keyed = materialize(lookup_aircraft_keys(pending, dim, firsts))
     observations = keyed.count()
     batch, base = _reserve_keys(spark, wh, observations)
     if observations:
-        numbered = consecutive_index(keyed, [], "observation_key", start=base)
+        numbered = consecutive_index(keyed, [], "observation_key", start=base, written=True)
         (
             numbered.select(
                 "observation_key",

@@ -104,20 +104,18 @@ def snapshot_evolution(facts: DataFrame) -> DataFrame:
 def canadian_prefix_rollup(facts: DataFrame, country: str = "Canada") -> DataFrame:
     """Per (callsign prefix, aircraft) of aircraft whose first-row country is ``country``.
 
-    Columns: prefix, icao24, n (facts), up (airborne facts).
+    Columns: prefix, icao24, n (facts), up (airborne facts).  Facts without a
+    callsign still decide the aircraft's country, so they are rolled up too
+    (prefix null) and dropped afterwards.
     """
-    rolled = (
-        facts.where(F.col("callsign").isNotNull())
-        .groupBy("icao24", prefix3("callsign").alias("prefix"))
-        .agg(F.count(F.lit(1)).alias("n"), airborne().alias("up"))
-    )
-    home = (
-        facts.groupBy("icao24")
-        .agg(first_country().alias("origin_country"))
-        .where(F.col("origin_country") == country)
-        .select("icao24")
+    rolled = with_aircraft_country(
+        facts,
+        [prefix3("callsign").alias("prefix")],
+        [F.count(F.lit(1)).alias("n"), airborne().alias("up")],
     )
-    return rolled.join(home, "icao24", "left_semi")
+    return rolled.where(
+        F.col("prefix").isNotNull() & (F.col("origin_country") == country)
+    ).select("prefix", "icao24", "n", "up")
 
 
 def carrier_prefix_stats(
@@ -281,7 +279,10 @@ def in_box(rows: DataFrame, box: dict | None = None) -> DataFrame:
 
 def utilization_in_box(clean_states: DataFrame, box: dict | None = None) -> DataFrame:
     """Utilization by country over the facts inside the collection box."""
-    return country_utilization(distinct_facts(in_box(clean_states, box)))
+    facts = distinct_facts(
+        in_box(clean_states, box), ["icao24", "origin_country", "snapshot_ts", "on_ground"]
+    )
+    return country_utilization(facts)
 
 
 def dimension_growth_by_day(facts: DataFrame) -> DataFrame:

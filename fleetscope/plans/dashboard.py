@@ -6,7 +6,7 @@ in the shared folder) and derive every report from them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import reports as R
@@ -16,6 +16,11 @@ from fleetscope.session import materialize, read_table, run_folder
 
 DATASET_SCHEMA = "panel string, position int, label string, metric string, value double"
 
+# Columns the dashboard and the analysis report read.
+_COLUMNS = [
+    "icao24", "origin_country", "snapshot_ts", "callsign", "on_ground", "baro_altitude", "ground_speed",
+]
+
 
 def _long(df: DataFrame, panel: str, position, label, metric, value) -> DataFrame:
     return df.select(
@@ -27,8 +32,15 @@ def _long(df: DataFrame, panel: str, position, label, metric, value) -> DataFram
     )
 
 
-def _ranked(df: DataFrame, order: list) -> DataFrame:
-    """Number a small, already limited report 1, 2, ... in its order."""
+def _ranked(df: DataFrame, order: list, bounded: bool) -> DataFrame:
+    """Number a report's rows 1, 2, ... in its order.
+
+    A ``bounded`` report (a top-k or a per-country table) is numbered with an
+    ordinary window; an unbounded one (one row per snapshot) with the
+    distributed index, so it never passes through one task.
+    """
+    if bounded:
+        return df.withColumn("position", F.row_number().over(Window.orderBy(*order)))
     return consecutive_index(df, order, "position")
 
 
@@ -60,9 +72,9 @@ def dashboard_long_table(facts: DataFrame, carriers: DataFrame) -> DataFrame:
             "value",
         )
     )
-    evolution = _ranked(R.snapshot_evolution(facts), ["snapshot_ts"])
-    countries = _ranked(R.top_countries(facts), [F.desc("observations"), "origin_country"])
-    carrier_rows = _ranked(R.top_carriers(facts, carriers), [F.desc("observations"), "prefix"])
+    evolution = _ranked(R.snapshot_evolution(facts), ["snapshot_ts"], bounded=False)
+    countries = _ranked(R.top_countries(facts), [F.desc("observations"), "origin_country"], True)
+    carrier_rows = _ranked(R.top_carriers(facts, carriers), [F.desc("observations"), "prefix"], True)
     bands = R.altitude_histogram(facts)
     parts = [
         kpis,
@@ -88,7 +100,7 @@ def dashboard_document(long_table: DataFrame) -> DataFrame:
 
 def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Build the dashboard dataset, write it as one JSON document, return the rows."""
-    facts = materialize(distinct_facts(read_table(spark, root, "clean_states")))
+    facts = materialize(distinct_facts(read_table(spark, root, "clean_states"), _COLUMNS))
     long_table = materialize(dashboard_long_table(facts, read_table(spark, root, "carrier_names")))
     dashboard_document(long_table).coalesce(1).write.mode("overwrite").text(
         f"{run_folder(spark, 'dashboard')}/data.json"
@@ -102,17 +114,18 @@ def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     Rows are (report, position, row): ``row`` is the report row as JSON and
     ``position`` its place in the report's order.
     """
-    facts = materialize(distinct_facts(read_table(spark, root, "clean_states")))
+    facts = materialize(distinct_facts(read_table(spark, root, "clean_states"), _COLUMNS))
     reports = [
-        ("global_volume", R.global_volume(facts), [F.lit(1)]),
-        ("top_aircraft", R.top_aircraft(facts), [F.desc("observations"), "icao24"]),
-        ("utilization_by_country", R.country_utilization(facts), [F.desc("observations"), "origin_country"]),
-        ("snapshot_evolution", R.snapshot_evolution(facts), ["snapshot_ts"]),
-        ("carrier_prefix_stats", R.carrier_prefix_stats(facts), [F.desc("observations"), "prefix"]),
+        ("global_volume", R.global_volume(facts), [F.lit(1)], True),
+        ("top_aircraft", R.top_aircraft(facts), [F.desc("observations"), "icao24"], True),
+        ("utilization_by_country", R.country_utilization(facts), [F.desc("observations"), "origin_country"], True),
+        ("snapshot_evolution", R.snapshot_evolution(facts), ["snapshot_ts"], False),
+        ("carrier_prefix_stats", R.carrier_prefix_stats(facts), [F.desc("observations"), "prefix"], True),
     ]
     out = None
-    for name, df, order in reports:
-        ranked = consecutive_index(df.select(F.to_json(F.struct(*df.columns)).alias("row"), *df.columns), order, "position")
+    for name, df, order, bounded in reports:
+        with_row = df.select(F.to_json(F.struct(*df.columns)).alias("row"), *df.columns)
+        ranked = _ranked(with_row, order, bounded)
         part = ranked.select(F.lit(name).alias("report"), F.col("position").cast("int"), "row")
         out = part if out is None else out.unionByName(part)
     return out

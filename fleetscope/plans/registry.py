@@ -165,7 +165,7 @@ SELECT (SELECT CAST(COUNT(*) AS BIGINT) FROM keyed) AS registry_rows,
 
 def unmatched_canadian_aircraft(spark: SparkSession, root: str) -> DataFrame:
     """Canadian aircraft missing from the registry."""
-    facts = distinct_facts(_clean_states(spark, root))
+    facts = distinct_facts(_clean_states(spark, root), ["icao24", "origin_country", "snapshot_ts"])
     return G.unmatched_canadian_aircraft(facts, _keyed(spark, root))
 
 
@@ -180,7 +180,10 @@ WHERE a.origin_country = 'Canada' AND a.icao24 NOT IN (SELECT icao24 FROM keyed)
 
 def registry_enriched_top_aircraft(spark: SparkSession, root: str) -> DataFrame:
     """The ten most observed aircraft with their registry details."""
-    facts = distinct_facts(_clean_states(spark, root))
+    facts = distinct_facts(
+        _clean_states(spark, root),
+        ["icao24", "origin_country", "snapshot_ts", "on_ground", "baro_altitude"],
+    )
     top = R.top_aircraft(facts).select("icao24", "origin_country", "observations")
     return (
         G.enrich_with_registry(top, _keyed(spark, root))
@@ -201,7 +204,9 @@ FROM top t LEFT JOIN keyed k USING (icao24) ORDER BY t.observations DESC, t.icao
 
 def utilization_by_model(spark: SparkSession, root: str) -> DataFrame:
     """Airborne share per registered manufacturer and model."""
-    facts = distinct_facts(_clean_states(spark, root))
+    facts = distinct_facts(
+        _clean_states(spark, root), ["icao24", "origin_country", "snapshot_ts", "on_ground"]
+    )
     return G.utilization_by_model(facts, _keyed(spark, root))
 
 
@@ -218,14 +223,11 @@ SELECT manufacturer, model, observations, aircraft, airborne,
 def registry_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Replace a registry table with the keyed registry and read it back.
 
-    The table lives in a fresh folder of this run; the job is run twice to
-    show that a rerun leaves the same table, then reports registry size,
-    matches and Canadian aircraft.
+    The table lives in a fresh folder of this run; after loading, the job
+    reports registry size, matches and Canadian aircraft.
     """
     table = f"{run_folder(spark, 'registry')}/dim_registry"
-    keyed = _keyed(spark, root)
-    W.replace_table(G.registry_table(keyed), table)
-    loaded = W.replace_table(G.registry_table(keyed), table)
+    loaded = W.replace_table(G.registry_table(_keyed(spark, root)), table)
     coverage = G.registry_coverage(_clean_states(spark, root), loaded).first()
     log.info("registry loaded: %s", coverage.asDict() if coverage else None)
     return loaded

@@ -15,8 +15,14 @@ from fleetscope.plans.oracle import AIRCRAFT, FACTS, down, mean, pct, up
 from fleetscope.session import read_table
 
 
-def _facts(spark: SparkSession, root: str) -> DataFrame:
-    return distinct_facts(read_table(spark, root, "clean_states"))
+def _facts(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Facts of the clean snapshot table with just the columns a report reads."""
+    return distinct_facts(read_table(spark, root, "clean_states"), columns)
+
+
+# Columns each family of reports reads (the fact identity is always kept).
+_COUNTRY = ("icao24", "origin_country", "snapshot_ts", "on_ground")
+_CARRIER = ("icao24", "origin_country", "snapshot_ts", "callsign", "on_ground")
 
 
 def _carriers(spark: SparkSession, root: str) -> DataFrame:
@@ -25,7 +31,7 @@ def _carriers(spark: SparkSession, root: str) -> DataFrame:
 
 def global_volume(spark: SparkSession, root: str) -> DataFrame:
     """Distinct aircraft, observations and snapshot times in the warehouse."""
-    return R.global_volume(_facts(spark, root))
+    return R.global_volume(_facts(spark, root, "icao24", "snapshot_ts"))
 
 
 GLOBAL_VOLUME_SQL = f"""
@@ -39,7 +45,7 @@ FROM facts
 
 def top_aircraft(spark: SparkSession, root: str) -> DataFrame:
     """The ten most observed aircraft."""
-    return R.top_aircraft(_facts(spark, root))
+    return R.top_aircraft(_facts(spark, root, *_COUNTRY, "baro_altitude"))
 
 
 TOP_AIRCRAFT_SQL = f"""
@@ -57,7 +63,7 @@ LIMIT 10
 
 def utilization_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Airborne share per country with at least five observations."""
-    return R.country_utilization(_facts(spark, root))
+    return R.country_utilization(_facts(spark, root, *_COUNTRY))
 
 
 UTILIZATION_BY_COUNTRY_SQL = f"""
@@ -75,7 +81,7 @@ ORDER BY observations DESC, origin_country
 
 def snapshot_evolution(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot time: counts, mean speed and a short label."""
-    return R.snapshot_evolution(_facts(spark, root))
+    return R.snapshot_evolution(_facts(spark, root, "snapshot_ts", "on_ground", "ground_speed"))
 
 
 SNAPSHOT_EVOLUTION_SQL = f"""
@@ -99,7 +105,7 @@ cp AS (
 
 def carrier_prefix_stats(spark: SparkSession, root: str) -> DataFrame:
     """Top fifteen Canadian callsign prefixes with at least two observations."""
-    return R.carrier_prefix_stats(_facts(spark, root))
+    return R.carrier_prefix_stats(_facts(spark, root, *_CARRIER))
 
 
 CARRIER_PREFIX_STATS_SQL = (
@@ -115,7 +121,7 @@ ORDER BY observations DESC, prefix LIMIT 15
 
 def top_countries(spark: SparkSession, root: str) -> DataFrame:
     """The eight countries with the most observations."""
-    return R.top_countries(_facts(spark, root))
+    return R.top_countries(_facts(spark, root, *_COUNTRY))
 
 
 TOP_COUNTRIES_SQL = f"""
@@ -128,7 +134,7 @@ GROUP BY a.origin_country ORDER BY observations DESC, a.origin_country LIMIT 8
 
 def top_carriers(spark: SparkSession, root: str) -> DataFrame:
     """The ten Canadian callsign prefixes with most observations, named."""
-    return R.top_carriers(_facts(spark, root), _carriers(spark, root))
+    return R.top_carriers(_facts(spark, root, *_CARRIER), _carriers(spark, root))
 
 
 TOP_CARRIERS_SQL = (
@@ -145,7 +151,7 @@ ORDER BY t.observations DESC, t.prefix
 
 def carrier_name_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Every Canadian callsign prefix with its carrier name or itself."""
-    return R.carrier_name_lookup(_facts(spark, root), _carriers(spark, root))
+    return R.carrier_name_lookup(_facts(spark, root, *_CARRIER), _carriers(spark, root))
 
 
 CARRIER_NAME_LOOKUP_SQL = (
@@ -159,7 +165,7 @@ FROM (SELECT DISTINCT prefix FROM cp) p LEFT JOIN carrier_names c ON c.prefix =
 
 def utilization_by_carrier(spark: SparkSession, root: str) -> DataFrame:
     """Airborne share per Canadian callsign prefix, named by carrier."""
-    return R.utilization_by_carrier(_facts(spark, root), _carriers(spark, root))
+    return R.utilization_by_carrier(_facts(spark, root, *_CARRIER), _carriers(spark, root))
 
 
 UTILIZATION_BY_CARRIER_SQL = (
@@ -177,7 +183,7 @@ FROM per p LEFT JOIN carrier_names c ON c.prefix = p.prefix
 
 def fleet_utilization(spark: SparkSession, root: str) -> DataFrame:
     """The airborne share of all observations."""
-    return R.fleet_utilization(_facts(spark, root))
+    return R.fleet_utilization(_facts(spark, root, "on_ground"))
 
 
 FLEET_UTILIZATION_SQL = f"""
@@ -188,7 +194,7 @@ SELECT {pct(up(), "COUNT(*)")} AS utilization_pct FROM facts
 
 def airborne_altitudes(spark: SparkSession, root: str) -> DataFrame:
     """Altitudes of airborne observations that have one."""
-    return R.airborne_altitudes(_facts(spark, root))
+    return R.airborne_altitudes(_facts(spark, root, "on_ground", "baro_altitude"))
 
 
 AIRBORNE_ALTITUDES_SQL = f"""
@@ -200,7 +206,7 @@ WHERE on_ground = false AND baro_altitude IS NOT NULL
 
 def altitude_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Airborne observations in six altitude bands."""
-    return R.altitude_histogram(_facts(spark, root))
+    return R.altitude_histogram(_facts(spark, root, "on_ground", "baro_altitude"))
 
 
 ALTITUDE_HISTOGRAM_SQL = f"""
@@ -218,7 +224,7 @@ GROUP BY b.band_order, b.band ORDER BY b.band_order
 
 def daily_fleet_kpis(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: aircraft, observations, snapshots and utilization."""
-    return R.daily_fleet_kpis(_facts(spark, root))
+    return R.daily_fleet_kpis(_facts(spark, root, "icao24", "snapshot_ts", "on_ground"))
 
 
 DAILY_FLEET_KPIS_SQL = f"""
@@ -234,7 +240,7 @@ FROM facts GROUP BY 1 ORDER BY 1
 
 def utilization_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Airborne share per UTC hour and country."""
-    return R.utilization_by_period(_facts(spark, root))
+    return R.utilization_by_period(_facts(spark, root, *_COUNTRY))
 
 
 UTILIZATION_BY_PERIOD_SQL = f"""
@@ -272,7 +278,7 @@ FROM per WHERE observations >= 5 ORDER BY observations DESC, origin_country
 
 def dimension_growth_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Per UTC day: aircraft first met and the running dimension size."""
-    return R.dimension_growth_by_day(_facts(spark, root))
+    return R.dimension_growth_by_day(read_table(spark, root, "clean_states"))
 
 
 DIMENSION_GROWTH_BY_DAY_SQL = """
@@ -287,7 +293,7 @@ FROM per ORDER BY day
 
 def repeated_observation_report(spark: SparkSession, root: str) -> DataFrame:
     """Aircraft seen more than once in the same snapshot."""
-    return R.repeated_observations(_facts(spark, root))
+    return R.repeated_observations(_facts(spark, root, "icao24", "snapshot_ts"))
 
 
 REPEATED_OBSERVATION_REPORT_SQL = f"""
@@ -300,7 +306,7 @@ FROM facts GROUP BY icao24, snapshot_ts HAVING COUNT(*) > 1
 
 def aircraft_country_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Aircraft reported under more than one country."""
-    return R.aircraft_country_conflicts(_facts(spark, root))
+    return R.aircraft_country_conflicts(_facts(spark, root, "icao24", "origin_country", "snapshot_ts"))
 
 
 AIRCRAFT_COUNTRY_CONFLICTS_SQL = f"""
@@ -314,7 +320,7 @@ FROM facts GROUP BY icao24 HAVING COUNT(DISTINCT origin_country) >= 2
 
 def approx_distinct_aircraft_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct aircraft per UTC day and reported country."""
-    return R.approx_distinct_aircraft(_facts(spark, root))
+    return R.approx_distinct_aircraft(_facts(spark, root, "icao24", "origin_country", "snapshot_ts"))
 
 
 def bbox_filter(spark: SparkSession, root: str) -> DataFrame:

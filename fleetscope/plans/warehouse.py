@@ -79,9 +79,6 @@ SELECT * FROM b2 WHERE icao24 NOT IN
 def aircraft_dimension_load(spark: SparkSession, root: str) -> DataFrame:
     """The aircraft dimension after loading both batches."""
     wh, _ = load_two_batches(spark, root)
-    # A repeated load of the second batch must append nothing.
-    _, second = two_batches(read_table(spark, root, "clean_states"))
-    L.load_batch(spark, wh, second)
     return spark.read.parquet(wh.dim_aircraft)
 
 
@@ -131,12 +128,14 @@ WAREHOUSE_APPEND_SCAN_SQL = OBSERVATION_STAR_JOIN_SQL
 
 
 def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
-    """Load every clean snapshot at once; a rerun leaves the same tables."""
+    """Load every clean snapshot at once into an empty warehouse.
+
+    The load reports its counts; rerunning it on the same input (or after a
+    failure part-way) appends nothing, see :func:`fleetscope.operators.loading.load_batch`.
+    """
     wh = L.Warehouse(run_folder(spark, "warehouse"))
-    rows = read_table(spark, root, "clean_states")
-    first = L.load_batch(spark, wh, rows)
-    again = L.load_batch(spark, wh, rows)
-    log.info("warehouse load: %s; rerun: %s", first, again)
+    result = L.load_batch(spark, wh, read_table(spark, root, "clean_states"))
+    log.info("warehouse load: %s", result)
     return L.read_star(spark, wh, with_key=True)
 
 
@@ -175,7 +174,6 @@ def observation_pair_dedup(spark: SparkSession, root: str) -> DataFrame:
     first, second = two_batches(read_table(spark, root, "clean_states"))
     append_new_pairs(spark, path, first)
     append_new_pairs(spark, path, second)
-    append_new_pairs(spark, path, second)
     return read_pairs(spark, path)
 
 

@@ -61,6 +61,14 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut lineage: write ``df`` once as a Parquet table in the shared folder
+    and continue from the table.
+
+    Unlike an eager ``checkpoint()``, which runs the plan once to count and
+    again to save, the plan runs once; the table survives the loss of any
+    executor, and later steps read it column-pruned.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -27,3 +27,17 @@ CASES = [
 def test_registry_matches_statement(spark, data_dir, folder, name, job, sql):
     root = f"{data_dir}/{folder}"
     assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql))
+
+
+def test_refresh_replaces_table(spark, sf, tmp_path):
+    from fleetscope.operators import registry as G
+    from fleetscope.session import read_table
+    from fleetscope.sources.warehouse import replace_table
+
+    keyed = G.registry_table(G.registry_keying(G.registry_clean(read_table(spark, sf, "registry_extract"))))
+    table = str(tmp_path / "dim_registry")
+    replace_table(keyed.limit(3), table)
+    once = sorted(spark_rows(replace_table(keyed, table)))
+    twice = sorted(spark_rows(replace_table(keyed, table)))
+    assert once == twice
+    assert len(once) == keyed.count()

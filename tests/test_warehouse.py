@@ -62,3 +62,47 @@ def test_integrity_audit_has_fourteen_rules(spark, sf):
     by_rule = {(r[0], r[1], r[2]): r[3] for r in rows}
     assert by_rule[("dim_aircraft", "aircraft_key", "unique")] == 0
     assert by_rule[("fact_observation", "aircraft_key", "foreign_key")] == 0
+
+
+def test_rerun_and_second_batch_again_append_nothing(spark, sf, tmp_path):
+    from fleetscope.operators import loading as L
+    from fleetscope.session import read_table
+
+    wh = L.Warehouse(str(tmp_path / "wh"))
+    first, second = P.two_batches(read_table(spark, sf, "clean_states"))
+    r1 = L.load_batch(spark, wh, first)
+    r2 = L.load_batch(spark, wh, second)
+    dim_before = sorted(spark_rows(spark.read.parquet(wh.dim_aircraft)))
+    facts_before = sorted(spark_rows(L.read_facts(spark, wh)))
+    again = L.load_batch(spark, wh, second)
+    assert (again.new_aircraft, again.observations) == (0, 0)
+    assert r1.new_aircraft > 0 and r2.observations > 0
+    assert sorted(spark_rows(spark.read.parquet(wh.dim_aircraft))) == dim_before
+    assert sorted(spark_rows(L.read_facts(spark, wh))) == facts_before
+
+
+def test_salted_lookup_matches_plain_join(spark, sf, monkeypatch):
+    from fleetscope.operators import loading as L
+    from fleetscope.operators.facts import distinct_facts
+    from fleetscope.session import read_table
+
+    rows = distinct_facts(read_table(spark, sf, "clean_states"), L.LOAD_COLUMNS)
+    firsts = L.aircraft_firsts(rows)
+    dim = firsts.selectExpr("icao24", "CAST(hash(icao24) AS INT) AS aircraft_key")
+    plain = sorted(spark_rows(rows.join(dim, "icao24").select("source_file", "line_number", "aircraft_key")))
+    monkeypatch.setattr(L, "BROADCAST_ROWS", 0)
+    assert L.hot_addresses(firsts, 8)
+    salted = L.lookup_aircraft_keys(rows, dim, firsts).select("source_file", "line_number", "aircraft_key")
+    assert sorted(spark_rows(salted)) == plain
+
+
+def test_pair_table_skips_stored_pairs(spark, sf, tmp_path):
+    from fleetscope.operators.pairs import append_new_pairs
+    from fleetscope.session import read_table
+
+    first, second = P.two_batches(read_table(spark, sf, "clean_states"))
+    path = str(tmp_path / "pairs")
+    assert append_new_pairs(spark, path, first) > 0
+    assert append_new_pairs(spark, path, second) > 0
+    assert append_new_pairs(spark, path, second) == 0
+    assert append_new_pairs(spark, path, first) == 0
