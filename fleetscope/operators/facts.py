@@ -6,18 +6,24 @@ country of its first fact by ``(snapshot_ts, source_file, line_number)``.
 
 Reports that group facts by the aircraft's country never join the fact rows
 to the aircraft: one address may carry a third of all rows, and a join on it
-would pile them onto one task.  Instead the facts are first rolled up per
-aircraft (and per any other grouping column) with map-side partial
-aggregation, and only those small rollups meet the per-aircraft country.
+would pile them onto one task.  Instead the facts are rolled up per
+(aircraft, reported country, grouping key) with hash aggregation and
+map-side partial aggregation, each group keeping its earliest snapshot time.
+The aircraft's first country is resolved on that small table; only aircraft
+that report two countries in their first snapshot need the file and line
+tie-break, which looks at just those rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.operators.joins import checked_broadcast
+from fleetscope.session import materialize
+
 FACT_ID = ["source_file", "line_number"]
 FIRST_ROW_ORDER = ["snapshot_ts", "source_file", "line_number"]
 
@@ -42,41 +48,74 @@ def first_row_order() -> Column:
 
 
 def first_country() -> Column:
-    """Aggregate: the country of the group's first row."""
+    """Aggregate: the country of the group's first row (sort-based; small inputs)."""
     return F.min_by("origin_country", first_row_order())
 
 
-def aircraft_rollup(facts: DataFrame, *measures: Column) -> DataFrame:
-    """Per icao24: its first-row country plus the given aggregate measures."""
-    return facts.groupBy("icao24").agg(
-        first_country().alias("origin_country"), *measures
+def resolve_first_countries(facts: DataFrame, per_country: DataFrame) -> DataFrame:
+    """Each aircraft's first-row country from its per-country earliest times.
+
+    ``per_country`` has one row per (icao24, origin_country) with ``_t``, the
+    earliest snapshot time of that country's rows.  The country with the
+    least ``_t`` wins; when several share it, the rows at that time decide
+    by (source_file, line_number).  Windows here run per aircraft over its
+    few reported countries.
+    """
+    per_aircraft = Window.partitionBy("icao24")
+    earliest = (
+        per_country.withColumn("_t0", F.min("_t").over(per_aircraft))
+        .where(F.col("_t") == F.col("_t0"))
+        .withColumn("_n", F.count(F.lit(1)).over(per_aircraft))
+    )
+    single = earliest.where(F.col("_n") == 1).select("icao24", "origin_country")
+    tied = earliest.where(F.col("_n") > 1).select(
+        "icao24", "origin_country", F.col("_t0").alias("snapshot_ts")
+    )
+    if tied.isEmpty():
+        return single
+    tie_rows = facts.select("icao24", "origin_country", "snapshot_ts", *FACT_ID).join(
+        checked_broadcast(tied), ["icao24", "origin_country", "snapshot_ts"]
     )
+    broken = tie_rows.groupBy("icao24").agg(first_country().alias("origin_country"))
+    return single.unionByName(broken)
+
+
+def aircraft_rollup(facts: DataFrame, measures: Mapping[str, Column] | None = None) -> DataFrame:
+    """Per icao24: its first-row country plus the given measures.
+
+    Each measure must be a count or sum aggregate: it is computed per
+    (aircraft, reported country) and summed over the aircraft's countries.
+    """
+    return with_aircraft_country(facts, [], measures or {})
 
 
 def with_aircraft_country(
     facts: DataFrame,
-    keys: Sequence[str],
-    measures: Sequence[Column],
-    country_source: DataFrame | None = None,
+    keys: Sequence[Column | str],
+    measures: Mapping[str, Column],
 ) -> DataFrame:
-    """Roll facts up per ``(icao24, *keys)`` and attach the aircraft country.
+    """Roll facts up per ``(icao24, *keys)`` and attach the aircraft's first country.
 
-    ``country_source`` supplies the rows that decide each aircraft's first
-    country (default: the facts themselves).  The join is between two
-    rollups keyed by aircraft, so no hot address reaches a single task with
-    more than one row per key combination.
+    ``measures`` maps output names to count or sum aggregates.  All passes
+    over the facts are hash aggregations; the country resolution and the
+    final join work on rollups with one row per aircraft and key.  Only
+    aircraft whose first snapshot carries two countries send a second, much
+    smaller pass over the facts.
     """
-    if country_source is not None:
-        rolled = facts.groupBy("icao24", *keys).agg(*measures)
-        return rolled.join(aircraft_rollup(country_source), "icao24")
-    # One pass over the facts: each (aircraft, key) group also carries its own
-    # first row, and the aircraft's first row is the least of those.
-    rolled = facts.groupBy("icao24", *keys).agg(
-        *measures,
-        F.min(first_row_order()).alias("_first"),
-        first_country().alias("_first_country"),
+    key_cols = [F.col(k) if isinstance(k, str) else k for k in keys]
+    # The rollup is written once: the country resolution, the tie check and
+    # the measures all read it, and it is small next to the facts.
+    rolled = materialize(
+        facts.groupBy("icao24", "origin_country", *key_cols).agg(
+            F.min("snapshot_ts").alias("_t"), *[agg.alias(name) for name, agg in measures.items()]
+        )
     )
-    countries = rolled.groupBy("icao24").agg(
-        F.min_by("_first_country", F.col("_first")).alias("origin_country")
+    key_names = [c for c in rolled.columns if c not in ("icao24", "origin_country", "_t", *measures)]
+    per_country = rolled.groupBy("icao24", "origin_country").agg(F.min("_t").alias("_t"))
+    countries = resolve_first_countries(facts, per_country)
+    if not key_names and not measures:
+        return countries
+    summed = rolled.groupBy("icao24", *key_names).agg(
+        *[F.sum(name).alias(name) for name in measures]
     )
-    return rolled.join(countries, "icao24").drop("_first", "_first_country")
+    return summed.join(countries, "icao24")

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.measures import utc_date
-from fleetscope.operators.facts import FIRST_ROW_ORDER, distinct_facts, first_country
+from fleetscope.operators.facts import FIRST_ROW_ORDER, aircraft_rollup, distinct_facts
 from fleetscope.operators.joins import BROADCAST_ROWS, salted_lookup
 from fleetscope.operators.keys import consecutive_index
 from fleetscope.session import materialize
@@ -116,7 +116,7 @@ class LoadResult:
 
 def aircraft_dedup(rows: DataFrame) -> DataFrame:
     """One row per address: the country of its first row, later ones ignored."""
-    return rows.groupBy("icao24").agg(first_country().alias("origin_country"))
+    return aircraft_rollup(rows)
 
 
 def aircraft_firsts(facts: DataFrame, order: Sequence[str] = FIRST_ROW_ORDER) -> DataFrame:

@@ -135,7 +135,7 @@ def registry_coverage(clean_states: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def unmatched_canadian_aircraft(facts: DataFrame, keyed: DataFrame) -> DataFrame:
     """Canadian aircraft missing from the registry, and whether in the block."""
-    aircraft = aircraft_rollup(facts, F.count(F.lit(1)).alias("observations"))
+    aircraft = aircraft_rollup(facts, {"observations": F.count(F.lit(1))})
     return (
         aircraft.where(F.col("origin_country") == "Canada")
         .join(F.broadcast(keyed.select("icao24")), "icao24", "left_anti")
@@ -158,9 +158,7 @@ def enrich_with_registry(aircraft: DataFrame, keyed: DataFrame) -> DataFrame:
 
 def utilization_by_model(facts: DataFrame, keyed: DataFrame) -> DataFrame:
     """Airborne share per registered (manufacturer, model); unmatched form one group."""
-    per_aircraft = aircraft_rollup(
-        facts, F.count(F.lit(1)).alias("n"), airborne().alias("up")
-    )
+    per_aircraft = aircraft_rollup(facts, {"n": F.count(F.lit(1)), "up": airborne()})
     return (
         per_aircraft.join(
             F.broadcast(keyed.select("icao24", "manufacturer", "model")), "icao24", "left"

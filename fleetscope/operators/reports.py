@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.measures import (
     airborne,
+    exact,
     grounded,
     percent,
     rounded_mean,
@@ -24,10 +25,11 @@ from fleetscope.functions.text import prefix3
 from fleetscope.operators.facts import (
     aircraft_rollup,
     distinct_facts,
-    first_country,
+    resolve_first_countries,
     with_aircraft_country,
 )
 from fleetscope.operators.joins import checked_broadcast
+from fleetscope.session import materialize
 from fleetscope.schemas import ALTITUDE_BANDS, DEFAULT_BOX
 
 
@@ -42,12 +44,17 @@ def global_volume(facts: DataFrame) -> DataFrame:
 
 def aircraft_stats(facts: DataFrame) -> DataFrame:
     """Per aircraft: first-row country, observations, ground count, mean altitude."""
-    return aircraft_rollup(
+    rolled = aircraft_rollup(
         facts,
-        F.count(F.lit(1)).alias("observations"),
-        grounded().alias("on_ground_count"),
-        rounded_mean("baro_altitude").alias("mean_altitude"),
+        {
+            "observations": F.count(F.lit(1)),
+            "on_ground_count": grounded(),
+            "_alt_sum": F.sum(exact("baro_altitude")),
+            "_alt_n": F.count("baro_altitude"),
+        },
     )
+    mean = F.when(F.col("_alt_n") > 0, F.col("_alt_sum") / F.col("_alt_n"))
+    return rolled.withColumn("mean_altitude", mean.cast("decimal(10,1)")).drop("_alt_sum", "_alt_n")
 
 
 def top_aircraft(facts: DataFrame, top: int = 10) -> DataFrame:
@@ -62,9 +69,7 @@ def top_aircraft(facts: DataFrame, top: int = 10) -> DataFrame:
 
 def country_utilization(facts: DataFrame, min_observations: int = 5) -> DataFrame:
     """Per first-row country: observations, airborne and airborne share."""
-    per_aircraft = aircraft_rollup(
-        facts, F.count(F.lit(1)).alias("n"), airborne().alias("up")
-    )
+    per_aircraft = aircraft_rollup(facts, {"n": F.count(F.lit(1)), "up": airborne()})
     return (
         per_aircraft.groupBy("origin_country")
         .agg(F.sum("n").alias("observations"), F.sum("up").alias("airborne"))
@@ -111,7 +116,7 @@ def canadian_prefix_rollup(facts: DataFrame, country: str = "Canada") -> DataFra
     rolled = with_aircraft_country(
         facts,
         [prefix3("callsign").alias("prefix")],
-        [F.count(F.lit(1)).alias("n"), airborne().alias("up")],
+        {"n": F.count(F.lit(1)), "up": airborne()},
     )
     return rolled.where(
         F.col("prefix").isNotNull() & (F.col("origin_country") == country)
@@ -134,7 +139,7 @@ def carrier_prefix_stats(
 
 def top_countries(facts: DataFrame, top: int = 8) -> DataFrame:
     """The ``top`` first-row countries by observations; no remainder row."""
-    per_aircraft = aircraft_rollup(facts, F.count(F.lit(1)).alias("n"))
+    per_aircraft = aircraft_rollup(facts, {"n": F.count(F.lit(1))})
     return (
         per_aircraft.groupBy("origin_country")
         .agg(F.sum("n").alias("observations"))
@@ -252,7 +257,7 @@ def utilization_by_period(facts: DataFrame) -> DataFrame:
     rolled = with_aircraft_country(
         facts,
         [utc_hour("snapshot_ts").alias("hour_start")],
-        [F.count(F.lit(1)).alias("n"), airborne().alias("up")],
+        {"n": F.count(F.lit(1)), "up": airborne()},
     )
     return (
         rolled.groupBy("hour_start", "origin_country")
@@ -318,19 +323,27 @@ def repeated_observations(facts: DataFrame) -> DataFrame:
 def aircraft_country_conflicts(facts: DataFrame) -> DataFrame:
     """Aircraft reported under two or more countries, with the kept one.
 
-    ``collect_set`` gathers distinct country names per aircraft; the set is
-    bounded by the number of countries, and partial aggregation dedupes it
-    on each task before the shuffle.
+    Facts are first rolled up per (aircraft, country) by hash aggregation;
+    the country list of an aircraft is then collected from that rollup, so
+    it holds each country once and is bounded by the number of countries.
     """
-    return (
-        facts.groupBy("icao24")
+    per_country = materialize(
+        facts.groupBy("icao24", "origin_country").agg(
+            F.min("snapshot_ts").alias("_t"), F.count(F.lit(1)).alias("n")
+        )
+    )
+    several = (
+        per_country.groupBy("icao24")
         .agg(
-            F.array_sort(F.collect_set("origin_country")).alias("countries"),
-            first_country().alias("kept_country"),
-            F.count(F.lit(1)).alias("observations"),
+            F.array_sort(F.collect_list("origin_country")).alias("countries"),
+            F.sum("n").alias("observations"),
         )
         .where(F.size("countries") >= 2)
     )
+    kept = resolve_first_countries(facts, per_country.select("icao24", "origin_country", "_t"))
+    return several.join(kept.withColumnRenamed("origin_country", "kept_country"), "icao24").select(
+        "icao24", "countries", "kept_country", "observations"
+    )
 
 
 def approx_distinct_aircraft(facts: DataFrame, rsd: float = 0.01) -> DataFrame:

@@ -38,3 +38,25 @@ def test_report_matches_statement(spark, data_dir, folder, name, job, sql, order
     got = spark_rows(job(spark, root))
     want = duck_rows(duck(root), sql)
     assert_same_rows(got, want, ordered=ordered)
+
+
+def test_first_country_tie_break_by_file_and_line(spark):
+    """Two countries in the first snapshot: the least (source_file, line_number) wins."""
+    from fleetscope.operators.facts import aircraft_rollup
+
+    rows = [
+        ("x1", "Bland", "2026-07-01 00:00:00", "f2.csv", 1),
+        ("x1", "Aland", "2026-07-01 00:00:00", "f1.csv", 9),
+        ("x1", "Cland", "2026-06-30 23:00:00", "f9.csv", 3),
+        ("x2", "Bland", "2026-07-01 00:00:00", "f1.csv", 2),
+        ("x2", "Aland", "2026-07-01 00:00:00", "f1.csv", 7),
+        ("x3", "Aland", "2026-07-02 00:00:00", "f1.csv", 1),
+        ("x3", "Bland", "2026-07-01 00:00:00", "f8.csv", 1),
+    ]
+    df = spark.createDataFrame(
+        rows, "icao24 string, origin_country string, ts string, source_file string, line_number int"
+    ).selectExpr("icao24", "origin_country", "to_timestamp(ts) AS snapshot_ts", "source_file", "line_number")
+    got = dict(spark_rows(aircraft_rollup(df)))
+    assert got == {"x1": "Cland", "x2": "Bland", "x3": "Bland"}
+    df2 = df.where("icao24 <> 'x1' OR origin_country <> 'Cland'")
+    assert dict(spark_rows(aircraft_rollup(df2)))["x1"] == "Aland"
