@@ -34,31 +34,35 @@ def with_address(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumn("icao24", mark_to_icao24(F.col("mark")))
 
 
-def registry_keying(cleaned: DataFrame) -> DataFrame:
-    """One row per address: the keyable row with the least line number.
+def first_lines(addressed: DataFrame) -> DataFrame:
+    """Per address, the least line number (a hash aggregation).
 
-    ``min`` of a struct led by ``line_no`` picks the first line per address
-    and aggregates partially on every task before the shuffle.
+    The result has at most one row per Canadian block address (35,152), a
+    bound that makes it safe to broadcast.
     """
-    first = (
-        with_address(cleaned)
-        .where(F.col("icao24").isNotNull())
+    return (
+        addressed.where(F.col("icao24").isNotNull())
         .groupBy("icao24")
-        .agg(F.min(F.struct("line_no", *KEPT_FIELDS)).alias("r"))
+        .agg(F.min("line_no").alias("line_no"))
+    )
+
+
+def registry_keying(cleaned: DataFrame) -> DataFrame:
+    """One row per address: the keyable row with the least line number."""
+    addressed = with_address(cleaned).where(F.col("icao24").isNotNull())
+    winners = F.broadcast(first_lines(addressed))
+    return addressed.join(winners, ["icao24", "line_no"]).select(
+        "icao24", "line_no", *KEPT_FIELDS
     )
-    return first.select("icao24", "r.line_no", *[f"r.{c}" for c in KEPT_FIELDS])
 
 
 def registry_rejects(cleaned: DataFrame) -> DataFrame:
     """Lines the keying drops, with the reason: no_address or duplicate_address."""
     addressed = with_address(cleaned)
-    winners = addressed.where(F.col("icao24").isNotNull()).groupBy("icao24").agg(
-        F.min("line_no").alias("_keep")
-    )
+    winners = first_lines(addressed).withColumnRenamed("line_no", "_keep")
     no_address = addressed.where(F.col("icao24").isNull()).select(
         "line_no", "mark", "icao24", F.lit("no_address").alias("reason")
     )
-    # The winners table has at most one row per block address (bounded).
     duplicates = (
         addressed.where(F.col("icao24").isNotNull())
         .join(F.broadcast(winners), "icao24")

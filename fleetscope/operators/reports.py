@@ -252,6 +252,30 @@ def daily_fleet_kpis(facts: DataFrame) -> DataFrame:
     )
 
 
+def aircraft_daily_utilization(facts: DataFrame) -> DataFrame:
+    """Per aircraft and UTC day: observations, airborne, on ground, airborne share.
+
+    Grouping by (aircraft, day) splits even the busiest address into one
+    group per day, each aggregated partially on every task.
+    """
+    return (
+        facts.groupBy("icao24", utc_date("snapshot_ts").alias("day"))
+        .agg(
+            F.count(F.lit(1)).alias("observations"),
+            airborne().alias("airborne"),
+            grounded().alias("on_ground"),
+        )
+        .select(
+            "icao24",
+            "day",
+            "observations",
+            "airborne",
+            "on_ground",
+            percent("airborne", "observations").alias("utilization_pct"),
+        )
+    )
+
+
 def utilization_by_period(facts: DataFrame) -> DataFrame:
     """Airborne share per UTC hour and first-row country."""
     rolled = with_aircraft_country(

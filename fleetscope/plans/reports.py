@@ -238,6 +238,22 @@ FROM facts GROUP BY 1 ORDER BY 1
 """
 
 
+def aircraft_daily_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per aircraft and UTC day: observations and airborne share."""
+    return R.aircraft_daily_utilization(_facts(spark, root, "icao24", "snapshot_ts", "on_ground"))
+
+
+AIRCRAFT_DAILY_UTILIZATION_SQL = f"""
+WITH {FACTS},
+per AS (SELECT icao24, CAST(snapshot_ts AT TIME ZONE 'UTC' AS DATE) AS day,
+               CAST(COUNT(*) AS BIGINT) AS observations, {up()} AS airborne, {down()} AS on_ground
+        FROM facts GROUP BY 1, 2)
+SELECT icao24, day, observations, airborne, on_ground,
+       {pct("airborne", "observations")} AS utilization_pct
+FROM per
+"""
+
+
 def utilization_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Airborne share per UTC hour and country."""
     return R.utilization_by_period(_facts(spark, root, *_COUNTRY))

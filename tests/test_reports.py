@@ -22,6 +22,7 @@ CASES = [
     ("altitude_histogram", P.altitude_histogram, P.ALTITUDE_HISTOGRAM_SQL, True),
     ("daily_fleet_kpis", P.daily_fleet_kpis, P.DAILY_FLEET_KPIS_SQL, True),
     ("utilization_by_period", P.utilization_by_period, P.UTILIZATION_BY_PERIOD_SQL, True),
+    ("aircraft_daily_utilization", P.aircraft_daily_utilization, P.AIRCRAFT_DAILY_UTILIZATION_SQL, False),
     ("utilization_in_box", P.utilization_in_box, P.UTILIZATION_IN_BOX_SQL, True),
     ("dimension_growth_by_day", P.dimension_growth_by_day, P.DIMENSION_GROWTH_BY_DAY_SQL, False),
     ("repeated_observation_report", P.repeated_observation_report, P.REPEATED_OBSERVATION_REPORT_SQL, False),
