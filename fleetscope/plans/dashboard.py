@@ -90,21 +90,46 @@ def dashboard_long_table(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     return out
 
 
+_PANELS = ["kpi", "evolution", "countries", "carriers", "altitudes"]
+
+
 def dashboard_document(long_table: DataFrame) -> DataFrame:
-    """The long table as one JSON document (one row, one string column)."""
-    rows = F.array_sort(
-        F.collect_list(F.struct("panel", "position", "metric", "label", "value"))
+    """The long table as the lines of one JSON document, ``{"rows": [...]}``.
+
+    Rows are numbered in page order with the distributed index; the first
+    line opens the document, every later row starts with a comma and a last
+    line closes it.  Written in ``line`` order to one file, the lines form a
+    single JSON document, streamed row by row rather than gathered into one
+    value.
+    """
+    panel_order = F.array_position(F.array(*[F.lit(p) for p in _PANELS]), F.col("panel"))
+    numbered = consecutive_index(
+        long_table.withColumn("_panel", panel_order), ["_panel", "position", "metric"], "line"
+    )
+    row = F.to_json(F.struct("panel", "position", "label", "metric", "value"))
+    body = numbered.select(
+        "line",
+        F.when(F.col("line") == 1, F.concat(F.lit('{"rows": ['), row))
+        .otherwise(F.concat(F.lit(","), row))
+        .alias("value"),
     )
-    return long_table.agg(F.to_json(F.struct(rows.alias("rows"))).alias("value"))
+    rows = numbered.count()
+    closing = body.sparkSession.createDataFrame(
+        [(rows + 1, "]}" if rows else '{"rows": []}')], "line long, value string"
+    )
+    return body.unionByName(closing)
+
+
+def write_document(lines: DataFrame, path: str) -> None:
+    """Write document lines in order as one text file."""
+    lines.orderBy("line").select("value").coalesce(1).write.mode("overwrite").text(path)
 
 
 def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
     """Build the dashboard dataset, write it as one JSON document, return the rows."""
     facts = materialize(distinct_facts(read_table(spark, root, "clean_states"), _COLUMNS))
     long_table = materialize(dashboard_long_table(facts, read_table(spark, root, "carrier_names")))
-    dashboard_document(long_table).coalesce(1).write.mode("overwrite").text(
-        f"{run_folder(spark, 'dashboard')}/data.json"
-    )
+    write_document(dashboard_document(long_table), f"{run_folder(spark, 'dashboard')}/data.json")
     return long_table
 
 

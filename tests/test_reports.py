@@ -61,3 +61,23 @@ def test_first_country_tie_break_by_file_and_line(spark):
     assert got == {"x1": "Cland", "x2": "Bland", "x3": "Bland"}
     df2 = df.where("icao24 <> 'x1' OR origin_country <> 'Cland'")
     assert dict(spark_rows(aircraft_rollup(df2)))["x1"] == "Aland"
+
+
+def test_dashboard_document_is_one_json_document(spark, sf, tmp_path):
+    import glob
+    import json
+
+    from fleetscope.plans import dashboard as D
+
+    long_table = D.dashboard_dataset(spark, sf)
+    rows = spark_rows(long_table)
+    path = str(tmp_path / "doc")
+    D.write_document(D.dashboard_document(long_table), path)
+    (part,) = glob.glob(f"{path}/part-*")
+    doc = json.loads(open(part).read())
+    assert len(doc["rows"]) == len(rows)
+    panels = [r["panel"] for r in doc["rows"]]
+    assert panels.index("evolution") > panels.index("kpi")
+    kpi = {r["metric"]: r["value"] for r in doc["rows"] if r["panel"] == "kpi"}
+    assert set(kpi) == {"aircraft", "observations", "snapshots", "utilization_pct"}
+    assert sum(1 for r in rows if r[0] == "altitudes") == 6
