@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.operators import loading as L
 from fleetscope.operators import snapshots as S
+from fleetscope.operators.joins import checked_broadcast
 from fleetscope.session import materialize
 from fleetscope.sources.poll_files import write_quarantine
 from fleetscope.sources.warehouse import append_table, read_or_empty
@@ -53,10 +54,15 @@ def landed_rows(polls: DataFrame) -> DataFrame:
 
 def load_landings(spark: SparkSession, wh: L.Warehouse, landings: DataFrame) -> L.LoadResult:
     """Load one batch of landed files (see the module description)."""
+    firsts = materialize(first_landings(landings))
+    # The manifest grows with every file ever loaded; only the names of this
+    # batch (a checked broadcast) are looked up in it, so it is scanned once
+    # per batch on one column and never shuffled.  Both inputs of ``fresh``
+    # are written tables, so it reads the same rows at every use.
+    names = checked_broadcast(firsts.select("file_name"))
     loaded = read_or_empty(spark, wh.loaded_files, "file_name string, landed_at timestamp")
-    fresh = materialize(
-        first_landings(landings).join(loaded.select("file_name"), "file_name", "left_anti")
-    )
+    seen = materialize(loaded.select("file_name").join(names, "file_name", "left_semi").distinct())
+    fresh = firsts.join(seen, "file_name", "left_anti")
     unreadable = S.unreadable_polls(fresh)
     if not unreadable.isEmpty():
         write_quarantine(wh.quarantine, unreadable)
