@@ -128,21 +128,17 @@ def _segment_starts(points: DataFrame, max_gap: int) -> DataFrame:
 def flight_segments(rows: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Maximal runs of adjacent airborne times with gaps within ``max_gap``."""
     airborne = _segment_starts(track_points(rows), max_gap)
-    point = F.struct("latitude", "longitude")
+    ts = F.col("snapshot_ts")
+    # Times are distinct within a segment, so each min_by/max_by picks the
+    # same row for both coordinates; fixed-width buffers keep this a hash
+    # aggregation.
     return airborne.groupBy("icao24", "start_ts").agg(
         F.max("snapshot_ts").alias("end_ts"),
         F.count(F.lit(1)).alias("sightings"),
-        F.min_by(point, F.col("snapshot_ts")).alias("_first"),
-        F.max_by(point, F.col("snapshot_ts")).alias("_last"),
-    ).select(
-        "icao24",
-        "start_ts",
-        "end_ts",
-        "sightings",
-        F.col("_first.latitude").alias("first_latitude"),
-        F.col("_first.longitude").alias("first_longitude"),
-        F.col("_last.latitude").alias("last_latitude"),
-        F.col("_last.longitude").alias("last_longitude"),
+        F.min_by("latitude", ts).alias("first_latitude"),
+        F.min_by("longitude", ts).alias("first_longitude"),
+        F.max_by("latitude", ts).alias("last_latitude"),
+        F.max_by("longitude", ts).alias("last_longitude"),
     )
 
 
