@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import reports as R
+from fleetscope.plans import reports
 from fleetscope.operators.facts import distinct_facts
 from fleetscope.operators.keys import consecutive_index
 from fleetscope.session import materialize, read_table, run_folder
@@ -133,6 +134,32 @@ def dashboard_dataset(spark: SparkSession, root: str) -> DataFrame:
     return long_table
 
 
+DASHBOARD_DATASET_SQL = f"""
+WITH kpi AS (
+  SELECT 'kpi' AS panel, 1 AS position, 'aircraft' AS label, 'aircraft' AS metric,
+         CAST(aircraft AS DOUBLE) AS value FROM ({reports.GLOBAL_VOLUME_SQL})
+  UNION ALL SELECT 'kpi', 2, 'observations', 'observations', CAST(observations AS DOUBLE)
+            FROM ({reports.GLOBAL_VOLUME_SQL})
+  UNION ALL SELECT 'kpi', 3, 'snapshots', 'snapshots', CAST(snapshots AS DOUBLE)
+            FROM ({reports.GLOBAL_VOLUME_SQL})
+  UNION ALL SELECT 'kpi', 4, 'utilization_pct', 'utilization_pct', CAST(utilization_pct AS DOUBLE)
+            FROM ({reports.FLEET_UTILIZATION_SQL})),
+evo AS (SELECT row_number() OVER (ORDER BY snapshot_ts) AS position, label, airborne, on_ground
+        FROM ({reports.SNAPSHOT_EVOLUTION_SQL})),
+cty AS (SELECT row_number() OVER (ORDER BY observations DESC, origin_country) AS position,
+               origin_country, observations FROM ({reports.TOP_COUNTRIES_SQL})),
+car AS (SELECT row_number() OVER (ORDER BY observations DESC, prefix) AS position, carrier, observations
+        FROM ({reports.TOP_CARRIERS_SQL})),
+alt AS (SELECT band_order, band, observations FROM ({reports.ALTITUDE_HISTOGRAM_SQL}))
+SELECT panel, CAST(position AS INTEGER) AS position, label, metric, value FROM kpi
+UNION ALL SELECT 'evolution', CAST(position AS INTEGER), label, 'airborne', CAST(airborne AS DOUBLE) FROM evo
+UNION ALL SELECT 'evolution', CAST(position AS INTEGER), label, 'on_ground', CAST(on_ground AS DOUBLE) FROM evo
+UNION ALL SELECT 'countries', CAST(position AS INTEGER), origin_country, 'observations', CAST(observations AS DOUBLE) FROM cty
+UNION ALL SELECT 'carriers', CAST(position AS INTEGER), carrier, 'observations', CAST(observations AS DOUBLE) FROM car
+UNION ALL SELECT 'altitudes', band_order, band, 'observations', CAST(observations AS DOUBLE) FROM alt
+"""
+
+
 def analysis_report(spark: SparkSession, root: str) -> DataFrame:
     """The five warehouse reports run together over one set of facts.
 

@@ -80,6 +80,10 @@ keyed AS (SELECT DISTINCT ON (icao24) icao24, line_no, mark, manufacturer, model
 """
 
 
+# The keyed registry as DuckDB common table expressions (for other statements).
+KEYED_REGISTRY_SQL_CTE = _KEYED
+
+
 def registry_clean(spark: SparkSession, root: str) -> DataFrame:
     """Registry lines with the four kept fields stripped."""
     return _cleaned(spark, root)

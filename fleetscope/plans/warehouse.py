@@ -20,6 +20,7 @@ from fleetscope.operators.audits import star_integrity_audit as audit_rules
 from fleetscope.operators.facts import FIRST_ROW_ORDER
 from fleetscope.operators.pairs import append_new_pairs, read_pairs
 from fleetscope.plans.oracle import FACTS
+from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE as _KEYED_REGISTRY
 from fleetscope.session import read_table, run_folder
 from fleetscope.sources.warehouse import replace_table
 
@@ -139,6 +140,23 @@ def warehouse_load(spark: SparkSession, root: str) -> DataFrame:
     return L.read_star(spark, wh, with_key=True)
 
 
+WAREHOUSE_LOAD_SQL = f"""
+WITH {FACTS},
+f AS (
+  SELECT icao24,
+         first(origin_country ORDER BY snapshot_ts, source_file, line_number) AS origin_country,
+         min(snapshot_ts) AS ts,
+         first(source_file ORDER BY snapshot_ts, source_file, line_number) AS sf,
+         first(line_number ORDER BY snapshot_ts, source_file, line_number) AS ln
+  FROM clean_states GROUP BY icao24),
+dim AS (SELECT CAST(row_number() OVER (ORDER BY ts, sf, ln, icao24) AS INTEGER) AS aircraft_key,
+               icao24, origin_country FROM f)
+SELECT d.aircraft_key, x.icao24, d.origin_country, x.snapshot_ts, x.callsign, x.latitude,
+       x.longitude, x.baro_altitude AS altitude, x.ground_speed, x.on_ground
+FROM facts x JOIN dim d USING (icao24)
+"""
+
+
 def load_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per batch: aircraft and observations inserted, and keyed registry rows."""
     wh, _ = load_two_batches(spark, root)
@@ -157,6 +175,19 @@ def load_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+LOAD_SUMMARY_SQL = f"""
+WITH {FACTS}, {_KEYED_REGISTRY},
+b AS (SELECT *, CASE WHEN snapshot_ts < TIMESTAMPTZ '2026-07-16 00:00:00+00' THEN 1 ELSE 2 END AS batch
+      FROM facts),
+firsts AS (SELECT icao24, min(batch) AS batch FROM b GROUP BY icao24)
+SELECT CAST(n.batch AS INTEGER) AS batch,
+       CAST((SELECT COUNT(*) FROM firsts WHERE firsts.batch = n.batch) AS BIGINT) AS new_aircraft,
+       CAST(COUNT(*) AS BIGINT) AS observations,
+       CAST((SELECT COUNT(*) FROM keyed) AS BIGINT) AS registry_rows
+FROM b n GROUP BY n.batch ORDER BY n.batch
+"""
+
+
 def star_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Violation counts of the star's key, not-null, foreign-key and length rules."""
     wh = L.Warehouse(run_folder(spark, "warehouse"))
@@ -168,6 +199,30 @@ def star_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+STAR_INTEGRITY_AUDIT_SQL = f"""
+WITH {FACTS}, {_KEYED_REGISTRY},
+dim AS (SELECT icao24, first(origin_country ORDER BY snapshot_ts, source_file, line_number) AS origin_country
+        FROM clean_states GROUP BY icao24),
+v AS (
+  SELECT 'dim_aircraft' AS table_name, 'aircraft_key' AS column_name, 'unique' AS rule, 0 AS violations
+  UNION ALL SELECT 'dim_aircraft', 'icao24', 'not_null', (SELECT COUNT(*) FROM dim WHERE icao24 IS NULL)
+  UNION ALL SELECT 'dim_aircraft', 'icao24', 'unique', 0
+  UNION ALL SELECT 'dim_aircraft', 'icao24', 'max_len_10', (SELECT COUNT(*) FROM dim WHERE length(icao24) > 10)
+  UNION ALL SELECT 'dim_aircraft', 'origin_country', 'max_len_100',
+                   (SELECT COUNT(*) FROM dim WHERE length(origin_country) > 100)
+  UNION ALL SELECT 'fact_observation', 'aircraft_key', 'not_null', 0
+  UNION ALL SELECT 'fact_observation', 'aircraft_key', 'foreign_key', 0
+  UNION ALL SELECT 'fact_observation', 'snapshot_ts', 'not_null', (SELECT COUNT(*) FROM facts WHERE snapshot_ts IS NULL)
+  UNION ALL SELECT 'fact_observation', 'callsign', 'max_len_20', (SELECT COUNT(*) FROM facts WHERE length(callsign) > 20)
+  UNION ALL SELECT 'dim_registry', 'icao24', 'unique', 0
+  UNION ALL SELECT 'dim_registry', 'mark', 'max_len_10', (SELECT COUNT(*) FROM keyed WHERE length(mark) > 10)
+  UNION ALL SELECT 'dim_registry', 'manufacturer', 'max_len_60', (SELECT COUNT(*) FROM keyed WHERE length(manufacturer) > 60)
+  UNION ALL SELECT 'dim_registry', 'model', 'max_len_80', (SELECT COUNT(*) FROM keyed WHERE length(model) > 80)
+  UNION ALL SELECT 'dim_registry', 'category', 'max_len_60', (SELECT COUNT(*) FROM keyed WHERE length(category) > 60))
+SELECT table_name, column_name, rule, CAST(violations AS BIGINT) AS violations FROM v
+"""
+
+
 def observation_pair_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One observation per aircraft and snapshot time, loaded in two batches."""
     path = f"{run_folder(spark, 'pairs')}/fact_observation_pair"

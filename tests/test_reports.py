@@ -81,3 +81,11 @@ def test_dashboard_document_is_one_json_document(spark, sf, tmp_path):
     kpi = {r["metric"]: r["value"] for r in doc["rows"] if r["panel"] == "kpi"}
     assert set(kpi) == {"aircraft", "observations", "snapshots", "utilization_pct"}
     assert sum(1 for r in rows if r[0] == "altitudes") == 6
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_dashboard_dataset_matches_statement(spark, data_dir, folder):
+    from fleetscope.plans import dashboard as D
+
+    root = f"{data_dir}/{folder}"
+    assert_same_rows(spark_rows(D.dashboard_dataset(spark, root)), duck_rows(duck(root), D.DASHBOARD_DATASET_SQL))

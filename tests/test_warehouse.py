@@ -14,6 +14,9 @@ CASES = [
     ("observation_star_join", P.observation_star_join, P.OBSERVATION_STAR_JOIN_SQL),
     ("warehouse_append_scan", P.warehouse_append_scan, P.WAREHOUSE_APPEND_SCAN_SQL),
     ("observation_pair_dedup", P.observation_pair_dedup, P.OBSERVATION_PAIR_DEDUP_SQL),
+    ("warehouse_load", P.warehouse_load, P.WAREHOUSE_LOAD_SQL),
+    ("load_summary", P.load_summary, P.LOAD_SUMMARY_SQL),
+    ("star_integrity_audit", P.star_integrity_audit, P.STAR_INTEGRITY_AUDIT_SQL),
 ]
 
 
