@@ -52,15 +52,18 @@ def first_country() -> Column:
     return F.min_by("origin_country", first_row_order())
 
 
-def resolve_first_countries(facts: DataFrame, per_country: DataFrame) -> DataFrame:
+def resolve_first_countries(
+    facts: DataFrame, per_country: DataFrame, order: Sequence[str] = FIRST_ROW_ORDER
+) -> DataFrame:
     """Each aircraft's first-row country from its per-country earliest times.
 
     ``per_country`` has one row per (icao24, origin_country) with ``_t``, the
-    earliest snapshot time of that country's rows.  The country with the
-    least ``_t`` wins; when several share it, the rows at that time decide
-    by (source_file, line_number).  Windows here run per aircraft over its
+    earliest time (``order[0]``) of that country's rows.  The country with
+    the least ``_t`` wins; when several share it, the rows at that time
+    decide by the rest of ``order``.  Windows here run per aircraft over its
     few reported countries.
     """
+    time_col = order[0]
     per_aircraft = Window.partitionBy("icao24")
     earliest = (
         per_country.withColumn("_t0", F.min("_t").over(per_aircraft))
@@ -69,14 +72,16 @@ def resolve_first_countries(facts: DataFrame, per_country: DataFrame) -> DataFra
     )
     single = earliest.where(F.col("_n") == 1).select("icao24", "origin_country")
     tied = earliest.where(F.col("_n") > 1).select(
-        "icao24", "origin_country", F.col("_t0").alias("snapshot_ts")
+        "icao24", "origin_country", F.col("_t0").alias(time_col)
     )
     if tied.isEmpty():
         return single
-    tie_rows = facts.select("icao24", "origin_country", "snapshot_ts", *FACT_ID).join(
-        checked_broadcast(tied), ["icao24", "origin_country", "snapshot_ts"]
+    tie_rows = facts.select("icao24", "origin_country", *order).join(
+        checked_broadcast(tied), ["icao24", "origin_country", time_col]
+    )
+    broken = tie_rows.groupBy("icao24").agg(
+        F.min_by("origin_country", F.struct(*order)).alias("origin_country")
     )
-    broken = tie_rows.groupBy("icao24").agg(first_country().alias("origin_country"))
     return single.unionByName(broken)
 
 

@@ -27,8 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.measures import utc_date
-from fleetscope.operators.facts import FIRST_ROW_ORDER, aircraft_rollup, distinct_facts
-from fleetscope.operators.joins import BROADCAST_ROWS, salted_lookup
+from fleetscope.operators.facts import (
+    FIRST_ROW_ORDER,
+    aircraft_rollup,
+    distinct_facts,
+    resolve_first_countries,
+)
+from fleetscope.operators.joins import BROADCAST_ROWS, checked_broadcast, salted_lookup
 from fleetscope.operators.keys import consecutive_index
 from fleetscope.session import materialize
 from fleetscope.sources.warehouse import append_table, read_or_empty
@@ -120,16 +125,37 @@ def aircraft_dedup(rows: DataFrame) -> DataFrame:
 
 
 def aircraft_firsts(facts: DataFrame, order: Sequence[str] = FIRST_ROW_ORDER) -> DataFrame:
-    """Per address: first-row country, first sighting and fact count.
+    """Per address: first-row country, time of the first row and fact count.
 
-    ``order`` names the columns that decide which row comes first.
+    ``order`` names the columns that decide which row comes first; its first
+    column is a time.  Everything over the facts is a hash aggregation per
+    (aircraft, country); see :func:`resolve_first_countries`.
     """
-    first = F.struct(*order)
-    return facts.groupBy("icao24").agg(
-        F.min_by("origin_country", first).alias("origin_country"),
-        F.min(first).alias("first_seen"),
-        F.count(F.lit(1)).alias("rows"),
+    time_col = order[0]
+    per_country = materialize(
+        facts.groupBy("icao24", "origin_country").agg(
+            F.min(time_col).alias("_t"), F.count(F.lit(1)).alias("rows")
+        )
+    )
+    countries = resolve_first_countries(
+        facts, per_country.select("icao24", "origin_country", "_t"), order
     )
+    totals = per_country.groupBy("icao24").agg(
+        F.min("_t").alias("first_time"), F.sum("rows").alias("rows")
+    )
+    return totals.join(countries, "icao24")
+
+
+def first_rows(facts: DataFrame, aircraft: DataFrame, order: Sequence[str]) -> DataFrame:
+    """``first_seen``: the ``order`` values of each given aircraft's first row.
+
+    Only the facts at each aircraft's first time are read (a broadcast of
+    the aircraft when their count allows), so the string-ordered minimum runs
+    over about one row per aircraft.
+    """
+    at = aircraft.select("icao24", F.col("first_time").alias(order[0]))
+    rows = facts.select("icao24", *order).join(checked_broadcast(at), ["icao24", order[0]])
+    return rows.groupBy("icao24").agg(F.min(F.struct(*order)).alias("first_seen"))
 
 
 def new_aircraft(batch_aircraft: DataFrame, dim: DataFrame) -> DataFrame:
@@ -144,12 +170,14 @@ def _scalar(df: DataFrame, expr) -> int | None:
 def load_dimension(
     spark: SparkSession,
     wh: Warehouse,
+    facts: DataFrame,
     firsts: DataFrame,
     order: Sequence[str] = FIRST_ROW_ORDER,
 ) -> tuple[DataFrame, int]:
     """Append the batch's new aircraft with the next keys; return (dimension, added)."""
     dim = read_or_empty(spark, wh.dim_aircraft, DIM_SCHEMA)
-    fresh = new_aircraft(firsts, dim)
+    fresh = materialize(new_aircraft(firsts, dim))
+    fresh = fresh.join(first_rows(facts, fresh, order), "icao24")
     base = _scalar(dim, F.max("aircraft_key")) or 0
     keyed = consecutive_index(
         fresh,
@@ -229,7 +257,7 @@ def load_batch(
         )
     )
     firsts = materialize(aircraft_firsts(facts, order))
-    dim, added = load_dimension(spark, wh, firsts, order)
+    dim, added = load_dimension(spark, wh, facts, firsts, order)
 
     dates = [r["snapshot_date"] for r in facts.select("snapshot_date").distinct().collect()]
     stored = read_or_empty(
