@@ -24,12 +24,27 @@ def grounded(col: str = "on_ground") -> Column:
     return F.count_if(F.col(col) == F.lit(True))
 
 
+def _floor_div(num: Column, den: Column) -> Column:
+    """Exact floor of ``num / den`` for non-negative whole decimals."""
+    return (num - F.pmod(num, den)) / den
+
+
+def _tenths(tenths: Column, scale: str) -> Column:
+    """A whole number of tenths as a one-decimal value."""
+    return (tenths.cast("decimal(38,0)") / F.lit(10)).cast(scale)
+
+
 def percent(part: Column | str, whole: Column | str, scale: str = "decimal(5,1)") -> Column:
-    """``100 * part / whole`` rounded half away from zero; null when whole is 0."""
-    part = F.col(part) if isinstance(part, str) else part
-    whole = F.col(whole) if isinstance(whole, str) else whole
-    ratio = part.cast("decimal(20,0)") * F.lit(100) / whole.cast("decimal(20,0)")
-    return F.when(whole > 0, ratio.cast(scale))
+    """``100 * part / whole`` rounded half away from zero; null when whole is 0.
+
+    Rounded in whole-number arithmetic, ``floor((2000 * part + whole) /
+    (2 * whole))`` tenths, so no intermediate rounding can move a value
+    that lies just below a tie, however many rows are counted.
+    """
+    part = (F.col(part) if isinstance(part, str) else part).cast("decimal(38,0)")
+    whole = (F.col(whole) if isinstance(whole, str) else whole).cast("decimal(38,0)")
+    tenths = _floor_div(F.lit(2000) * part + whole, F.lit(2) * whole)
+    return F.when(whole > 0, _tenths(tenths, scale))
 
 
 def exact(col: str) -> Column:
@@ -37,9 +52,22 @@ def exact(col: str) -> Column:
     return F.col(col).try_cast(_EXACT)
 
 
+def mean_from_sum(total: Column, count: Column, scale: str = "decimal(10,1)") -> Column:
+    """``total / count`` rounded half away from zero, for a decimal(38,10) total.
+
+    The total is taken in units of 1e-10 and rounded in whole-number
+    arithmetic; null when ``count`` is 0.
+    """
+    units = (total * F.lit(10_000_000_000)).cast("decimal(38,0)")
+    n = count.cast("decimal(38,0)")
+    size = _floor_div(F.lit(2) * F.abs(units) + F.lit(1_000_000_000) * n, F.lit(2_000_000_000) * n)
+    tenths = F.when(units < 0, -size).otherwise(size)
+    return F.when(count > 0, _tenths(tenths, scale))
+
+
 def rounded_mean(col: str, scale: str = "decimal(10,1)") -> Column:
     """Mean of the non-null values, rounded half away from zero."""
-    return F.avg(exact(col)).cast(scale)
+    return mean_from_sum(F.sum(exact(col)), F.count(col), scale)
 
 
 def utc_date(ts: Column | str) -> Column:

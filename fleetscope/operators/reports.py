@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetscope.functions.measures import (
     airborne,
     exact,
+    mean_from_sum,
     grounded,
     percent,
     rounded_mean,
@@ -53,8 +54,8 @@ def aircraft_stats(facts: DataFrame) -> DataFrame:
             "_alt_n": F.count("baro_altitude"),
         },
     )
-    mean = F.when(F.col("_alt_n") > 0, F.col("_alt_sum") / F.col("_alt_n"))
-    return rolled.withColumn("mean_altitude", mean.cast("decimal(10,1)")).drop("_alt_sum", "_alt_n")
+    mean = mean_from_sum(F.col("_alt_sum"), F.col("_alt_n"))
+    return rolled.withColumn("mean_altitude", mean).drop("_alt_sum", "_alt_n")
 
 
 def top_aircraft(facts: DataFrame, top: int = 10) -> DataFrame:
