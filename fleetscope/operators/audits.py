@@ -12,11 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetscope.schemas import DIM_AIRCRAFT_LIMITS, FACT_LIMITS, REGISTRY_LIMITS
 
-AUDIT_SCHEMA = "table_name string, column_name string, rule string, violations bigint"
 
-
-def _duplicated_rows(table: DataFrame, col: str) -> Column:
-    """Rows whose ``col`` value occurs more than once (a scalar subplan)."""
+def _duplicated_rows(table: DataFrame, col: str) -> DataFrame:
+    """Values of ``col`` that occur more than once, with their row count ``n``."""
     return table.groupBy(col).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
 
 

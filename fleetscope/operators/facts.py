@@ -42,16 +42,6 @@ def distinct_facts(clean_states: DataFrame, columns: Sequence[str] | None = None
     return clean_states.select(*keep).distinct()
 
 
-def first_row_order() -> Column:
-    """Sort key of an aircraft's rows: first sighting first."""
-    return F.struct(*FIRST_ROW_ORDER)
-
-
-def first_country() -> Column:
-    """Aggregate: the country of the group's first row (sort-based; small inputs)."""
-    return F.min_by("origin_country", first_row_order())
-
-
 def resolve_first_countries(
     facts: DataFrame, per_country: DataFrame, order: Sequence[str] = FIRST_ROW_ORDER
 ) -> DataFrame:

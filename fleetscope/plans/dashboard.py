@@ -15,8 +15,6 @@ from fleetscope.operators.facts import distinct_facts
 from fleetscope.operators.keys import consecutive_index
 from fleetscope.session import materialize, read_table, run_folder
 
-DATASET_SCHEMA = "panel string, position int, label string, metric string, value double"
-
 # Columns the dashboard and the analysis report read.
 _COLUMNS = [
     "icao24", "origin_country", "snapshot_ts", "callsign", "on_ground", "baro_altitude", "ground_speed",

@@ -97,9 +97,8 @@ def test_percent_and_mean_round_half_away_from_zero(spark):
     from fleetscope.functions.measures import mean_from_sum, percent
 
     pct = spark.createDataFrame([(1, 16), (0, 0), (2, 3), (1, 8), (10**12 - 1, 10**12)], "a long, b long")
-    assert [r[0] for r in pct.select(percent("a", "b")).collect()] == [
-        __import__("decimal").Decimal(x) if x else None for x in ("6.3", None, "66.7", "12.5", "100.0")
-    ]
+    got_pct = [None if r[0] is None else str(r[0]) for r in pct.select(percent("a", "b")).collect()]
+    assert got_pct == ["6.3", None, "66.7", "12.5", "100.0"]
     means = spark.createDataFrame([("6.25", 1), ("-6.25", 1), ("0.15", 2), ("-0.05", 1)], "s string, n long")
     got = means.select(mean_from_sum(F.col("s").cast("decimal(38,10)"), F.col("n"))).collect()
     assert [str(r[0]) for r in got] == ["6.3", "-6.3", "0.1", "-0.1"]
