@@ -14,6 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetscope.operators.joins import checked_broadcast
+from fleetscope.session import materialize
+
 # Length of one piece of a track, in seconds.
 PIECE_SECONDS = 86400
 
@@ -28,22 +31,43 @@ def track_points(rows: DataFrame) -> DataFrame:
     ``grounded``: some row there says on the ground; ``airborne``: some row
     says airborne and none says on the ground.  The position is that of the
     row with the least (source_file, line_number).
+
+    The flags and, for single-row times, the position come from one hash
+    aggregation; only times with several rows pick their row by file and
+    line, over just those rows.
     """
-    return (
-        rows.groupBy("icao24", "snapshot_ts")
-        .agg(
+    base = materialize(
+        rows.groupBy("icao24", "snapshot_ts").agg(
             F.bool_or(F.col("on_ground") == F.lit(True)).alias("_down"),
             F.bool_or(F.col("on_ground") == F.lit(False)).alias("_up"),
-            F.min(F.struct("source_file", "line_number", "latitude", "longitude")).alias("_rep"),
+            F.count(F.lit(1)).alias("_n"),
+            F.first("latitude").alias("latitude"),
+            F.first("longitude").alias("longitude"),
         )
-        .select(
+    )
+    shared = base.where(F.col("_n") > 1).select("icao24", "snapshot_ts")
+    if not shared.isEmpty():
+        picked = (
+            rows.join(checked_broadcast(shared), ["icao24", "snapshot_ts"])
+            .groupBy("icao24", "snapshot_ts")
+            .agg(F.min(F.struct("source_file", "line_number", "latitude", "longitude")).alias("_rep"))
+        )
+        base = base.join(picked, ["icao24", "snapshot_ts"], "left").select(
             "icao24",
             "snapshot_ts",
-            F.coalesce("_down", F.lit(False)).alias("grounded"),
-            (F.coalesce("_up", F.lit(False)) & ~F.coalesce("_down", F.lit(False))).alias("airborne"),
-            F.col("_rep.latitude").alias("latitude"),
-            F.col("_rep.longitude").alias("longitude"),
+            "_down",
+            "_up",
+            F.when(F.col("_n") > 1, F.col("_rep.latitude")).otherwise(F.col("latitude")).alias("latitude"),
+            F.when(F.col("_n") > 1, F.col("_rep.longitude")).otherwise(F.col("longitude")).alias("longitude"),
         )
+    down = F.coalesce("_down", F.lit(False))
+    return base.select(
+        "icao24",
+        "snapshot_ts",
+        down.alias("grounded"),
+        (F.coalesce("_up", F.lit(False)) & ~down).alias("airborne"),
+        "latitude",
+        "longitude",
     )
 
 
