@@ -21,7 +21,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.joins import checked_broadcast
+from fleetscope.operators.joins import counted_side
 from fleetscope.session import materialize
 
 FACT_ID = ["source_file", "line_number"]
@@ -64,10 +64,11 @@ def resolve_first_countries(
     tied = earliest.where(F.col("_n") > 1).select(
         "icao24", "origin_country", F.col("_t0").alias(time_col)
     )
-    if tied.isEmpty():
+    tied, ties = counted_side(tied)
+    if not ties:
         return single
     tie_rows = facts.select("icao24", "origin_country", *order).join(
-        checked_broadcast(tied), ["icao24", "origin_country", time_col]
+        tied, ["icao24", "origin_country", time_col]
     )
     broken = tie_rows.groupBy("icao24").agg(
         F.min_by("origin_country", F.struct(*order)).alias("origin_country")

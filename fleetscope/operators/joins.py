@@ -29,6 +29,16 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     return lookup
 
 
+def counted_side(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
+    """``(lookup, rows)`` with ``lookup`` marked for broadcast when ``rows <= max_rows``.
+
+    One count answers both "is there anything to join" and "may it be
+    broadcast"; callers skip the join when ``rows`` is 0.
+    """
+    rows = lookup.count()
+    return (F.broadcast(lookup) if rows <= max_rows else lookup), rows
+
+
 def salted_lookup(
     big: DataFrame,
     lookup: DataFrame,

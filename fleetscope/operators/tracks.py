@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.joins import checked_broadcast
+from fleetscope.operators.joins import counted_side
 from fleetscope.session import materialize
 
 # Length of one piece of a track, in seconds.
@@ -45,10 +45,10 @@ def track_points(rows: DataFrame) -> DataFrame:
             F.first("longitude").alias("longitude"),
         )
     )
-    shared = base.where(F.col("_n") > 1).select("icao24", "snapshot_ts")
-    if not shared.isEmpty():
+    shared, times = counted_side(base.where(F.col("_n") > 1).select("icao24", "snapshot_ts"))
+    if times:
         picked = (
-            rows.join(checked_broadcast(shared), ["icao24", "snapshot_ts"])
+            rows.join(shared, ["icao24", "snapshot_ts"])
             .groupBy("icao24", "snapshot_ts")
             .agg(F.min(F.struct("source_file", "line_number", "latitude", "longitude")).alias("_rep"))
         )
