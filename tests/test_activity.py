@@ -24,6 +24,7 @@ def test_tracks_match_statement(spark, data_dir, folder, name, job, sql, ordered
 
 def test_track_pieces_join_across_days(spark):
     """A run crossing midnight stays one segment, and ground time spans it."""
+    # Made-up sightings for the test.
     rows = [
         ("a1", "2026-07-01 23:50:00", False, 1.5, 2.5, "f1", 1),
         ("a1", "2026-07-02 00:10:00", False, 3.5, 4.5, "f2", 1),

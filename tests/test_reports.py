@@ -45,6 +45,7 @@ def test_first_country_tie_break_by_file_and_line(spark):
     """Two countries in the first snapshot: the least (source_file, line_number) wins."""
     from fleetscope.operators.facts import aircraft_rollup
 
+    # Made-up aircraft and countries for the test.
     rows = [
         ("x1", "Bland", "2026-07-01 00:00:00", "f2.csv", 1),
         ("x1", "Aland", "2026-07-01 00:00:00", "f1.csv", 9),
