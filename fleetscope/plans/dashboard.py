@@ -1,7 +1,7 @@
 """Whole reporting jobs: the dashboard dataset and the analysis report.
 
-Both compute their facts once (one scan and one deduplication, checkpointed
-in the shared folder) and derive every report from them.
+Both compute their facts once (one scan and one deduplication, staged as a
+Parquet table in the shared folder) and derive every report from them.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetscope.operators import reports as R
-from fleetscope.plans import reports
 from fleetscope.operators.facts import distinct_facts
 from fleetscope.operators.keys import consecutive_index
+from fleetscope.plans import reports
 from fleetscope.session import materialize, read_table, run_folder
 
 # Columns the dashboard and the analysis report read.
@@ -21,11 +21,12 @@ _COLUMNS = [
 ]
 
 
-def _long(df: DataFrame, panel: str, position, label, metric, value) -> DataFrame:
+def _long(df: DataFrame, panel: str, position: str, label: str, metric: str, value: str) -> DataFrame:
+    """One chart series as (panel, position, label, metric, value) rows."""
     return df.select(
         F.lit(panel).alias("panel"),
-        F.col(position).cast("int").alias("position") if isinstance(position, str) else position.cast("int").alias("position"),
-        (F.col(label) if isinstance(label, str) else label).cast("string").alias("label"),
+        F.col(position).cast("int").alias("position"),
+        F.col(label).cast("string").alias("label"),
         F.lit(metric).alias("metric"),
         F.col(value).cast("double").alias("value"),
     )
