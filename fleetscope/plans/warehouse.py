@@ -2,8 +2,9 @@
 
 The incremental jobs load the clean snapshot table in two batches, split at
 2026-07-16 00:00 UTC, into an empty warehouse created in a fresh folder of
-the shared checkpoint area; ``warehouse_load`` loads everything at once and
-runs the load a second time to show that a rerun changes nothing.
+the shared checkpoint area; ``warehouse_load`` loads everything at once.
+Every load skips what the tables already hold, so rerunning one leaves the
+tables unchanged.
 """
 
 from __future__ import annotations
