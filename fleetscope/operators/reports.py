@@ -107,21 +107,22 @@ def snapshot_evolution(facts: DataFrame) -> DataFrame:
     )
 
 
-def canadian_prefix_rollup(facts: DataFrame, country: str = "Canada") -> DataFrame:
+def canadian_prefix_rollup(
+    facts: DataFrame, country: str = "Canada", by_day: bool = False
+) -> DataFrame:
     """Per (callsign prefix, aircraft) of aircraft whose first-row country is ``country``.
 
-    Columns: prefix, icao24, n (facts), up (airborne facts).  Facts without a
-    callsign still decide the aircraft's country, so they are rolled up too
-    (prefix null) and dropped afterwards.
+    Columns: prefix, icao24, n (facts), up (airborne facts), and ``day`` (UTC)
+    when ``by_day``.  Facts without a callsign still decide the aircraft's
+    country, so they are rolled up too (prefix null) and dropped afterwards.
     """
-    rolled = with_aircraft_country(
-        facts,
-        [prefix3("callsign").alias("prefix")],
-        {"n": F.count(F.lit(1)), "up": airborne()},
-    )
+    keys = [prefix3("callsign").alias("prefix")]
+    if by_day:
+        keys.append(utc_date("snapshot_ts").alias("day"))
+    rolled = with_aircraft_country(facts, keys, {"n": F.count(F.lit(1)), "up": airborne()})
     return rolled.where(
         F.col("prefix").isNotNull() & (F.col("origin_country") == country)
-    ).select("prefix", "icao24", "n", "up")
+    ).select("prefix", *(["day"] if by_day else []), "icao24", "n", "up")
 
 
 def carrier_prefix_stats(
@@ -195,6 +196,23 @@ def utilization_by_carrier(facts: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
+def carrier_daily_utilization(facts: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Per UTC day and Canadian callsign prefix: observations and airborne share, named."""
+    per_day = (
+        canadian_prefix_rollup(facts, by_day=True)
+        .groupBy("day", "prefix")
+        .agg(F.sum("n").alias("observations"), F.sum("up").alias("airborne"))
+    )
+    return name_carriers(per_day, carriers).select(
+        "day",
+        "prefix",
+        "carrier",
+        "observations",
+        "airborne",
+        percent("airborne", "observations").alias("utilization_pct"),
+    )
+
+
 def fleet_utilization(facts: DataFrame) -> DataFrame:
     """One row: airborne facts over all facts, a ratio of totals."""
     return facts.agg(

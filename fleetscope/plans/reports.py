@@ -181,6 +181,25 @@ FROM per p LEFT JOIN carrier_names c ON c.prefix = p.prefix
 )
 
 
+def carrier_daily_utilization(spark: SparkSession, root: str) -> DataFrame:
+    """Per UTC day and Canadian callsign prefix: airborne share, named by carrier."""
+    return R.carrier_daily_utilization(_facts(spark, root, *_CARRIER), _carriers(spark, root))
+
+
+CARRIER_DAILY_UTILIZATION_SQL = f"""
+WITH {FACTS}, {AIRCRAFT},
+cp AS (
+  SELECT left(f.callsign, 3) AS prefix, CAST(f.snapshot_ts AT TIME ZONE 'UTC' AS DATE) AS day, f.on_ground
+  FROM facts f JOIN aircraft a USING (icao24)
+  WHERE a.origin_country = 'Canada' AND f.callsign IS NOT NULL),
+per AS (SELECT day, prefix, CAST(COUNT(*) AS BIGINT) AS observations, {up()} AS airborne
+        FROM cp GROUP BY day, prefix)
+SELECT p.day, p.prefix, coalesce(c.name, p.prefix) AS carrier, p.observations, p.airborne,
+       {pct("p.airborne", "p.observations")} AS utilization_pct
+FROM per p LEFT JOIN carrier_names c ON c.prefix = p.prefix
+"""
+
+
 def fleet_utilization(spark: SparkSession, root: str) -> DataFrame:
     """The airborne share of all observations."""
     return R.fleet_utilization(_facts(spark, root, "on_ground"))

@@ -17,6 +17,7 @@ CASES = [
     ("top_carriers", P.top_carriers, P.TOP_CARRIERS_SQL, True),
     ("carrier_name_lookup", P.carrier_name_lookup, P.CARRIER_NAME_LOOKUP_SQL, False),
     ("utilization_by_carrier", P.utilization_by_carrier, P.UTILIZATION_BY_CARRIER_SQL, False),
+    ("carrier_daily_utilization", P.carrier_daily_utilization, P.CARRIER_DAILY_UTILIZATION_SQL, False),
     ("fleet_utilization", P.fleet_utilization, P.FLEET_UTILIZATION_SQL, False),
     ("airborne_altitudes", P.airborne_altitudes, P.AIRBORNE_ALTITUDES_SQL, False),
     ("altitude_histogram", P.altitude_histogram, P.ALTITUDE_HISTOGRAM_SQL, True),
