@@ -1,7 +1,7 @@
 """Token ids of whole columns of text, one distinct word at a time.
 
-The tokenizers used here never join two words over white space, so a text's ids are
-the ids of its white-space separated words in order.  Each Arrow batch is split and
+The tokenizers used here never join two words over white space, nor a letter and the
+punctuation after it, so a text's ids are the ids of its words and punctuation in order.  Each Arrow batch is split and
 reduced to its distinct words, only those are encoded, and the ids are gathered back.
 """
 
@@ -18,10 +18,13 @@ import pyarrow.compute as pc
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Distinct words in each of the two generations kept, the longest word kept, and the
 # texts encoded at a time.
-CACHED_WORDS = 400_000
-CACHED_LENGTH = 64
+CACHED_WORDS = 300_000
+CACHED_LENGTH = 32
 TEXTS_AT_ONCE = 2_000
 
+# Punctuation between a word and white space, which becomes a word of its own.
+WORD_END = r"([\pL\pN])([,.;:!?]+)(\s|$)"
+
 Encode = Callable[[list[str]], list[bytes]]
 
 
@@ -40,7 +43,8 @@ class WordEncoder:
 
     def column(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the bounds of each text in them; null is an empty text."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
+        filled = pc.fill_null(texts.cast(pa.large_string()), "")
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(filled, WORD_END, r"\1 \2\3"))
         coded = words.flatten().dictionary_encode()
         parts = self._words(coded.dictionary.to_pylist())
         sizes = np.fromiter((len(p) // 4 for p in parts), np.int64, len(parts))
