@@ -49,6 +49,8 @@ class BytePairs:
         self._added = {t["content"]: t["id"] for t in settings["added_tokens"]}
         self._special = re.compile("(" + "|".join(map(re.escape, self._added)) + ")") if self._added else None
         self._known: dict[tuple[str, ...], list[int]] = {}
+        letters = (chr(c) for c in range(256) if chr(c).isalpha())
+        self._letters = {ord(c): "".join(self._split(c)) for c in letters}  # as the library normalizes them
         tokens = {i: t for t, i in [*self._ids.items(), *self._added.items()]}
         self._spaced = pa.array([tokens.get(i, "") + " " for i in range(max(tokens) + 1)], pa.large_string())
 
@@ -64,13 +66,19 @@ class BytePairs:
         """Little-endian ids of each text without white space."""
         return [np.array([*self._encode(w)], "<u4").tobytes() for w in words]
 
+    def _split(self, text: str) -> list[str]:
+        plain = self._library.normalizer.normalize_str(text)
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(plain)]
+
     def _encode(self, text: str) -> Iterator[int]:
+        if text.isalpha() and max(text) < "\u0100":  # letters that never combine are one word
+            yield from self._encode_word(text.translate(self._letters))
+            return
         for i, part in enumerate(self._special.split(text) if self._special else [text]):
             if i % 2:
                 yield self._added[part]
             elif part:
-                plain = self._library.normalizer.normalize_str(part)
-                for word, _ in self._library.pre_tokenizer.pre_tokenize_str(plain):
+                for word in self._split(part):
                     yield from self._encode_word(word)
 
     def _encode_word(self, word: str) -> Iterator[int]:

@@ -44,40 +44,51 @@ def _scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, in order; empty without words.
 
     Words are runs without ASCII white space, A-Z lower-cased; a text of fewer than five
     words is one shingle.
     """
-    lowered = pc.ascii_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    words = pc.ascii_split_whitespace(lowered)
+    words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = words.flatten().dictionary_encode()
-    known = np.fromiter((xxhash.xxh3_64_intdigest(w) if w else 0 for w in coded.dictionary.to_pylist()), np.uint64)
+    known = np.fromiter((xxhash.xxh3_64_intdigest(w.encode().lower()) if w else 0 for w in coded.dictionary.to_pylist()), np.uint64)
     codes = known[coded.indices.to_numpy(zero_copy_only=False)] if len(coded) else np.zeros(0, np.uint64)
-    bounds = words.offsets.to_numpy() - words.offsets[0].as_py()
+    real = codes != 0  # white space at either end leaves an empty word
+    bounds = np.append(0, np.cumsum(real))[words.offsets.to_numpy() - words.offsets[0].as_py()]
+    codes = codes[real]
+    full = _windows(codes, SHINGLE)
+    sets = []
     for low, high in zip(bounds, bounds[1:]):
-        own = codes[low:high]
-        own = own[own != 0]  # white space at either end leaves an empty word
-        wide = min(SHINGLE, len(own))
-        mixed = np.full(len(own) - wide + 1 if wide else 0, wide, np.uint64)
-        for i in range(wide):
-            mixed = _scramble(mixed * MIX + own[i : len(own) - wide + 1 + i])
-        yield np.unique(mixed)
-
-
-def registers(elements: np.ndarray) -> np.ndarray:
-    """SetSketch registers of a set of hashes."""
-    first = np.full(REGISTERS, np.inf)
-    state, time = elements.copy(), np.zeros(len(elements))
+        few = high - low < SHINGLE
+        sets.append(np.unique(_windows(codes[low:high], high - low) if few else full[low : high - SHINGLE + 1]))
+    return sets
+
+
+def _windows(codes: np.ndarray, wide: int) -> np.ndarray:
+    """A hash of every ``wide`` neighbouring codes."""
+    many = max(len(codes) - wide + 1, 0) if wide else 0
+    mixed = np.full(many, wide, np.uint64)
+    for i in range(wide):
+        mixed = _scramble(mixed * MIX + codes[i : many + i])
+    return mixed
+
+
+def registers(sets: list[np.ndarray]) -> np.ndarray:
+    """SetSketch registers of each set of hashes, a row per set."""
+    first = np.full((len(sets), REGISTERS), np.inf)
+    sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+    state = np.concatenate([*sets, np.zeros(0, np.uint64)])
+    owner, time = np.repeat(np.arange(len(sets)), sizes), np.zeros(len(state))
     while len(state):
         state = _scramble(state + MIX)
         time = time - np.log(((state >> np.uint64(12)).astype(np.float64) + 0.5) / 2.0**52) / REGISTERS
         state = _scramble(state + MIX)
-        np.minimum.at(first, (state % np.uint64(REGISTERS)).astype(np.int64), time)
-        early = time < first.max()  # a later point can change no register
-        state, time = state[early], time[early]
-    levels = np.floor(1 - np.log(first * RATE) / np.log(BASE)) if len(elements) else np.zeros(REGISTERS)
+        np.minimum.at(first.reshape(-1), owner * REGISTERS + (state % np.uint64(REGISTERS)).astype(np.int64), time)
+        early = time < first.max(1)[owner]  # a later point can change no register
+        state, time, owner = state[early], time[early], owner[early]
+    first[sizes == 0] = 1
+    levels = np.floor(1 - np.log(first * RATE) / np.log(BASE))
     return np.clip(levels + TOP // 2, 0, TOP).astype("<u2")
 
 
@@ -85,19 +96,20 @@ def sketch(docs: DataFrame) -> DataFrame:
     """Set size, digest of the set, registers and band hashes of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        salt = np.arange(BANDS, dtype=np.uint64)
         for batch in slices(batches):
-            rows = []
-            for elements in shingle_sets(batch.column("text")):
-                own = registers(elements)
-                bands = salt.copy()
-                for column in own.reshape(BANDS, ROWS).T.astype(np.uint64):
-                    bands = _scramble(bands * MIX + column)
-                content = hashlib.blake2b(elements.tobytes(), digest_size=16).digest()
-                rows.append((len(elements), content, own.tobytes(), bands.view(np.int64)))
-            sizes, contents, sketches, bands = zip(*rows) if rows else ([], [], [], [])
+            sets = shingle_sets(batch.column("text"))
+            own = registers(sets)
+            bands = np.tile(np.arange(BANDS, dtype=np.uint64), (len(sets), 1))
+            for i in range(ROWS):
+                bands = _scramble(bands * MIX + own.reshape(-1, BANDS, ROWS)[:, :, i].astype(np.uint64))
+            contents = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
+            sketches = [x.tobytes() for x in own]
+            ends = pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS)
             yield pa.record_batch(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(contents, pa.binary()), pa.array(sketches, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+                [
+                    batch.column("doc_id"), pa.array(map(len, sets), pa.int64()), pa.array(contents, pa.binary()),
+                    pa.array(sketches, pa.binary()), pa.ListArray.from_arrays(ends, pa.array(bands.reshape(-1).view(np.int64))),
+                ],
                 names=["doc_id", "n_shingles", "content", "sketch", "bands"],
             )
 

@@ -67,9 +67,8 @@ def test_registers_agree_as_often_as_sets_do():
     same, estimates = [], []
     for _ in range(60):
         pool = draw.integers(0, 2**63, 1200).astype(np.uint64)
-        a, b = (near_texts.registers(x) for x in (pool[:1000], pool[200:]))
+        a, b, both = near_texts.registers([pool[:1000], pool[200:], pool])
         same.append((a == b).mean())
         estimates.append(near_texts.similarity(a[None], b[None], np.array([1000.0]), np.array([1000.0]))[0])
-        merged = np.maximum(a, b)
-        assert (merged == near_texts.registers(pool)).all()
+        assert (np.maximum(a, b) == both).all()
     assert abs(np.mean(same) - 2 / 3) < 0.03 and abs(np.mean(estimates) - 2 / 3) < 0.03
