@@ -53,7 +53,7 @@ def icao24_to_mark(icao24: Column) -> Column:
     The address must be exactly six hex digits in either case.
     """
     valid = icao24.rlike(r"^[0-9A-Fa-f]{6}\z")
-    offset = F.conv(icao24, 16, 10).cast("bigint") - F.lit(BLOCK_START)
+    offset = F.conv(F.when(valid, icao24), 16, 10).cast("bigint") - F.lit(BLOCK_START)
     in_block = valid & (offset >= 0) & (offset < BLOCK_SIZE)
     rest = offset % 17576
 

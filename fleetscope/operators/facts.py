@@ -67,9 +67,14 @@ def resolve_first_countries(
     tied, ties = counted_side(tied)
     if not ties:
         return single
-    tie_rows = facts.select("icao24", "origin_country", *order).join(
-        tied, ["icao24", "origin_country", time_col]
+    # A first row without a country counts too, so countries are compared null-safely.
+    rows, ties_at = facts.select("icao24", "origin_country", *order).alias("f"), tied.alias("t")
+    same = (
+        (F.col("f.icao24") == F.col("t.icao24"))
+        & F.col("f.origin_country").eqNullSafe(F.col("t.origin_country"))
+        & (F.col(f"f.{time_col}") == F.col(f"t.{time_col}"))
     )
+    tie_rows = rows.join(ties_at, same).select("f.*")
     broken = tie_rows.groupBy("icao24").agg(
         F.min_by("origin_country", F.struct(*order)).alias("origin_country")
     )

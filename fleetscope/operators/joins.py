@@ -24,7 +24,7 @@ def checked_broadcast(lookup: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     The count is taken once, on the lookup side only; a larger table is
     returned unchanged and joined by shuffle.
     """
-    if lookup.limit(max_rows + 1).count() <= max_rows:
+    if lookup.count() <= max_rows:
         return F.broadcast(lookup)
     return lookup
 

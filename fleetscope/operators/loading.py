@@ -77,8 +77,8 @@ STAR_COLUMNS = [
     "on_ground",
 ]
 
-# Most addresses that get split across tasks in the fact lookup join.
-_MAX_HOT_KEYS = 64
+FACT_SCHEMA = """observation_key bigint, aircraft_key int, snapshot_ts timestamp, callsign string,
+latitude double, longitude double, altitude double, ground_speed double, on_ground boolean"""
 
 
 @dataclass(frozen=True)
@@ -193,7 +193,7 @@ def load_dimension(
             ),
             wh.dim_aircraft,
         )
-    return spark.read.parquet(wh.dim_aircraft), added
+    return read_or_empty(spark, wh.dim_aircraft, DIM_SCHEMA), added
 
 
 def _reserve_keys(spark: SparkSession, wh: Warehouse, count: int) -> tuple[int, int]:
@@ -212,32 +212,29 @@ def _reserve_keys(spark: SparkSession, wh: Warehouse, count: int) -> tuple[int,
     return batch, base
 
 
-def hot_addresses(firsts: DataFrame, partitions: int) -> list[str]:
-    """Addresses holding more rows than half a task's fair share (bounded list)."""
-    total = _scalar(firsts, F.sum("rows")) or 0
+def hot_keys(counts: DataFrame, key: str) -> list:
+    """Keys holding more ``rows`` than half a task's fair share.
+
+    There are fewer than two for each shuffle partition.
+    """
+    partitions = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total = _scalar(counts, F.sum("rows")) or 0
     threshold = max(1, total // max(1, 2 * partitions))
-    hot = (
-        firsts.where(F.col("rows") > threshold)
-        .orderBy(F.desc("rows"))
-        .limit(_MAX_HOT_KEYS)
-        .select("icao24")
-        .collect()
-    )
-    return [r["icao24"] for r in hot]
+    hot = counts.where((F.col("rows") > threshold) & F.col(key).isNotNull()).select(key)
+    return [r[key] for r in hot.collect()]
 
 
 def lookup_aircraft_keys(facts: DataFrame, dim: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Attach ``aircraft_key`` to each fact.
+    """Attach ``aircraft_key`` to each fact; a fact without an address keeps a null key.
 
     A dimension of at most ``BROADCAST_ROWS`` rows (counted) is broadcast;
     a larger one is joined by shuffle with the batch's hot addresses (found
     in the per-aircraft row counts) salted over several tasks.
     """
     keys = dim.select("icao24", "aircraft_key")
-    if keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        return facts.join(F.broadcast(keys), "icao24")
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return salted_lookup(facts, keys, "icao24", hot_addresses(firsts, partitions))
+    if keys.count() <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(keys), "icao24", "left")
+    return salted_lookup(facts, keys, "icao24", hot_keys(firsts, "icao24"), how="left")
 
 
 def load_batch(
@@ -302,25 +299,25 @@ def load_batch(
 
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The fact table with its declared columns."""
-    return spark.read.parquet(wh.fact_observation).select(*FACT_COLUMNS)
+    return read_or_empty(spark, wh.fact_observation, FACT_SCHEMA).select(*FACT_COLUMNS)
 
 
 def star_join(facts: DataFrame, dim: DataFrame) -> DataFrame:
     """Facts with their aircraft's address and dimension country.
 
-    The dimension is broadcast when its counted size allows; otherwise the
-    join is a shuffle on ``aircraft_key``, which adaptive execution splits
-    where one aircraft's facts skew a partition.
+    Facts without an aircraft stay.  The dimension is broadcast when its counted size
+    allows; otherwise the join is a shuffle with the hot aircraft salted.
     """
     side = dim.select("aircraft_key", "icao24", "origin_country")
-    if side.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
-        side = F.broadcast(side)
-    return facts.join(side, "aircraft_key")
+    if side.count() <= BROADCAST_ROWS:
+        return facts.join(F.broadcast(side), "aircraft_key", "left")
+    counts = facts.groupBy("aircraft_key").agg(F.count(F.lit(1)).alias("rows"))
+    return salted_lookup(facts, side, "aircraft_key", hot_keys(counts, "aircraft_key"), how="left")
 
 
 def read_star(spark: SparkSession, wh: Warehouse, with_key: bool = False) -> DataFrame:
     """The observation star: every fact with its aircraft's address and country."""
-    joined = star_join(read_facts(spark, wh), spark.read.parquet(wh.dim_aircraft))
+    joined = star_join(read_facts(spark, wh), read_or_empty(spark, wh.dim_aircraft, DIM_SCHEMA))
     cols = (["aircraft_key"] if with_key else []) + STAR_COLUMNS
     return joined.select(*cols)
 

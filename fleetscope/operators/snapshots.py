@@ -18,8 +18,8 @@ from fleetscope.functions.text import strip_to_null
 from fleetscope.schemas import DROPPED_FIELDS, ENVELOPE_SCHEMA, STATE_FIELDS
 
 # Literal forms accepted for typed fields (JSON number and integer syntax).
-_INTEGER = r"^-?[0-9]+$"
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^-?[0-9]+\z"
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 CLEAN_STATE_COLUMNS = [
     "file_name",
@@ -43,13 +43,16 @@ CLEAN_STATE_COLUMNS = [
 
 
 def parse_envelope(body: Column) -> Column:
-    """The envelope struct (time, states) of a body; fields null when unreadable."""
-    return F.from_json(body, ENVELOPE_SCHEMA)
+    """The envelope struct (time, states) of a body; null when text follows the object."""
+    return F.when(body.rlike(r"\}\s*\z"), F.from_json(body, ENVELOPE_SCHEMA))
 
 
 def with_envelope(raw_polls: DataFrame) -> DataFrame:
-    """Add ``env``: the parsed envelope of each landed file."""
-    return raw_polls.withColumn("env", parse_envelope(F.col("body")))
+    """Add ``env``: the parsed envelope of each landed file.
+
+    Exploding a list of one keeps the optimizer from parsing again for each use.
+    """
+    return raw_polls.select("*", F.explode(F.array(parse_envelope(F.col("body")))).alias("env"))
 
 
 def readable(env: Column | None = None) -> Column:

@@ -70,8 +70,7 @@ DIM_AIRCRAFT_LIMITS = {"icao24": 10, "origin_country": 100}
 FACT_LIMITS = {"callsign": 20}
 REGISTRY_LIMITS = {"mark": 10, "manufacturer": 60, "model": 80, "category": 60}
 
-# Registry file positions kept by the warehouse.
-REGISTRY_POSITIONS = {0: "mark", 3: "manufacturer", 4: "model", 10: "category"}
+# The fields of a registry file line, in order.
 REGISTRY_FIELDS = [
     "mark",
     "registration_status",

@@ -2,10 +2,9 @@
 
 The file is read as Latin-1 lines (a splittable scan: a large file is read
 by many tasks), each line is numbered in file order, and only then split
-into fields.  Positions 0, 3, 4 and 10 are the mark, manufacturer, model and
-category; lines with fewer than eleven fields are skipped.  Every field is
-text: padding and accents are kept, an empty field is null and no other
-token becomes null.  Blank lines are not counted.
+into named fields.  Lines with too few fields are skipped but counted, blank
+ones too.  Every field is text: padding and accents are kept, an empty field
+is null and no other token becomes null.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators.keys import consecutive_index
-from fleetscope.schemas import REGISTRY_FIELDS, REGISTRY_POSITIONS
+from fleetscope.schemas import REGISTRY_FIELDS
 
 # Quoted fields follow RFC 4180: a quote inside a field is doubled.
 _QUOTED = r'"([^"]|"")*"'
@@ -23,15 +22,8 @@ _FIELD_SCHEMA = ", ".join(f"{name} string" for name in REGISTRY_FIELDS)
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Latin-1 lines of the file(s) at ``path`` with ``line_no`` from 1."""
-    raw = (
-        spark.read.schema("value string")
-        .option("sep", "\u0001")
-        .option("quote", "")
-        .option("encoding", "ISO-8859-1")
-        .csv(path)
-    )
-    placed = raw.select(
-        "value",
+    placed = spark.read.text(path).select(
+        F.decode(F.col("value").cast("binary"), "ISO-8859-1").alias("value"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -53,7 +45,5 @@ def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
         "line_no",
         F.from_csv("value", _FIELD_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"}).alias("f"),
     )
-    kept = [REGISTRY_POSITIONS[i] for i in sorted(REGISTRY_POSITIONS)]
-    return fields.select(
-        "line_no", *[F.nullif(F.col(f"f.{name}"), F.lit("")).alias(name) for name in kept]
-    )
+    text = lambda name: F.nullif(F.col(f"f.{name}"), F.lit("")).alias(name)
+    return fields.select("line_no", text("mark"), text("manufacturer"), text("model"), text("category"))

@@ -30,8 +30,12 @@ def read_or_none(
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty DataFrame of ``schema``."""
-    table = read_or_none(spark, path)
+    """The table at ``path``, or an empty DataFrame of ``schema``.
+
+    The schema is declared to the reader, so a folder that a failed first write left
+    without files reads as an empty table.
+    """
+    table = read_or_none(spark, path, schema=schema)
     if table is None:
         return spark.createDataFrame([], schema)
     return table
