@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pandas.util import hash_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -52,7 +52,8 @@ def shingle_sets(texts: pa.Array) -> list[np.ndarray]:
     """
     words = pc.ascii_split_whitespace(pc.fill_null(texts.cast(pa.large_string()), ""))
     coded = words.flatten().dictionary_encode()
-    known = np.fromiter((xxhash.xxh3_64_intdigest(w.encode().lower()) if w else 0 for w in coded.dictionary.to_pylist()), np.uint64)
+    distinct = pc.ascii_lower(coded.dictionary).to_numpy(zero_copy_only=False)
+    known = np.where(distinct == "", np.uint64(0), hash_array(distinct, categorize=False))
     codes = known[coded.indices.to_numpy(zero_copy_only=False)] if len(coded) else np.zeros(0, np.uint64)
     real = codes != 0  # white space at either end leaves an empty word
     bounds = np.append(0, np.cumsum(real))[words.offsets.to_numpy() - words.offsets[0].as_py()]
