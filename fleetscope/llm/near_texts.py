@@ -3,9 +3,11 @@
 Each element of a set sends out points at exponentially spaced times to random registers;
 a register keeps its first arrival on a logarithmic scale.  Such registers can be merged,
 and two sets agree in a register about as often as they are similar.  Bands of registers
-file documents into buckets.  Within a bucket a few documents at a time are paired with
-the rest until all that could still join two groups are compared: by the likelihood of the
-similarity given both sketches, and then on the full sets.
+file documents into buckets, and each document meets the first one of its buckets.  Buckets
+that still hold several groups, such as texts around one common passage, are dealt anew
+by the rarest shingles of their documents.  There, a few documents at a time are paired
+with the rest until all that could still join two groups are compared.  Pairs are judged
+by the likelihood of the similarity given both sketches, and then on the full sets.
 """
 
 from __future__ import annotations
@@ -122,13 +124,24 @@ def similarity(ours: np.ndarray, theirs: np.ndarray, sizes: np.ndarray, others:
     above, below = (ours > theirs).sum(1)[:, None], (ours < theirs).sum(1)[:, None]
     u = (sizes / (sizes + others))[:, None]
     tried = np.linspace(0, 1, 101)[None] * np.minimum(u / (1 - u), (1 - u) / u)
-    chance = lambda x: -np.log1p(-np.clip(x, 1e-12, 1) * (BASE - 1) / BASE) / np.log(BASE)
-    more, less = chance(u - (1 - u) * tried), chance((1 - u) - u * tried)
+    more, less = _chance(u - (1 - u) * tried), _chance((1 - u) - u * tried)
     same = np.maximum(1 - more - less, 1e-12)
     fit = above * np.log(more) + below * np.log(less) + (REGISTERS - above - below) * np.log(same)
     return np.take_along_axis(tried, fit.argmax(1)[:, None], 1)[:, 0]
 
 
+def _chance(x: np.ndarray) -> np.ndarray:
+    """How likely a register is the larger one, where a share ``x`` of all elements speaks for it."""
+    return -np.log1p(-np.clip(x, 1e-12, 1) * (BASE - 1) / BASE) / np.log(BASE)
+
+
+def with_both(pairs: DataFrame, rows: DataFrame) -> DataFrame:
+    """``pairs`` (a, b) with the columns of both documents, ending in _a and _b."""
+    for x in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(x), *(F.col(c).alias(f"{c}_{x}") for c in rows.columns[1:])), x)
+    return pairs
+
+
 def likely(pairs: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:
     """The pairs (a, b) whose sketches don't rule out the similarity asked for."""
     share = least_percent / 100
@@ -141,8 +154,8 @@ def likely(pairs: DataFrame, sketches: DataFrame, least_percent: int) -> DataFra
                 sizes = (batch.column(c).to_numpy().astype(float) for c in ("size_a", "size_b"))
                 yield batch.select(["a", "b"]).filter(pa.array(similarity(ours, theirs, *sizes) >= floor))
 
-    side = lambda x: sketches.select(F.col("doc_id").alias(x), F.col("sketch").alias(f"sketch_{x}"), F.col("n_shingles").alias(f"size_{x}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    known = sketches.select("doc_id", "sketch", F.col("n_shingles").alias("size"))
+    both = with_both(pairs, known)
     close = F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * least_percent
     return both.where(close).mapInArrow(run, "a long, b long")
 
@@ -158,8 +171,48 @@ def confirmed(pairs: DataFrame, docs: DataFrame, least_percent: int) -> DataFram
                 linked.append(100 * common >= least_percent * (len(ours) + len(theirs) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    side = lambda x: docs.select(F.col("doc_id").cast("long").alias(x), F.col("text").alias(f"text_{x}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(run, "a long, b long")
+    return with_both(pairs, docs.select(F.col("doc_id").cast("long"), "text")).mapInArrow(run, "a long, b long")
+
+
+def by_rare_shingles(docs: DataFrame, least_percent: int) -> DataFrame:
+    """(bucket, id, size, nth) for ``docs`` (doc_id, text), with a bucket for each rare shingle.
+
+    Ordered by frequency, the first shingles of two similar sets have one in common: as
+    many as a set can lose and still be similar, and one more.  A passage that many
+    documents share is not among them.  ``nth`` is the shingle's place in that order: two
+    sets whose first common shingle this is have at most the ones from there on in common.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            sets = shingle_sets(batch.column("text"))
+            ends = np.append(0, np.cumsum([len(x) for x in sets])).astype(np.int32)
+            values = np.concatenate([*sets, np.zeros(0, np.uint64)]).view(np.int64)
+            yield pa.record_batch([*batch.columns[:2], pa.ListArray.from_arrays(pa.array(ends), pa.array(values))], names=["id", "copy", "shingles"])
+
+    texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), "text")
+    sets = materialize(texts.mapInArrow(run, "id long, copy long, shingles array<long>"))
+    each = sets.select("id", "copy", F.size("shingles").alias("size"), F.explode("shingles").alias("bucket"))
+    often = each.groupBy("bucket").agg(F.count("*").alias("n"))
+    nth = F.dense_rank().over(W.partitionBy("id", "copy").orderBy("n", "bucket"))  # repeated rows share their places
+    early = (F.col("size") - F.col("nth") + 1) * 100 >= F.col("size") * least_percent
+    return each.join(often, "bucket").withColumn("nth", nth).where(early & (F.col("n") > 1)).select("bucket", "id", "size", "nth")
+
+
+def unsettled(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``members`` (bucket, id) of buckets with several groups: their own one, and the bucket's smallest as main."""
+    now = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    split = now.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
+    return materialize(now.join(split.drop("last"), "bucket"))
+
+
+def could_link(members: DataFrame, pivots: DataFrame, least_percent: int) -> DataFrame:
+    """Pairs (a, b) of a pivot and a member of its bucket, in different groups and with enough shingles left to share."""
+    m, p = members.alias("m"), pivots.alias("p")
+    common = F.least(F.col("m.size") - F.col("m.nth"), F.col("p.size") - F.col("p.nth")) + 1
+    enough = common * (100 + least_percent) >= (F.col("m.size") + F.col("p.size")) * least_percent
+    met = m.join(p, (F.col("m.bucket") == F.col("p.bucket")) & (F.col("m.component") != F.col("p.component")) & enough)
+    return met.select(F.least("m.id", "p.id").alias("a"), F.greatest("m.id", "p.id").alias("b")).distinct()
 
 
 def link(sketches: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
@@ -168,26 +221,23 @@ def link(sketches: DataFrame, docs: DataFrame, least_percent: int) -> DataFrame:
     shared = filed.groupBy("bucket").agg(F.min("id").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
     members = materialize(filed.join(shared, "bucket"))
     pairs = members.where("id > pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
-    members, links, many = members.where("id > pivot").drop("pivot"), None, PIVOTS
-    while True:
-        found = materialize(confirmed(likely(pairs, sketches, least_percent), docs, least_percent))
-        links = found if links is None else links.union(found)
-        groups = components(links)
+    links = materialize(confirmed(likely(pairs, sketches, least_percent), docs, least_percent))
+    groups, many = components(links), PIVOTS
+    apart = unsettled(members.select("bucket", "id"), groups).select(F.col("id").alias("doc_id")).distinct()
+    members = by_rare_shingles(docs.withColumn("doc_id", F.col("doc_id").cast("long")).join(apart, "doc_id"), least_percent)
+    members = unsettled(members, groups)
+    while not members.isEmpty():
         # Pairs within a group need no test, and earlier pivots have met all others.
-        now = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        split = now.groupBy("bucket").agg(F.min("component").alias("main"), F.max("component").alias("last")).where("main < last")
-        open_members = materialize(now.join(split.drop("last"), "bucket"))
-        apart = open_members.where("component != main")
-        nth = F.row_number().over(W.partitionBy("bucket").orderBy("id"))
-        pivots = apart.withColumn("nth", nth).where(F.col("nth") <= many).select("bucket", F.col("id").alias("pivot"), F.col("component").alias("own"))
-        pairs = materialize(
-            open_members.join(pivots, "bucket").where("component != own")
-            .select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        )
-        if pairs.isEmpty():
-            return groups
-        used = pivots.select("bucket", F.col("pivot").alias("id"))
-        members, many = open_members.select("bucket", "id").join(used, ["bucket", "id"], "left_anti"), many * PIVOTS
+        turn = F.row_number().over(W.partitionBy("bucket").orderBy("id"))
+        pivots = members.where("component != main").withColumn("turn", turn).where(F.col("turn") <= many).drop("main", "turn")
+        pairs = materialize(could_link(members, pivots, least_percent))
+        found = materialize(confirmed(likely(pairs, sketches, least_percent), docs, least_percent))
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = components(links)
+        rest = members.drop("component", "main").join(pivots.select("bucket", "id"), ["bucket", "id"], "left_anti")
+        members, many = unsettled(rest, groups), many * PIVOTS
+    return groups
 
 
 def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> DataFrame:
