@@ -120,8 +120,8 @@ def in_blocks(placed: DataFrame) -> DataFrame:
         F.ceil(F.count_if("filed") / BLOCK).cast("int").alias("files"), F.ceil(F.count_if(~F.col("filed")) / BLOCK).cast("int").alias("searches"),
     ).where("files > 1 or searches > 1")
     rows = placed.join(many, ["label", "list"], "left").fillna(1, ["files", "searches"])
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
-    every = lambda n: F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1)
+    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
+    every = lambda n: F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1)
     return rows.withColumns({
         "f": F.explode(F.when(F.col("filed"), F.array(own("files"))).otherwise(every("files"))),
     }).withColumn("s", F.explode(F.when(F.col("filed"), every("searches")).otherwise(F.array(own("searches"))))).drop("files", "searches")
@@ -137,7 +137,7 @@ def compare(placed: DataFrame, index: Index, least_cosine: float) -> DataFrame:
         files, searches = table.filter(pa.array(filed)), table.filter(pa.array(~filed))
         if not (files.num_rows and searches.num_rows):
             return _links([], [], [])
-        unpack = lambda t: np.frombuffer(b"".join(t.column("vector").to_pylist())).reshape(t.num_rows, -1)
+        unpack = lambda t: np.frombuffer(b"".join(t.column("vector").to_pylist())).reshape(t.num_rows, -1)
         ours, theirs = unpack(searches), unpack(files)
         ids, other = searches.column("vec_id").to_numpy(), files.column("vec_id").to_numpy()
         centre = index.lists[table.column("list")[0].as_py()]

@@ -190,7 +190,7 @@ def accepted(found: Column, weights: dict[str, float]) -> Column:
             total += F.when(c["kind"] == kind, weights.get(f"is_{kind}", 0.0)).otherwise(0.0)
         return total
 
-    plain = lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"))
+    plain = lambda c: F.struct(c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"))
     return F.transform(F.filter(found, lambda c: score(c) > 0), plain)
 
 
@@ -218,7 +218,7 @@ def find(docs: DataFrame) -> DataFrame:
     """
     found = materialize(_found(docs, "doc_id").drop("body"))
     every = F.concat("exact", accepted(F.col("loose"), train(_votes(found))))
-    many = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
+    many = lambda kind: F.size(F.filter("exact", lambda s: s["kind"] == kind)).cast("long")
     return found.select(
         "doc_id", *(many(kind).alias(f"n_{kind}") for kind in EXACT),
         F.sha2(listed(F.col("exact")), 256).alias("base_sha256"), listed(every).alias("spans"),
@@ -246,7 +246,7 @@ def redacted(docs: DataFrame) -> DataFrame:
         return F.struct(F.greatest(s["end"], state["at"]).alias("at"), F.when(fresh, parts).otherwise(state["parts"]).alias("parts"))
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring("body", state["at"] + 1, F.length("body")))
+    rest = lambda state: F.concat(F.array_join(state["parts"], ""), F.substring("body", state["at"] + 1, F.length("body")))
     clean = F.when(F.size(every) > 0, F.aggregate(every, start, replace, rest)).otherwise(F.col("body"))
     text = F.when(F.col("document.text").isNotNull(), F.col("clean"))
     columns = [F.col(f"document.`{c}`") for c in docs.columns]

@@ -46,7 +46,7 @@ def repeated_words(words: Column) -> Column:
     windows = F.transform(starts, lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)))
 
     def beside_equal(ordered: Column) -> Column:
-        same = lambda x, k: F.coalesce(F.get(ordered, k)["h"] == x["h"], F.lit(False))
+        same = lambda x, k: F.coalesce(F.get(ordered, k)["h"] == x["h"], F.lit(False))
         return F.filter(ordered, lambda x, k: same(x, k - 1) | same(x, k + 1))
 
     def covered(hashes: Column) -> Column:
@@ -64,15 +64,15 @@ def repeated_words(words: Column) -> Column:
 
 def counts(text: Column) -> Column:
     """A struct of the counts that the rules need."""
-    bare = lambda w: F.lower(F.rtrim(w, F.lit(",.;:!?")))
-    only = lambda chars: F.length(F.regexp_replace(text, f"[^{chars}]+", ""))
-    of_words = lambda words: F.struct(
+    bare = lambda w: F.lower(F.rtrim(w, F.lit(",.;:!?")))
+    only = lambda chars: F.length(F.regexp_replace(text, f"[^{chars}]+", ""))
+    of_words = lambda words: F.struct(
         F.size(words).alias("n_words"),
         F.length(F.array_join(words, "")).alias("word_chars"),
         repeated_words(words).alias("n_repeat_words"),
         F.size(F.filter(words, lambda w: bare(w).isin(STOP_WORDS))).alias("n_stop"),
     )
-    of_lines = lambda lines: F.struct(
+    of_lines = lambda lines: F.struct(
         F.size(lines).alias("n_lines"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("n_dup_lines")
     )
     return F.struct(
@@ -85,7 +85,7 @@ def counts(text: Column) -> Column:
 def broken_rules(c: Column, thresholds: Thresholds) -> Column:
     """Names of the rules that a text with these counts breaks."""
     words, lines = c["words"], c["lines"]
-    share = lambda part, whole: part / F.greatest(whole, F.lit(1))
+    share = lambda part, whole: part / F.greatest(whole, F.lit(1))
     measures = {
         "mean_word_length": share(words["word_chars"], words["n_words"]),
         "symbols_per_word": share(c["n_symbols"], words["n_words"]),
