@@ -45,5 +45,5 @@ def read_registry_file(spark: SparkSession, path: str) -> DataFrame:
         "line_no",
         F.from_csv("value", _FIELD_SCHEMA, {"escape": '"', "mode": "PERMISSIVE"}).alias("f"),
     )
-    text = lambda name: F.nullif(F.col(f"f.{name}"), F.lit("")).alias(name)
+    text = lambda name: F.nullif(F.col(f"f.{name}"), F.lit("")).alias(name)
     return fields.select("line_no", text("mark"), text("manufacturer"), text("model"), text("category"))
