@@ -1,12 +1,10 @@
 """Reports kept up to date as poll files land.
 
-The stream counts every file once (stateful ``dropDuplicates`` on the file
-name, whatever its lateness) and sums its vectors per snapshot time or per
-hour in a streaming aggregation.  A file's counts come from array functions
-on the parsed envelope, so no vector is exploded.  Results are written in
-complete mode to a Parquet table at the end of each micro-batch; the state
-(one row per file name and one per snapshot time or hour) lives in the
-checkpoint, so a restart continues without double counting.
+The stream counts every file once, at its first landing, whatever its lateness.  Each
+micro-batch adds one small row of counts per new file name to a Parquet table, in a
+folder of its own that a replay writes anew, so neither a restart nor a retry counts a
+file twice.  Counts are taken where a file is read: no body is shuffled and no vector
+exploded.  The reports sum the table when they are read.
 """
 
 from __future__ import annotations
@@ -17,88 +15,71 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetscope.functions.measures import percent, utc_hour
 from fleetscope.operators import snapshots as S
+from fleetscope.sources.warehouse import read_or_empty
 from fleetscope.streaming.ingest import LANDING_SCHEMA
 
+COUNTS_SCHEMA = (
+    "file_name string, landed_at timestamp, snapshot_ts timestamp, "
+    "observations bigint, airborne bigint, on_ground bigint, batch bigint"
+)
 
-def per_file_counts(landings: DataFrame) -> DataFrame:
-    """Each readable file with vectors once: snapshot time and its counts."""
-    env = (
-        landings.dropDuplicates(["file_name"])
-        .withColumn("env", S.parse_envelope(F.col("body")))
-        .where(S.readable() & (F.size("env.states") > 0))
-    )
-    states = F.col("env.states")
-    return env.select(
-        F.timestamp_seconds("env.time").alias("snapshot_ts"),
-        F.size(states).cast("bigint").alias("n"),
-        S.count_vectors(states, lambda v: F.get(v, 8) == "false").alias("up"),
-        S.count_vectors(states, lambda v: F.get(v, 8) == "true").alias("down"),
-    )
-
-
-def snapshot_evolution_stream(landings: DataFrame) -> DataFrame:
-    """Per snapshot time: vectors, airborne and on-ground counts."""
-    return per_file_counts(landings).groupBy("snapshot_ts").agg(
-        F.sum("n").alias("observations"),
-        F.sum("up").alias("airborne"),
-        F.sum("down").alias("on_ground"),
-    )
-
-
-def hourly_utilization_stream(landings: DataFrame) -> DataFrame:
-    """Per UTC hour of the snapshot time: vectors and airborne vectors."""
-    return per_file_counts(landings).groupBy(utc_hour("snapshot_ts").alias("hour_start")).agg(
-        F.sum("n").alias("observations"), F.sum("up").alias("airborne")
-    )
 
+def first_landing_counts(landings: DataFrame) -> DataFrame:
+    """Per file name, the snapshot time and counts of its earliest landing.
 
-def with_utilization(hourly: DataFrame) -> DataFrame:
-    """Add the airborne share to the hourly table."""
-    return hourly.select(
-        "hour_start",
-        "observations",
-        "airborne",
-        percent("airborne", "observations").alias("utilization_pct"),
+    A file whose earliest landing is unreadable or has no vectors gets no snapshot time.
+    """
+    states = F.col("env.states")
+    counted = S.readable() & (F.size(states) > 0)
+    counts = S.with_envelope(landings).select(
+        "file_name",
+        F.struct(
+            "landed_at",
+            F.when(counted, F.timestamp_seconds("env.time")).alias("snapshot_ts"),
+            F.size(states).cast("bigint").alias("observations"),
+            S.count_vectors(states, lambda v: F.get(v, 8) == "false").alias("airborne"),
+            S.count_vectors(states, lambda v: F.get(v, 8) == "true").alias("on_ground"),
+        ).alias("counts"),
     )
+    return counts.groupBy("file_name").agg(F.min("counts").alias("first")).select("file_name", "first.*")
 
 
 def start_report(
     spark: SparkSession,
     landing: str,
-    report: str,
     table: str,
     checkpoint: str,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Start a live report (``snapshot_evolution`` or ``hourly_utilization``).
-
-    Runs until caught up with the landing folder, rewriting ``table`` with
-    the complete result after every micro-batch.
-    """
-    build = {
-        "snapshot_evolution": snapshot_evolution_stream,
-        "hourly_utilization": hourly_utilization_stream,
-    }[report]
+    """Count newly landed files into ``table``; runs until caught up with the folder."""
     reader = spark.readStream.schema(LANDING_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    result = build(reader.parquet(landing))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        earlier = read_or_empty(batch.sparkSession, table, COUNTS_SCHEMA).where(F.col("batch") < batch_id)
+        new = first_landing_counts(batch).join(earlier.select("file_name"), "file_name", "left_anti")
+        new.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     return (
-        result.writeStream.outputMode("complete")
-        .foreachBatch(each_batch)
+        reader.parquet(landing)
+        .writeStream.foreachBatch(each_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
 
 
-def read_report(spark: SparkSession, report: str, table: str) -> DataFrame:
-    """The live report's current table."""
-    df = spark.read.parquet(table)
-    if report == "hourly_utilization":
-        return with_utilization(df)
-    return df.select("snapshot_ts", "observations", "airborne", "on_ground")
+def snapshot_evolution(spark: SparkSession, table: str) -> DataFrame:
+    """Per snapshot time: vectors, airborne and on-ground counts so far."""
+    counts = read_or_empty(spark, table, COUNTS_SCHEMA).where("snapshot_ts is not null")
+    return counts.groupBy("snapshot_ts").agg(
+        *(F.sum(c).alias(c) for c in ("observations", "airborne", "on_ground"))
+    )
+
+
+def hourly_utilization(spark: SparkSession, table: str) -> DataFrame:
+    """Per UTC hour of the snapshot time: vectors, airborne vectors and their share so far."""
+    hours = snapshot_evolution(spark, table).groupBy(utc_hour("snapshot_ts").alias("hour_start"))
+    sums = hours.agg(F.sum("observations").alias("observations"), F.sum("airborne").alias("airborne"))
+    return sums.withColumn("utilization_pct", percent("airborne", "observations"))

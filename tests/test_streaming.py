@@ -59,14 +59,10 @@ def test_live_reports_after_restart(spark, sf, tmp_path):
     landing = str(tmp_path / "landing")
     half = len(polls) // 2
     land(polls, landing, 0, half)
-    runs = {}
-    for report in ("snapshot_evolution", "hourly_utilization"):
-        table, ck = str(tmp_path / f"{report}_t"), str(tmp_path / f"{report}_ck")
-        runs[report] = (table, ck)
-        live_reports.start_report(spark, landing, report, table, ck, files_per_batch=3).awaitTermination()
+    table, ck = str(tmp_path / "table"), str(tmp_path / "ck")
+    live_reports.start_report(spark, landing, table, ck, files_per_batch=3).awaitTermination()
     land(polls, landing, half, len(polls))
-    for report, (table, ck) in runs.items():
-        live_reports.start_report(spark, landing, report, table, ck, files_per_batch=3).awaitTermination()
+    live_reports.start_report(spark, landing, table, ck, files_per_batch=3).awaitTermination()
 
     per_ts = {}
     for r in polls.drop_duplicates("file_name").itertuples():
@@ -81,7 +77,7 @@ def test_live_reports_after_restart(spark, sf, tmp_path):
         agg[2] += flags.count("true")
     fmt = lambda t: dt.datetime.fromtimestamp(t, B.UTC).replace(tzinfo=None).isoformat(sep=" ")
     want = [(fmt(t), a[0], a[1], a[2]) for t, a in per_ts.items()]
-    got = spark_rows(live_reports.read_report(spark, "snapshot_evolution", runs["snapshot_evolution"][0]))
+    got = spark_rows(live_reports.snapshot_evolution(spark, table))
     assert_same_rows(got, want)
 
     hours = {}
@@ -90,5 +86,23 @@ def test_live_reports_after_restart(spark, sf, tmp_path):
         h[0] += a[0]
         h[1] += a[1]
     want_h = [(fmt(h), a[0], a[1], round((2000 * a[1] + a[0]) // (2 * a[0]) / 10, 9)) for h, a in hours.items()]
-    got_h = spark_rows(live_reports.read_report(spark, "hourly_utilization", runs["hourly_utilization"][0]))
+    got_h = spark_rows(live_reports.hourly_utilization(spark, table))
     assert_same_rows(got_h, want_h)
+
+
+def test_first_landing_counts(spark, sf, tmp_path):
+    """Made-up bodies that landed twice under one name, in one batch and in two."""
+    body = lambda time, n: f'{{"time": {time}, "states": [{", ".join(["[]"] * n)}]}}'
+    first = B.polls(sf).sort_values("landed_at").head(5).reset_index(drop=True)
+    first["file_name"] = ["a", "b", "a", "b", "c"]
+    first["body"] = [body(60, 1), body(120, 2), body(180, 3), body(180, 4), "not JSON"]
+    first["landed_at"] = first.landed_at.min() + pa.array([9, 1, 2, 3, 4], pa.duration("s")).to_pandas()
+    landing, table, ck = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ck")
+    land(first.head(4), landing, 0, 4)
+    live_reports.start_report(spark, landing, table, ck).awaitTermination()
+    later = first.iloc[[0, 1, 4]].reset_index(drop=True)
+    land(later, f"{tmp_path}/more", 0, 3)
+    os.rename(f"{tmp_path}/more/000000.parquet", f"{landing}/000001.parquet")
+    live_reports.start_report(spark, landing, table, ck).awaitTermination()
+    got = {(r.snapshot_ts.minute, r.observations) for r in live_reports.snapshot_evolution(spark, table).collect()}
+    assert got == {(3, 3), (2, 2)}
