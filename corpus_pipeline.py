@@ -12,6 +12,8 @@ from fleetscope.llm import near_texts, packing, pii, quality
 from fleetscope.llm.tokens import default_tokenizer
 from fleetscope.session import materialize, read_table
 
+NEAR_PERCENT = 80  # common word shingles from which on only one of two texts is trained on
+
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -20,7 +22,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-equal texts."""
-    return near_texts.without_near_duplicates(docs)
+    return near_texts.without_near_duplicates(docs, least_percent=NEAR_PERCENT)
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

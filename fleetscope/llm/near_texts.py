@@ -29,7 +29,7 @@ from fleetscope.session import materialize, read_table
 
 SHINGLE = 5
 LEAST_PERCENT = 85
-BANDS, ROWS = 24, 5  # at a similarity of 0.85 all bands miss once in a million pairs
+BANDS, ROWS = 24, 5  # all bands miss once in a million pairs at a similarity of 0.85, once in 14,000 at 0.8
 REGISTERS = BANDS * ROWS
 BASE, RATE, TOP = 1.001, 20.0, 65_535  # register value k stands for arrivals down to BASE ** -k
 SPREAD = 6  # standard errors by which an estimate may fall short before the pair is dropped
