@@ -83,23 +83,24 @@ def _units(rows: np.ndarray) -> np.ndarray:
 
 def place(vectors: DataFrame, index: Index, radius: float) -> DataFrame:
     """A row for the list that a vector is filed in, and one for each list it must look into."""
-    apart = np.linalg.norm(index.lists[:, None] - index.lists[None], axis=2)
+    # In double precision: between nearly equal centroids, rounding would outgrow the distance to their plane.
+    lists = index.lists.astype(np.float64)
+    apart = np.stack([np.linalg.norm(lists - own, axis=1) for own in lists])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             units = _units(_matrix(batch.column("embedding")))
-            rows = units.astype(np.float32)
-            squares = (index.lists**2).sum(1) - 2 * rows @ index.lists.T
+            squares = (lists**2).sum(1) - 2 * units @ lists.T
             home = squares.argmin(1)
             # Distance from the vector to the plane between its own cell and each other one.
-            beyond = (squares - squares[np.arange(len(rows)), home][:, None]) / np.maximum(2 * apart[home], 1e-9)
+            beyond = (squares - squares[np.arange(len(units)), home][:, None]) / np.maximum(2 * apart[home], 1e-9)
             who, where = np.nonzero(beyond <= radius + SLACK)
-            parts = index.parts(rows - index.lists[home])
+            parts = index.parts((units - lists[home]).astype(np.float32))
             codes = np.stack([_nearest(parts[:, m], index.books[m]) for m in range(SUBSPACES)], 1).astype(np.uint8)
-            who = np.concatenate([np.arange(len(rows)), who])
-            filed = np.arange(len(who)) < len(rows)
+            who = np.concatenate([np.arange(len(units)), who])
+            filed = np.arange(len(who)) < len(units)
             raw, coded = [u.tobytes() for u in units], [c.tobytes() for c in codes]
             yield pa.record_batch(
                 [

@@ -47,6 +47,16 @@ def test_all_links_are_found(spark, monkeypatch):
     assert {tuple(r) for r in got} == want
 
 
+def test_rescaled_copies_are_all_linked(spark):
+    draw = np.random.default_rng(7)
+    one = draw.normal(0, 1, 64)
+    # Made-up vectors: a third are one vector at different lengths, which gives many nearly equal centroids.
+    rows = [(i, 0, [float(x) for x in (draw.normal(0, 1, 64) if i % 3 else one * draw.uniform(0.1, 10))]) for i in range(3000)]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>")
+    got = {r.vec_id: r.n_links for r in near_vectors.near_duplicates(vectors).collect()}
+    assert got == {i: 0 if i % 3 else 999 for i in range(3000)}
+
+
 def test_empty_and_unusable(spark):
     none = spark.createDataFrame([(1, 1, None), (None, 1, [1.0])], "vec_id long, label int, embedding array<float>")
     assert {tuple(r) for r in near_vectors.near_duplicates(none).collect()} == {(1, 0, 1, True), (None, 0, None, None)}
