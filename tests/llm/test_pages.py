@@ -32,6 +32,16 @@ def test_article_without_the_rest(spark):
     assert html_text.extract(pages(spark, rows).limit(0)).count() == 0
 
 
+def test_names_around_an_article_hide_nothing():
+    for name in ("site has-sidebar", "layout no-sidebar", "post comments-open", "page widget", "social"):
+        page = f'<div class="{name}"><article><p>Words</article><div id="comments"><article>Nice post</article></div></div>'
+        assert html_text.main_text(page, None) == "Words"
+        assert html_text.main_text(f'<article class="{name}">Words</article>', None) == "Words"
+    assert html_text.main_text("<p>Longer than that</p><form><main>Words</main></form>", None) == "Words"
+    assert html_text.main_text('<div class="related"><article>More</article></div><div>Long text of the page</div>', None) == "Long text of the page"
+    assert html_text.main_text('<div class="cookie-notice">Cookies</div><div>Words</div>', None) == "Words"
+
+
 def test_articles_of_the_table(spark, sf):
     table = spark.read.parquet(f"{sf}/pages.parquet")
     got = {r.page_id: r.text for r in html_text.extract(table).collect()}
