@@ -42,6 +42,13 @@ def test_names_around_an_article_hide_nothing():
     assert html_text.main_text('<div class="cookie-notice">Cookies</div><div>Words</div>', None) == "Words"
 
 
+def test_closing_notice_on_pages_of_different_lengths(spark):
+    body = lambda i: "".join(f"<p>Line {k} of {i}" for k in range(1 + i % 5))
+    rows = [(i, f"http://a.test/{i}", f"<h1>Title {i}</h1>{body(i)}<p>Subscribe now") for i in range(20)]
+    for r in html_text.extract(pages(spark, rows)).collect():
+        assert r.text.split("\n") == [f"Title {r.page_id}", *(f"Line {k} of {r.page_id}" for k in range(1 + r.page_id % 5))]
+
+
 def test_articles_of_the_table(spark, sf):
     table = spark.read.parquet(f"{sf}/pages.parquet")
     got = {r.page_id: r.text for r in html_text.extract(table).collect()}
