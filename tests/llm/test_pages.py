@@ -49,6 +49,17 @@ def test_closing_notice_on_pages_of_different_lengths(spark):
         assert r.text.split("\n") == [f"Title {r.page_id}", *(f"Line {k} of {r.page_id}" for k in range(1 + r.page_id % 5))]
 
 
+def test_text_on_most_pages_of_a_host_stays(spark):
+    rows = []
+    for host in range(30):  # every fifth page has another author
+        for i in range(10):
+            author = "Ann" if i % 5 else f"Guest {i}"
+            rows.append((100 * host + i, f"http://h{host}.test/{i}", f"<article><h2>By {author}</h2><p>Line {i}</article>"))
+    for r in html_text.extract(pages(spark, rows)).collect():
+        i = r.page_id % 100
+        assert r.text == f"By {'Ann' if i % 5 else f'Guest {i}'}\nLine {i}"
+
+
 def test_articles_of_the_table(spark, sf):
     table = spark.read.parquet(f"{sf}/pages.parquet")
     got = {r.page_id: r.text for r in html_text.extract(table).collect()}
