@@ -1,8 +1,9 @@
 """Token ids of whole columns of text, one distinct word at a time.
 
 The tokenizers used here never join two words over white space, nor a letter and the
-punctuation after it, so a text's ids are the ids of its words and punctuation in order.  Each Arrow batch is split and
-reduced to its distinct words, only those are encoded, and the ids are gathered back.
+punctuation after it, so a text's ids are the ids of its words and punctuation in order.
+Each Arrow batch is split and reduced to its distinct words, only those are encoded, and
+the ids are gathered back.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ CACHED_WORDS = 300_000
 CACHED_LENGTH = 32
 TEXTS_AT_ONCE = 2_000
 
-# Punctuation between a word and white space, which becomes a word of its own.
-WORD_END = r"([\pL\pN])([,.;:!?]+)(\s|$)"
+# Punctuation between a word and white space, which becomes a word of its own.  Only after
+# letters and digits that stay single ones when normalized: a mark that comes out of a
+# letter, as from a capital I with a dot, belongs to the punctuation.
+WORD_END = r"([A-Za-z0-9ÀÁÂÄÇÈÉÊËÍÑÓÔÖÙÚÛÜßàáâäçèéêëíñóôöùúûü])([,.;:!?]+)(\s|$)"
 
 Encode = Callable[[list[str]], list[bytes]]
 
@@ -74,6 +77,18 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(start, TEXTS_AT_ONCE)
 
 
+def sized_slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most_bytes`` in a text column, or of a single row."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            stop = max(int(np.searchsorted(ends, before + most_bytes, "right")), start + 1)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
 @lru_cache(maxsize=2)
 def library_encoder(path: str) -> WordEncoder:
     """An encoder that asks the tokenizers library; one for each worker process."""
