@@ -94,7 +94,7 @@ def test_salted_lookup_matches_plain_join(spark, sf, monkeypatch):
     dim = firsts.selectExpr("icao24", "CAST(hash(icao24) AS INT) AS aircraft_key")
     plain = sorted(spark_rows(rows.join(dim, "icao24").select("source_file", "line_number", "aircraft_key")))
     monkeypatch.setattr(L, "BROADCAST_ROWS", 0)
-    assert L.hot_addresses(firsts, 8)
+    assert L.hot_keys(firsts, "icao24")
     salted = L.lookup_aircraft_keys(rows, dim, firsts).select("source_file", "line_number", "aircraft_key")
     assert sorted(spark_rows(salted)) == plain
 
