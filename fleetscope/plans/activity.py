@@ -1,10 +1,14 @@
-"""Track jobs: ground time, airborne segments and frequent routes."""
+"""Track jobs: ground time, airborne segments, routes, flight log, idle spells and time flown."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetscope.operators import tracks as T
+from fleetscope.operators.airports import MAX_KM, airport_cubes, with_nearest
+from fleetscope.operators.registry import registry_clean, registry_keying
+from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE
 from fleetscope.session import read_table
 
 
@@ -71,3 +75,92 @@ GROUP BY 1, 2, 3, 4
 ORDER BY segments DESC, from_lat, from_lon, to_lat, to_lon
 LIMIT 20
 """
+
+
+def flight_log(spark: SparkSession, root: str, max_km: float = MAX_KM) -> DataFrame:
+    """Airborne segments with the airports nearest to where they began and ended."""
+    cubes = airport_cubes(read_table(spark, root, "airports"), max_km)
+    log = flight_segments(spark, root)
+    for end, side in (("first", "from"), ("last", "to")):
+        log = with_nearest(log, cubes, f"{end}_latitude", f"{end}_longitude", side, max_km)
+    return log.select(
+        "icao24", "start_ts", "end_ts", F.col("from.code").alias("from_airport"), F.col("from.km").alias("from_km"),
+        F.col("to.code").alias("to_airport"), F.col("to.km").alias("to_km"),
+    )
+
+
+def _nearest_sql(source: str, key: str, lat: str, lon: str) -> str:
+    """For each ``key`` of ``source``, the nearest airport by a comparison with all of them."""
+    return f"""
+SELECT {key}, first(code ORDER BY km, code) AS code, min(km) AS km
+FROM (SELECT {key}, code, 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(a.latitude - s.{lat}) / 2), 2)
+             + cos(radians(a.latitude)) * cos(radians(s.{lat})) * pow(sin(radians(a.longitude - s.{lon}) / 2), 2)))) AS km
+      FROM {source} s, airports a
+      WHERE s.{lat} BETWEEN -90 AND 90 AND s.{lon} BETWEEN -180 AND 180
+        AND a.latitude BETWEEN -90 AND 90 AND a.longitude BETWEEN -180 AND 180)
+WHERE km <= 50 GROUP BY {key}"""
+
+
+FLIGHT_LOG_SQL = f"""
+WITH {_SEGMENTS},
+f AS ({_nearest_sql("segs", "icao24, start_ts", "first_latitude", "first_longitude")}),
+t AS ({_nearest_sql("segs", "icao24, start_ts", "last_latitude", "last_longitude")})
+SELECT s.icao24, s.start_ts, s.end_ts, f.code AS from_airport, f.km AS from_km, t.code AS to_airport, t.km AS to_km
+FROM segs s LEFT JOIN f USING (icao24, start_ts) LEFT JOIN t USING (icao24, start_ts)
+"""
+
+
+def idle_aircraft_spells(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches in which an aircraft was only seen on the ground, with length and airport."""
+    spells = T.idle_spells(read_table(spark, root, "clean_states"))
+    cubes = airport_cubes(read_table(spark, root, "airports"))
+    return with_nearest(spells, cubes, "latitude", "longitude", "_at").select(
+        "icao24", "start_ts", "end_ts", "idle_seconds", "sightings", "still_idle", F.col("_at.code").alias("airport")
+    )
+
+
+IDLE_AIRCRAFT_SPELLS_SQL = f"""
+WITH {_POINTS},
+told AS (SELECT icao24, snapshot_ts, g, sum(CASE WHEN a THEN 1 ELSE 0 END) OVER (PARTITION BY icao24 ORDER BY snapshot_ts) AS flights
+         FROM p WHERE g OR a),
+runs AS (SELECT icao24, flights, min(snapshot_ts) AS start_ts, max(snapshot_ts) AS end_ts, CAST(count(*) AS BIGINT) AS sightings
+         FROM told WHERE g GROUP BY icao24, flights),
+total AS (SELECT icao24, max(flights) AS flights FROM told GROUP BY icao24),
+places AS (SELECT r.icao24, r.start_ts,
+                  first(c.latitude ORDER BY c.snapshot_ts DESC, c.source_file DESC, c.line_number DESC) AS latitude,
+                  first(c.longitude ORDER BY c.snapshot_ts DESC, c.source_file DESC, c.line_number DESC) AS longitude
+           FROM runs r JOIN clean_states c ON c.icao24 = r.icao24 AND c.snapshot_ts BETWEEN r.start_ts AND r.end_ts
+           WHERE c.on_ground AND c.latitude IS NOT NULL AND c.longitude IS NOT NULL GROUP BY r.icao24, r.start_ts),
+n AS ({_nearest_sql("places", "icao24, start_ts", "latitude", "longitude")})
+SELECT r.icao24, r.start_ts, r.end_ts, CAST(floor(epoch(r.end_ts) - epoch(r.start_ts)) AS BIGINT) AS idle_seconds, r.sightings,
+       r.flights = t.flights AS still_idle, n.code AS airport
+FROM runs r JOIN total t USING (icao24) LEFT JOIN n USING (icao24, start_ts)
+"""
+
+
+def daily_flight_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Time flown per aircraft and UTC day, with a running total."""
+    return T.daily_flight_time(flight_segments(spark, root))
+
+
+DAILY_FLIGHT_HOURS_SQL = f"""
+WITH {_SEGMENTS},
+d AS (SELECT icao24, start_ts, end_ts, unnest(range(CAST(floor(epoch(start_ts) / 86400) AS BIGINT), CAST(floor(epoch(end_ts) / 86400) AS BIGINT) + 1)) AS n FROM segs),
+days AS (SELECT icao24, n, sum(least(epoch(end_ts), 86400 * (n + 1)) - greatest(epoch(start_ts), 86400 * n)) AS flown, CAST(count(*) AS BIGINT) AS segments
+         FROM d GROUP BY icao24, n)
+SELECT icao24, DATE '1970-01-01' + CAST(n AS INTEGER) AS day, flown AS flown_seconds, segments,
+       sum(flown) OVER (PARTITION BY icao24 ORDER BY n) AS total_seconds FROM days
+"""
+
+
+def segment_durations_by_model(spark: SparkSession, root: str) -> DataFrame:
+    """Airborne segments and their mean duration per registered manufacturer and model."""
+    keyed = registry_keying(registry_clean(read_table(spark, root, "registry_extract")))
+    return T.durations_by_model(flight_segments(spark, root), keyed)
+
+
+SEGMENT_DURATIONS_BY_MODEL_SQL = f"""
+WITH {_SEGMENTS}, {KEYED_REGISTRY_SQL_CTE}
+SELECT k.manufacturer, k.model, CAST(count(*) AS BIGINT) AS segments, avg(epoch(s.end_ts) - epoch(s.start_ts)) AS mean_seconds
+FROM segs s LEFT JOIN keyed k USING (icao24) GROUP BY k.manufacturer, k.model
+"""

@@ -9,7 +9,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ["raw_polls", "clean_states", "registry_extract", "carrier_names", "mark_pairs"]
+TABLES = ["raw_polls", "clean_states", "registry_extract", "registry_next", "airports", "carrier_names", "mark_pairs"]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
@@ -60,6 +60,11 @@ def sort_key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
 
+def rounded(rows: list[tuple], digits: int = 6) -> list[tuple]:
+    """Rows whose numbers come from trigonometry, which differs in its last digits between engines."""
+    return [tuple(round(x, digits) if isinstance(x, float) else x for x in row) for row in rows]
+
+
 def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False):
     if not ordered:
         got = sorted(got, key=sort_key)

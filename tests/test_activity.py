@@ -6,12 +6,16 @@ import pytest
 
 from fleetscope.operators import tracks
 from fleetscope.plans import activity as P
-from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
+from tests.helpers import assert_same_rows, duck, duck_rows, rounded, spark_rows
 
 CASES = [
     ("ground_time", P.ground_time, P.GROUND_TIME_SQL, False),
     ("flight_segments", P.flight_segments, P.FLIGHT_SEGMENTS_SQL, False),
     ("frequent_routes", P.frequent_routes, P.FREQUENT_ROUTES_SQL, True),
+    ("flight_log", P.flight_log, P.FLIGHT_LOG_SQL, False),
+    ("idle_aircraft_spells", P.idle_aircraft_spells, P.IDLE_AIRCRAFT_SPELLS_SQL, False),
+    ("daily_flight_hours", P.daily_flight_hours, P.DAILY_FLIGHT_HOURS_SQL, False),
+    ("segment_durations_by_model", P.segment_durations_by_model, P.SEGMENT_DURATIONS_BY_MODEL_SQL, False),
 ]
 
 
@@ -19,7 +23,7 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql,ordered", CASES, ids=[c[0] for c in CASES])
 def test_tracks_match_statement(spark, data_dir, folder, name, job, sql, ordered):
     root = f"{data_dir}/{folder}"
-    assert_same_rows(spark_rows(job(spark, root)), duck_rows(duck(root), sql), ordered=ordered)
+    assert_same_rows(rounded(spark_rows(job(spark, root))), rounded(duck_rows(duck(root), sql)), ordered=ordered)
 
 
 def test_track_pieces_join_across_days(spark):
@@ -44,3 +48,50 @@ def test_track_pieces_join_across_days(spark):
     assert segs[0][4:] == (1.5, 2.5, 3.5, 4.5)
     ground = spark_rows(tracks.ground_time(df))
     assert ground == [("a1", 600, 2)]
+
+
+def test_nearest_airport_at_the_poles_and_the_180th_meridian(spark):
+    import math
+    import random
+
+    from fleetscope.operators.airports import airport_cubes, with_nearest
+
+    def km(a, b):
+        (p, q), (r, s) = [map(math.radians, x) for x in (a, b)]
+        return 2 * 6371 * math.asin(math.sqrt(min(1, math.sin((r - p) / 2) ** 2 + math.cos(p) * math.cos(r) * math.sin((s - q) / 2) ** 2)))
+
+    draw = random.Random(4)  # made-up places around the poles, the 180th meridian and the origin
+    near = lambda: draw.choice([(draw.uniform(88, 90), draw.uniform(-180, 180)), (draw.uniform(-90, -88), draw.uniform(-180, 180)), (draw.uniform(-1, 1), draw.choice([-180, 179]) + draw.random()), (draw.uniform(-1, 1), draw.uniform(-1, 1))])
+    fields = [(f"A{i:03}", *near()) for i in range(300)] + [("B", 0.5, 0.5), ("A", 0.5, 0.5), ("X", None, 1.0), ("Y", 95.0, 0.0)]
+    spots = [(i, *near()) for i in range(400)] + [(400, 0.5, 0.5), (401, None, None), (402, 91.0, 0.0), (403, float("nan"), 0.0), (404, 45.0, 45.0)]
+    cubes = airport_cubes(spark.createDataFrame(fields, "code string, latitude double, longitude double"), 80.0)
+    got = with_nearest(spark.createDataFrame(spots, "id int, lat double, lon double"), cubes, "lat", "lon", "at", 80.0).collect()
+    assert len(got) == len(spots)
+    good = [f for f in fields if f[1] is not None and abs(f[1]) <= 90]
+    for r in got:
+        usable = r.lat is not None and abs(r.lat) <= 90
+        best = min(((km((r.lat, r.lon), f[1:]), f[0]) for f in good), default=None) if usable else None
+        want = best[1] if best and best[0] <= 80 else None
+        assert (r["at"].code if r["at"] else None) == want
+    assert {r.id: r["at"].code for r in got if r["at"]}[400] == "A"
+
+
+def test_spells_and_hours_across_days(spark):
+    # Made-up sightings: parked over three nights, a flight over midnight, and a day with a lone airborne time.
+    seen = [
+        ("a", "2026-07-01 10:00:00", True, 1.0, 1.0), ("a", "2026-07-03 10:00:00.5", True, None, 1.0), ("a", "2026-07-04 00:00:00", None, 5.0, 5.0),
+        ("a", "2026-07-05 23:50:00", False, 1.0, 1.0), ("a", "2026-07-06 00:10:00", False, 1.0, 1.0), ("a", "2026-07-06 12:00:00", True, 2.0, 2.0),
+        ("a", "2026-07-07 12:00:00", False, 2.0, 2.0), ("a", "2026-07-08 12:00:00", True, 3.0, 3.0),
+    ]
+    rows = spark.createDataFrame([(*r, "f", i) for i, r in enumerate(seen)], "icao24 string, ts string, on_ground boolean, latitude double, longitude double, source_file string, line_number int")
+    rows = rows.withColumn("snapshot_ts", rows.ts.cast("timestamp"))
+    spells = [tuple(r)[3:] for r in tracks.idle_spells(rows).orderBy("start_ts").collect()]
+    assert spells == [(172800, 2, False, 1.0, 1.0), (0, 1, False, 2.0, 2.0), (0, 1, True, 3.0, 3.0)]
+    hours = [(r.day.day, *r[2:]) for r in tracks.daily_flight_time(tracks.flight_segments(rows)).orderBy("day").collect()]
+    assert hours == [(5, 600.0, 1, 600.0), (6, 600.0, 1, 1200.0), (7, 0.0, 1, 1200.0)]
+    assert tracks.idle_spells(rows.limit(0)).count() == tracks.flight_segments(rows.limit(0)).count() == 0
+
+
+def test_segments_take_few_shuffles(spark, sf):
+    plan = P.flight_segments(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert 0 < plan.count("Exchange hashpartitioning") <= 3
