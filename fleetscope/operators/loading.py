@@ -15,7 +15,9 @@ A batch of clean snapshot rows is loaded in this order:
 6. the counts are appended to the load log.
 
 Every step skips what an earlier run already stored, so rerunning a batch,
-or retrying after a failure part-way, leaves the same tables.
+or retrying after a failure part-way, leaves the same tables.  A journal notes
+the first keys of each load before it writes anything.  A load that finds an
+unfinished one takes it over, and counts what both have written by these keys.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ from fleetscope.sources.warehouse import append_table, read_or_empty
 
 DIM_SCHEMA = "aircraft_key int, icao24 string, origin_country string"
 KEY_LOG_SCHEMA = "batch int, key_base bigint, key_limit bigint"
+JOURNAL_SCHEMA = "batch int, first_aircraft int, first_observation bigint"
 LOAD_LOG_SCHEMA = "batch int, new_aircraft bigint, observations bigint"
 
 FACT_COLUMNS = [
@@ -99,6 +102,10 @@ class Warehouse:
     def key_log(self) -> str:
         return f"{self.root}/key_log"
 
+    @property
+    def journal(self) -> str:
+        return f"{self.root}/load_journal"
+
     @property
     def load_log(self) -> str:
         return f"{self.root}/load_log"
@@ -111,6 +118,10 @@ class Warehouse:
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def set_aside(self) -> str:
+        return f"{self.root}/set_aside"
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -196,20 +207,38 @@ def load_dimension(
     return read_or_empty(spark, wh.dim_aircraft, DIM_SCHEMA), added
 
 
-def _reserve_keys(spark: SparkSession, wh: Warehouse, count: int) -> tuple[int, int]:
-    """Reserve ``count`` observation keys for the next batch; return (batch, base).
+@dataclass(frozen=True)
+class _Load:
+    batch: int
+    first_aircraft: int
+    first_observation: int
+    taken_over: bool
+
+
+def _begin_load(spark: SparkSession, wh: Warehouse) -> _Load:
+    """Note a new load in the journal, or take over the last one if it never ended."""
+    begun = read_or_empty(spark, wh.journal, JOURNAL_SCHEMA).orderBy(F.desc("batch")).first()
+    ended = _scalar(read_load_log(spark, wh), F.max("batch")) or 0
+    if begun is not None and begun["batch"] > ended:
+        return _Load(*begun, taken_over=True)
+    aircraft = _scalar(read_or_empty(spark, wh.dim_aircraft, DIM_SCHEMA), F.max("aircraft_key")) or 0
+    keys = _scalar(read_or_empty(spark, wh.key_log, KEY_LOG_SCHEMA), F.max("key_limit")) or 0
+    load = (ended + 1, aircraft + 1, keys + 1)
+    append_table(spark.createDataFrame([load], JOURNAL_SCHEMA), wh.journal)
+    return _Load(*load, taken_over=False)
+
+
+def _reserve_keys(spark: SparkSession, wh: Warehouse, batch: int, count: int) -> int:
+    """Reserve ``count`` observation keys for ``batch``; return the first.
 
     The range is logged before any fact is written, so a failed batch only
     leaves an unused range behind.
     """
-    log = read_or_empty(spark, wh.key_log, KEY_LOG_SCHEMA)
-    row = log.agg(F.max("batch").alias("b"), F.max("key_limit").alias("k")).first()
-    batch = (row["b"] or 0) + 1
-    base = (row["k"] or 0) + 1
+    base = (_scalar(read_or_empty(spark, wh.key_log, KEY_LOG_SCHEMA), F.max("key_limit")) or 0) + 1
     append_table(
         spark.createDataFrame([(batch, base, base + count - 1)], KEY_LOG_SCHEMA), wh.key_log
     )
-    return batch, base
+    return base
 
 
 def hot_keys(counts: DataFrame, key: str) -> list:
@@ -248,6 +277,7 @@ def load_batch(
     ``rows`` carry the clean columns plus ``source_file`` and
     ``line_number``; ``order`` decides each new aircraft's first row.
     """
+    load = _begin_load(spark, wh)
     facts = materialize(
         distinct_facts(rows, [*LOAD_COLUMNS, *order]).withColumn(
             "snapshot_date", utc_date("snapshot_ts")
@@ -268,7 +298,7 @@ def load_batch(
 
     keyed = materialize(lookup_aircraft_keys(pending, dim, firsts))
     observations = keyed.count()
-    batch, base = _reserve_keys(spark, wh, observations)
+    base = _reserve_keys(spark, wh, load.batch, observations)
     if observations:
         numbered = consecutive_index(keyed, [], "observation_key", start=base, written=True)
         (
@@ -291,10 +321,13 @@ def load_batch(
             .partitionBy("snapshot_date")
             .parquet(wh.fact_observation)
         )
+    if load.taken_over:
+        added = dim.where(F.col("aircraft_key") >= load.first_aircraft).count()
+        observations = read_facts(spark, wh).where(F.col("observation_key") >= load.first_observation).count()
     append_table(
-        spark.createDataFrame([(batch, added, observations)], LOAD_LOG_SCHEMA), wh.load_log
+        spark.createDataFrame([(load.batch, added, observations)], LOAD_LOG_SCHEMA), wh.load_log
     )
-    return LoadResult(batch, added, observations)
+    return LoadResult(load.batch, added, observations)
 
 
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:

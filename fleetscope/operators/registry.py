@@ -77,6 +77,25 @@ def registry_table(keyed: DataFrame) -> DataFrame:
     return keyed.select("icao24", "mark", "manufacturer", "model", "category")
 
 
+REGISTRY_SCHEMA = "icao24 string, mark string, manufacturer string, model string, category string"
+
+
+def registry_changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Addresses that only one of two registry tables has, or with another manufacturer or model.
+
+    Missing values equal each other.  Swapping the tables swaps ``new`` with ``removed``
+    and the old with the new values.
+    """
+    sides = [
+        t.select("icao24", F.struct("manufacturer", "model").alias(name)) for t, name in ((earlier, "old"), (later, "new"))
+    ]
+    change = F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "removed").otherwise("changed")
+    return sides[0].join(sides[1], "icao24", "full").where(~F.col("old").eqNullSafe(F.col("new"))).select(
+        "icao24", change.alias("change"), F.col("old.manufacturer").alias("old_manufacturer"), F.col("old.model").alias("old_model"),
+        F.col("new.manufacturer").alias("new_manufacturer"), F.col("new.model").alias("new_model"),
+    )
+
+
 def fleet_mark_resolution(clean_states: DataFrame) -> DataFrame:
     """Each distinct observed address with its Canadian mark (or null)."""
     return (

@@ -238,3 +238,26 @@ def registry_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 REGISTRY_REFRESH_SQL = f"WITH {_KEYED} SELECT icao24, mark, manufacturer, model, category FROM keyed"
+
+
+def refresh_and_compare(spark: SparkSession, table: str, extract: DataFrame) -> DataFrame:
+    """Publish a registry refresh in the versioned ``table``; return what differs from the one before."""
+    earlier = W.read_version(spark, table, G.REGISTRY_SCHEMA)
+    W.publish_version(G.registry_table(G.registry_keying(G.registry_clean(extract))), table)
+    return G.registry_changes(earlier, W.read_version(spark, table, G.REGISTRY_SCHEMA))
+
+
+def registry_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Aircraft added, removed or changed between two refreshes of the registry table."""
+    table = f"{run_folder(spark, 'registry')}/dim_registry"
+    refresh_and_compare(spark, table, read_table(spark, root, "registry_extract"))
+    return refresh_and_compare(spark, table, read_table(spark, root, "registry_next"))
+
+
+REGISTRY_CHANGES_SQL = f"""
+WITH {_KEYED}, later AS (WITH {_KEYED.replace("registry_extract", "registry_next")} SELECT * FROM keyed)
+SELECT icao24, CASE WHEN a.line_no IS NULL THEN 'new' WHEN b.line_no IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       a.manufacturer AS old_manufacturer, a.model AS old_model, b.manufacturer AS new_manufacturer, b.model AS new_model
+FROM keyed a FULL JOIN later b USING (icao24)
+WHERE a.line_no IS NULL OR b.line_no IS NULL OR a.manufacturer IS DISTINCT FROM b.manufacturer OR a.model IS DISTINCT FROM b.model
+"""

@@ -11,19 +11,24 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.operators import loading as L
 from fleetscope.operators import registry as G
+from fleetscope.operators import snapshots as S
 from fleetscope.operators.audits import star_integrity_audit as audit_rules
+from fleetscope.operators.country_reports import country_fleet_reports as report_countries
 from fleetscope.operators.facts import FIRST_ROW_ORDER
-from fleetscope.operators.pairs import append_new_pairs, read_pairs
-from fleetscope.plans.oracle import FACTS
+from fleetscope.operators.joins import checked_broadcast
+from fleetscope.operators.pairs import merge_pairs, read_pairs
+from fleetscope.plans.oracle import FACTS, pct
 from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE as _KEYED_REGISTRY
-from fleetscope.session import read_table, run_folder
-from fleetscope.sources.warehouse import replace_table
+from fleetscope.session import materialize, read_table, run_folder
+from fleetscope.sources.clean_csv import read_snapshot_files, write_snapshot_files
+from fleetscope.sources.warehouse import append_table, read_or_empty, replace_table
 
 log = logging.getLogger(__name__)
 
@@ -228,8 +233,8 @@ def observation_pair_dedup(spark: SparkSession, root: str) -> DataFrame:
     """One observation per aircraft and snapshot time, loaded in two batches."""
     path = f"{run_folder(spark, 'pairs')}/fact_observation_pair"
     first, second = two_batches(read_table(spark, root, "clean_states"))
-    append_new_pairs(spark, path, first)
-    append_new_pairs(spark, path, second)
+    merge_pairs(spark, path, first)
+    merge_pairs(spark, path, second)
     return read_pairs(spark, path)
 
 
@@ -238,3 +243,64 @@ SELECT DISTINCT ON (icao24, snapshot_ts) icao24, snapshot_ts, source_file, line_
        latitude, longitude, baro_altitude, ground_speed, on_ground
 FROM clean_states ORDER BY icao24, snapshot_ts, source_file, line_number
 """
+
+
+def country_fleet_reports(spark: SparkSession, root: str, countries: Sequence[str] | None = None) -> DataFrame:
+    """Fleet, aircraft, carrier and altitude reports of every country, from the stored warehouse."""
+    wh = L.Warehouse(run_folder(spark, "warehouse"))
+    L.load_batch(spark, wh, read_table(spark, root, "clean_states"))
+    return report_countries(L.read_facts(spark, wh), spark.read.parquet(wh.dim_aircraft), read_table(spark, root, "carrier_names"), countries)
+
+
+COUNTRY_FLEET_REPORTS_SQL = f"""
+WITH star AS ({OBSERVATION_STAR_JOIN_SQL}),
+s AS (SELECT *, callsign[1:3] AS prefix, on_ground = false AS up FROM star),
+bands(position, label, lo, hi) AS (VALUES
+  (1, '0-1k', 0, 1000), (2, '1-3k', 1000, 3000), (3, '3-6k', 3000, 6000),
+  (4, '6-9k', 6000, 9000), (5, '9-12k', 9000, 12000), (6, '12k+', 12000, 20000)),
+fleet AS (SELECT origin_country, 'fleet' AS report, 1 AS position, origin_country AS label, count(*) AS n,
+                 count(DISTINCT icao24) AS aircraft, count_if(up) AS up FROM s GROUP BY origin_country),
+planes AS (SELECT origin_country, 'aircraft' AS report, row_number() OVER (PARTITION BY origin_country ORDER BY count(*) DESC, icao24) AS position,
+                  icao24 AS label, count(*) AS n, 1 AS aircraft, count_if(up) AS up FROM s GROUP BY origin_country, icao24),
+lines AS (SELECT origin_country, 'carriers' AS report, row_number() OVER (PARTITION BY origin_country ORDER BY count(*) DESC, prefix) AS position,
+                 coalesce(any_value(c.name), prefix) AS label, count(*) AS n, count(DISTINCT icao24) AS aircraft, count_if(up) AS up
+          FROM s LEFT JOIN carrier_names c USING (prefix) WHERE callsign IS NOT NULL GROUP BY origin_country, prefix),
+heights AS (SELECT f.origin_country, 'altitudes' AS report, b.position, b.label, count(s.icao24) AS n, count(DISTINCT s.icao24) AS aircraft, count(s.icao24) AS up
+            FROM fleet f CROSS JOIN bands b LEFT JOIN s ON s.origin_country = f.origin_country AND s.up AND s.altitude > b.lo AND s.altitude <= b.hi
+            GROUP BY ALL),
+r AS (SELECT * FROM fleet UNION ALL SELECT * FROM planes WHERE position <= 10 UNION ALL SELECT * FROM lines WHERE position <= 10 UNION ALL SELECT * FROM heights)
+SELECT origin_country, report, CAST(position AS INTEGER) AS position, label, CAST(n AS BIGINT) AS observations, CAST(aircraft AS BIGINT) AS aircraft,
+       {pct("up", "n")} AS utilization_pct FROM r
+"""
+
+
+def load_poll_files(spark: SparkSession, wh: L.Warehouse, polls: DataFrame, files: str) -> L.LoadResult:
+    """Export landed poll files as clean CSV files under ``files`` and load those into the warehouse.
+
+    Files that an earlier run has loaded are skipped.  Rows without an address are no facts;
+    they go to the warehouse's ``set_aside`` table.  A file is noted as loaded last, and
+    every step before leaves out or replaces what is there already, so a retry after a
+    failure loads nothing twice.
+    """
+    loaded = read_or_empty(spark, wh.loaded_files, "file_name string")
+    names = materialize(polls.select("file_name").distinct().join(loaded, "file_name", "left_anti"))
+    clean = S.clean_latest_states(polls.join(checked_broadcast(names), "file_name", "left_semi"))
+    write_snapshot_files(clean, files)
+    exported = F.regexp_replace("file_name", r"\.json$", ".csv").alias("source_file")
+    rows = materialize(read_snapshot_files(spark, files).join(checked_broadcast(names.select(exported)), "source_file", "left_semi"))
+    addressed = F.coalesce(F.col("icao24") != "", F.lit(False))
+    held = read_or_empty(spark, wh.set_aside, "source_file string, line_number int")
+    aside = materialize(rows.where(~addressed).join(held, ["source_file", "line_number"], "left_anti"))
+    append_table(aside, wh.set_aside)
+    result = L.load_batch(spark, wh, rows.where(addressed))
+    append_table(names, wh.loaded_files)
+    log.info("poll files: %s, %s rows set aside", result, aside.count())
+    return result
+
+
+def poll_files_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """The warehouse after loading the older exports and then every landed poll file."""
+    wh = L.Warehouse(run_folder(spark, "warehouse"))
+    L.load_batch(spark, wh, read_table(spark, root, "clean_states"))
+    load_poll_files(spark, wh, read_table(spark, root, "raw_polls"), f"{run_folder(spark, 'export')}/clean")
+    return L.read_star(spark, wh)

@@ -19,6 +19,7 @@ CASES = [
     ("registry_enriched_top_aircraft", P.registry_enriched_top_aircraft, P.REGISTRY_ENRICHED_TOP_AIRCRAFT_SQL),
     ("utilization_by_model", P.utilization_by_model, P.UTILIZATION_BY_MODEL_SQL),
     ("registry_refresh", P.registry_refresh, P.REGISTRY_REFRESH_SQL),
+    ("registry_changes", P.registry_changes, P.REGISTRY_CHANGES_SQL),
 ]
 
 
@@ -41,3 +42,36 @@ def test_refresh_replaces_table(spark, sf, tmp_path):
     twice = sorted(spark_rows(replace_table(keyed, table)))
     assert once == twice
     assert len(once) == keyed.count()
+
+
+def test_changes_swap_with_the_tables_and_null_equals_null(spark):
+    from fleetscope.operators import registry as G
+
+    # Made-up registry rows.
+    early = [("a", "M", "x"), ("b", None, None), ("c", None, "x"), ("d", "M", "x"), ("e", None, None)]
+    late = [("a", "M", "x"), ("b", None, None), ("c", "", "x"), ("f", None, None), ("d", "m", "x")]
+    one, two = (spark.createDataFrame([(a, "m", x, y, "k") for a, x, y in t], G.REGISTRY_SCHEMA) for t in (early, late))
+    there = {tuple(r) for r in G.registry_changes(one, two).collect()}
+    assert there == {("c", "changed", None, "x", "", "x"), ("d", "changed", "M", "x", "m", "x"), ("e", "removed", None, None, None, None), ("f", "new", None, None, None, None)}
+    swap = {"new": "removed", "removed": "new", "changed": "changed"}
+    back = {(r[0], swap[r[1]], r[4], r[5], r[2], r[3]) for r in G.registry_changes(two, one).collect()}
+    assert back == there
+
+
+def test_a_failed_refresh_leaves_the_table(spark, sf, tmp_path, monkeypatch):
+    from fleetscope.operators import registry as G
+    from fleetscope.sources import warehouse as W
+
+    table = str(tmp_path / "registry")
+    extract = spark.read.parquet(f"{sf}/registry_extract.parquet")
+    P.refresh_and_compare(spark, table, extract)
+    before = spark_rows(W.read_version(spark, table, G.REGISTRY_SCHEMA))
+
+    def lost(*_):
+        raise OSError
+
+    monkeypatch.setattr(W, "append_table", lost)
+    with pytest.raises(OSError):
+        P.refresh_and_compare(spark, table, extract.limit(5))
+    assert before and spark_rows(W.read_version(spark, table, G.REGISTRY_SCHEMA)) == before
+    assert W.read_version(spark, table, G.REGISTRY_SCHEMA, before=1).count() == 0

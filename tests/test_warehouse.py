@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetscope.plans import warehouse as P
+from tests import brute_polls as B
 from tests.helpers import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
@@ -16,6 +18,7 @@ CASES = [
     ("observation_pair_dedup", P.observation_pair_dedup, P.OBSERVATION_PAIR_DEDUP_SQL),
     ("warehouse_load", P.warehouse_load, P.WAREHOUSE_LOAD_SQL),
     ("load_summary", P.load_summary, P.LOAD_SUMMARY_SQL),
+    ("country_fleet_reports", P.country_fleet_reports, P.COUNTRY_FLEET_REPORTS_SQL),
     ("star_integrity_audit", P.star_integrity_audit, P.STAR_INTEGRITY_AUDIT_SQL),
 ]
 
@@ -38,12 +41,78 @@ def test_fact_keys_are_distinct_and_resolve(spark, sf):
     assert facts.where("aircraft_key IS NULL").count() == 0
 
 
-def test_warehouse_load_rerun_changes_nothing(spark, sf):
-    star = P.warehouse_load(spark, sf)
-    con = duck(sf)
-    want = duck_rows(con, P.OBSERVATION_STAR_JOIN_SQL)
-    got = spark_rows(star.drop("aircraft_key"))
-    assert_same_rows(got, want)
+def test_country_reports_for_one_country_and_other_bands(spark, sf):
+    from fleetscope.operators import loading as L
+    from fleetscope.operators.country_reports import country_fleet_reports
+
+    whole, one = (spark_rows(P.country_fleet_reports(spark, sf, c)) for c in (None, ["Canada"]))
+    assert one and sorted(one, key=str) == sorted((r for r in whole if r[0] == "Canada"), key=str)
+    facts = spark.createDataFrame([(1, "ABC1", 50.0, False), (1, None, 500.0, False), (2, "ABC", None, True)], "aircraft_key int, callsign string, altitude double, on_ground boolean")
+    aircraft = spark.createDataFrame([(1, "a", "X"), (2, "b", "X")], L.DIM_SCHEMA)
+    names = spark.createDataFrame([("ABC", "Made-up Air")], "prefix string, name string")
+    got = country_fleet_reports(facts, aircraft, names, bands=[(1, "low", 0, 100), (2, "high", 1000, 9000)])
+    assert {r[1:] for r in spark_rows(got)} == {
+        ("fleet", 1, "X", 3, 2, 66.7), ("aircraft", 1, "a", 2, 1, 100.0), ("aircraft", 2, "b", 1, 1, 0.0),
+        ("carriers", 1, "Made-up Air", 2, 2, 50.0), ("altitudes", 1, "low", 1, 1, 100.0), ("altitudes", 2, "high", 0, 0, None),
+    }
+
+
+class Lost(Exception):
+    """Stands for a failure between two writes."""
+
+
+def failing(monkeypatch, module, name, after):
+    """Let ``module.name`` work ``after`` times and then fail once."""
+    real, calls = getattr(module, name), []
+
+    def call(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == after + 1:
+            raise Lost
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(module, name, call)
+
+
+@pytest.mark.parametrize("writes", [1, 2, 3, 4])
+def test_a_retry_loads_nothing_twice_and_counts_all(spark, sf, tmp_path, monkeypatch, writes):
+    from fleetscope.operators import loading as L
+
+    wh = L.Warehouse(str(tmp_path / "wh"))
+    rows = spark.read.parquet(f"{sf}/clean_states.parquet").where("line_number < 20")
+    failing(monkeypatch, L, "append_table", writes - 1)  # journal, dimension, key log, load log
+    with pytest.raises(Lost):
+        L.load_batch(spark, wh, rows)
+    L.load_batch(spark, wh, rows)
+    facts, aircraft = rows.select("source_file", "line_number").distinct().count(), rows.select("icao24").distinct().count()
+    assert spark_rows(L.read_load_log(spark, wh)) == [(1, aircraft, facts)]
+    assert L.read_facts(spark, wh).select("observation_key").distinct().count() == L.read_facts(spark, wh).count() == facts
+    again = L.load_batch(spark, wh, rows)
+    assert (again.batch, again.new_aircraft, again.observations) == (2, 0, 0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_poll_files_join_the_warehouse(spark, data_dir, tmp_path, monkeypatch, folder):
+    from fleetscope.operators import loading as L
+
+    root = f"{data_dir}/{folder}"
+    old = duck_rows(duck(root), P.OBSERVATION_STAR_JOIN_SQL)
+    country = {r[0]: r[1] for r in old}
+    exported = [r for r in sorted(B.clean_rows(B.latest(B.polls(root))), key=lambda r: (r[16], r[0], r[1])) if r[2]]
+    for r in exported:
+        country.setdefault(r[2], r[4])
+    want = old + [(r[2], country[r[2]], r[16], r[3], r[8], r[7], r[9], r[11], r[10]) for r in exported]
+    wh, files = L.Warehouse(str(tmp_path / "wh")), str(tmp_path / "files")
+    L.load_batch(spark, wh, spark.read.parquet(f"{root}/clean_states.parquet"))
+    polls = spark.read.parquet(f"{root}/raw_polls.parquet")
+    failing(monkeypatch, P, "append_table", 1)  # after the facts, before the files are noted
+    with pytest.raises(Lost):
+        P.load_poll_files(spark, wh, polls, files)
+    assert P.load_poll_files(spark, wh, polls, files).observations == 0
+    assert P.load_poll_files(spark, wh, polls, files).observations == 0
+    assert_same_rows(spark_rows(L.read_star(spark, wh)), want)
+    aside = spark.read.parquet(wh.set_aside)
+    assert aside.count() == len([r for r in B.clean_rows(B.latest(B.polls(root))) if not r[2]])
 
 
 def test_load_summary_counts(spark, sf):
@@ -99,13 +168,20 @@ def test_salted_lookup_matches_plain_join(spark, sf, monkeypatch):
     assert sorted(spark_rows(salted)) == plain
 
 
-def test_pair_table_skips_stored_pairs(spark, sf, tmp_path):
-    from fleetscope.operators.pairs import append_new_pairs
+def test_pair_table_is_the_same_for_any_split(spark, sf, tmp_path):
+    from fleetscope.operators.pairs import merge_pairs, read_pairs
     from fleetscope.session import read_table
 
     first, second = P.two_batches(read_table(spark, sf, "clean_states"))
-    path = str(tmp_path / "pairs")
-    assert append_new_pairs(spark, path, first) > 0
-    assert append_new_pairs(spark, path, second) > 0
-    assert append_new_pairs(spark, path, second) == 0
-    assert append_new_pairs(spark, path, first) == 0
+    # Made-up copies of some rows under other file names, before and after the true ones.
+    copies = [second.where("line_number % 7 = 0").withColumn("source_file", F.concat(F.lit(c), "source_file")) for c in "az"]
+    parts = [first, copies[1], second, copies[0]]
+    tables = []
+    for i, order in enumerate([parts, parts[::-1], [first.union(second), copies[0].union(copies[1])]]):
+        path = str(tmp_path / f"pairs{i}")
+        for part in order:
+            merge_pairs(spark, path, part)
+        assert merge_pairs(spark, path, second) == 0
+        tables.append(sorted(spark_rows(read_pairs(spark, path)), key=str))
+    assert tables[0] == tables[1] == tables[2]
+    assert any(r[2].startswith("a") for r in tables[0]) and not any(r[2].startswith("z") for r in tables[0])
