@@ -8,7 +8,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from fleetscope.streaming import ingest, live_reports
+from fleetscope.streaming import fleet_status, ingest, live_reports
 from tests import brute_polls as B
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -106,3 +106,27 @@ def test_first_landing_counts(spark, sf, tmp_path):
     live_reports.start_report(spark, landing, table, ck).awaitTermination()
     got = {(r.snapshot_ts.minute, r.observations) for r in live_reports.snapshot_evolution(spark, table).collect()}
     assert got == {(3, 3), (2, 2)}
+
+
+def test_status_board_after_restart_and_late_files(spark, data_dir, tmp_path):
+    polls = B.polls(f"{data_dir}/sf0.001").sort_values(["landed_at", "file_name"]).reset_index(drop=True)
+    newest, flown = {}, {}
+    for r in B.clean_rows(polls.drop_duplicates("file_name")):
+        if r[2]:
+            newest[r[2]] = max(newest.get(r[2], r), r, key=lambda x: (x[16], x[0], x[1]))
+            if r[10] is False:
+                flown[r[2]] = max(flown.get(r[2], ""), r[16])
+    want = [(a, r[16], r[3], r[4], r[8], r[7], r[9], r[11], r[10], flown.get(a)) for a, r in newest.items()]
+    landing, table, ck = (str(tmp_path / x) for x in ("landing", "table", "ck"))
+    half = len(polls) // 2
+    land(polls, landing, 0, half)
+    fleet_status.start_status(spark, landing, table, ck).awaitTermination()
+    land(polls, landing, half, len(polls))
+    fleet_status.start_status(spark, landing, table, ck, files_per_batch=4).awaitTermination()
+    assert_same_rows(spark_rows(fleet_status.fleet_status(spark, table)), want)
+
+    # The same made-up sightings in any order and split give one state.
+    rows = fleet_status.sightings(spark.createDataFrame(polls))
+    parts = rows.randomSplit([0.5, 0.5], 3)
+    late = fleet_status.newest_sightings(fleet_status.newest_sightings(parts[1]).unionByName(parts[0].select(fleet_status.newest_sightings(rows).columns)))
+    assert sorted(spark_rows(late), key=str) == sorted(spark_rows(fleet_status.newest_sightings(rows)), key=str)
