@@ -34,7 +34,7 @@ PIECES = """doc_id long, piece int, start long, length long, ids_crc32 long,
 STEPS = "length long, low long, high long, each long, first long, base long"
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, with_ids: bool = False) -> DataFrame:
     """One row per piece; ``place`` counts the pieces of that length within the task."""
     end = np.array([end_id], "<u4").tobytes()
 
@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
         seen: dict[int, int] = defaultdict(int)
         for batch in slices(batches):
             ids, bounds = encoder.column(batch.column("text"))
-            rows = []
+            rows, parts = [], []
             for doc_id, low, high in zip(batch.column("doc_id").to_pylist(), bounds, bounds[1:]):
                 own = ids[low:high].tobytes() + end
                 for piece, start in enumerate(range(0, len(own) // 4, capacity)):
@@ -51,9 +51,16 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                     length = len(part) // 4
                     rows.append((doc_id, piece, start, length, zlib.crc32(part), task, seen[length]))
                     seen[length] += 1
-            yield _batch(rows)
+                    if with_ids:
+                        parts.append(part)
+            found = _batch(rows)
+            if with_ids:
+                ends = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(parts), "<i4")))
+                found = pa.record_batch([*found.columns, lists], names=[*found.schema.names, "ids"])
+            yield found
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + (", ids array<int>" if with_ids else ""))
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
@@ -109,17 +116,18 @@ def best_fit(counts: dict[int, int], capacity: int) -> list[tuple]:
     return steps
 
 
-def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID, with_ids: bool = False) -> DataFrame:
     """Pack the token ids of ``docs`` (doc_id, text) into sequences of ``capacity`` ids.
 
     Every document gets ``end_id`` after its own ids, so an empty or null text is one
     id long.  Longer documents are cut into pieces of ``capacity``.  Repeated rows and
     rows without a doc_id are packed as documents of their own; an empty table gives no
     rows; other columns are ignored.  Returns a row per piece: doc_id, piece, start,
-    length, ids_crc32, sequence_id, offset.
+    length, ids_crc32, sequence_id, offset; and its ``ids`` if ``with_ids``, so that the
+    pieces of a sequence in order of their offsets are its tokens.
     """
     spark = docs.sparkSession
-    pieces = materialize(token_pieces(docs, tokenizer, capacity, end_id))
+    pieces = materialize(token_pieces(docs, tokenizer, capacity, end_id, with_ids))
     held = pieces.groupBy("length", "task").agg(F.count("*").alias("held"))
     earlier = F.sum("held").over(W.partitionBy("length").orderBy("task")) - F.col("held")
     classes = materialize(held.withColumn("earlier", earlier))
@@ -131,7 +139,7 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int
     return ranked.alias("p").join(F.broadcast(steps).alias("s"), fits).select(
         "doc_id", "piece", "start", "p.length", "ids_crc32",
         (F.col("first") + F.floor(nth / F.col("each"))).alias("sequence_id"),
-        (F.col("base") + nth % F.col("each") * F.col("p.length")).alias("offset"),
+        (F.col("base") + nth % F.col("each") * F.col("p.length")).alias("offset"), *(["ids"] if with_ids else []),
     )
 
 

@@ -32,32 +32,41 @@ EXACT = {
 # A text without a match of this one has none of the kind.
 HINTS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
+# Common first names; a vote in favour, not a condition.
 NAMES = """James John Robert Michael William David Richard Thomas Mary Patricia Jennifer Linda
 Elizabeth Barbara Susan Jessica Sarah Karen Daniel Matthew Anthony Mark Paul Steven Andrew
 Emma Olivia Anna Maria Laura Julia Sophie Marie Pierre Jean Hans Peter Klaus Juan Carlos Luis""".split()
+# Last words of places and organisations, and words that start sentences and titles.
+PLACES = """Street Road Avenue Lane Square Park River Lake County City Island Mountain Bridge Station
+Airport University College School Church Hospital Museum Company Group Bank Inc Ltd Act License""".split()
+STARTERS = "The This That These Those In On At For From With And But Or If When While As By To Of New Our Your".split()
+TITLES = "Mr Mrs Ms Dr Dear Signed Contact Regards Hello Hi".split()  # stand before a name
+WORD = rf"(?!(?:{'|'.join(TITLES)})(?!\p{{L}}))\p{{Lu}}\p{{Ll}}+"
 LOOSE = {
     "phone": r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])",
     "ssn": r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?:\x20?[A-Z0-9]{1,3})?\b",
-    "name": rf"\b(?:{'|'.join(NAMES)})\x20[A-Z][a-z]+(?:\x20[A-Z][a-z]+)?\b",
+    # Two or three different capitalised words.
+    "name": rf"(?<![\p{{L}}\p{{M}}])({WORD})\x20(?!\1(?!\p{{L}})){WORD}(?:\x20(?!\1(?!\p{{L}})){WORD})?(?![\p{{L}}\p{{M}}])",
 }
-CUES = {
-    "phone": r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|contact)\b",
-    "ssn": r"(?i)\b(?:ssn|social security|tax id)\b",
-    "iban": r"(?i)\b(?:iban|account|bank|transfer)\b",
-    "name": r"(?i)\b(?:mr|mrs|ms|dr|name|named|dear|regards|contact|signed)\b",
+# What speaks against and in favour of a candidate: its form, known values, and the text before it.
+SHAPES = {
+    "phone": (r"^[0-9]{3}([^0-9])[0-9]{3}(?!\1)[^0-9]", r"^\([0-9]{3}\) [0-9]{3}-[0-9]{4}$|^[0-9]{3}([-.])[0-9]{3}\1[0-9]{4}$"),
+    "ssn": (r"^([0-9])\1\1-\1\1-\1{4}$", r"^(?!.*([0-9])\1\1)"),
+    "iban": (r"^[A-Z]{2}[0-9]{2}.*[A-Z]{5}", r"^[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4})+(?: [A-Z0-9]{1,3})?$|^[A-Z]{2}[0-9]+$"),
+    "name": (r"\p{L}{13}|^\p{L}{1,2} | \p{L}{1,2}$", r"^\p{L}{3,9} \p{L}{3,12}$"),
 }
-LISTS = {  # what a value of the kind cannot or should start with: against, in favour
-    "phone": (r"^\(?(?:000|999|[01])", r"^\(?[2-9][0-9]{2}"),
-    "ssn": (r"^(?:000|666|9)", r"^[0-8]"),
-    "iban": (r"^(?:XX|ZZ)", r"^(?:DE|FR|ES|GB|IT|NL|BE|AT|CH|PT|IE)"),
-    "name": (r"\b(?:Street|Road|Avenue|River|County)$", r"^[A-Z]"),
+LISTS = {
+    "phone": (r"^\(?(?:[01]|999)|^\(?[0-9]{3}\)?[^0-9][01]", r"^\(?[2-9][0-8][0-9]"),
+    "ssn": (r"^(?:000|666|9)|-00-|-0000$", r"^[0-7]"),
+    "iban": (r"^(?!DE|FR|ES|GB|IT|NL|BE|AT|CH|PT|IE|LU|DK|SE|NO|FI|PL)", r"^(?:DE|FR|ES|GB|IT|NL|BE|AT|CH|PT|IE|LU|DK|SE|NO|FI|PL)"),
+    "name": (rf"^(?:{'|'.join(STARTERS)}) | (?:{'|'.join(PLACES)})$", rf"^(?:{'|'.join(NAMES)}) "),
 }
-SHAPES = {
-    "phone": r"^\([0-9]{3}\) [0-9]{3}-[0-9]{4}$|^([0-9]{3})([-.])[0-9]{3}\2[0-9]{4}$",
-    "ssn": r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
-    "iban": r"^[A-Z]{2}[0-9]{2}(?: [A-Z0-9]{4})+(?: [A-Z0-9]{1,3})?$|^[A-Z0-9]+$",
-    "name": r"^[A-Z][a-z]+(?: [A-Z][a-z]+)+$",
+CUES = {
+    "phone": (r"(?i)\b(?:order|invoice|part|item|serial|version|ref)\b[^.\n]{0,12}$", r"(?i)\b(?:phone|tel|telephone|call|mobile|fax|contact)\b"),
+    "ssn": (r"(?i)\b(?:order|invoice|part|item|serial|version|ref)\b[^.\n]{0,12}$", r"(?i)\b(?:ssn|social security|tax id)\b"),
+    "iban": (r"(?i)\b(?:key|token|hash|serial)\b[^.\n]{0,12}$", r"(?i)\b(?:iban|account|bank|transfer)\b"),
+    "name": (r"(?i)\b(?:the|in|at|near|of|to)\x20$", r"(?i)\b(?:mr|mrs|ms|dr|name is|named|dear|regards|contact|signed|by)\b[.,:]?\s{1,2}$"),
 }
 LABELERS = ["shape", "listed", "context"]
 CONTEXT = 40  # characters before a candidate
@@ -119,12 +128,10 @@ def candidates(text: Column, exact: Column) -> Column:
             value = F.substring(text, c["start"] + 1, c["end"] - c["start"])
             low = F.greatest(c["start"] - CONTEXT, F.lit(0))
             before = F.substring(text, low + 1, c["start"] - low)
-            against, favour = LISTS[kind]
+            judged = lambda part, rules: F.when(part.rlike(rules[0]), -1).when(part.rlike(rules[1]), 1).otherwise(0)
             return F.struct(
                 c["kind"].alias("kind"), c["start"].alias("start"), c["end"].alias("end"),
-                F.when(value.rlike(SHAPES[kind]), 1).otherwise(-1).alias("shape"),
-                F.when(value.rlike(against), -1).when(value.rlike(favour), 1).otherwise(0).alias("listed"),
-                F.when(before.rlike(CUES[kind]), 1).otherwise(0).alias("context"),
+                judged(value, SHAPES[kind]).alias("shape"), judged(value, LISTS[kind]).alias("listed"), judged(before, CUES[kind]).alias("context"),
             )
 
         voted = F.transform(apart, vote)
@@ -133,49 +140,55 @@ def candidates(text: Column, exact: Column) -> Column:
     return F.concat(*(F.coalesce(f, empty) for f in found))
 
 
+# How often a labeler votes against, not at all and in favour of false and of true candidates, before any are seen.
+EXPECTED = {0: (0.45, 0.45, 0.1), 1: (0.05, 0.4, 0.55)}
+CERTAINTY = 20  # candidates that these shares weigh as much as
+
+
 def reliabilities(counts: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:
     """Probability that candidates with each vote pattern are personal data.
 
-    Each labeler is right with a probability of its own when it votes; the estimates of
-    those and of the shares of true candidates are refined in turn.
+    Expectation-maximisation over two kinds of candidates, true and false ones: how each
+    labeler votes on either, and how many there are of each, are refined in turn.
     """
-    right, share = [0.8] * len(LABELERS), 0.5
-    belief: dict[tuple[int, ...], float] = {}
+    habits = [dict(EXPECTED) for _ in LABELERS]
+    share, total, belief = 0.3, sum(counts.values()), {}
     for _ in range(rounds):
         for votes in counts:
-            odds = math.log(share / (1 - share))
-            odds += sum(v * math.log(r / (1 - r)) for v, r in zip(votes, right))
-            belief[votes] = 1 / (1 + math.exp(-odds))
-        total = sum(counts.values())
-        share = min(max(sum(n * belief[v] for v, n in counts.items()) / total, 0.05), 0.95)
-        for i in range(len(LABELERS)):
-            agreed = sum(n * (belief[v] if v[i] > 0 else 1 - belief[v]) for v, n in counts.items() if v[i])
-            cast = sum(n for v, n in counts.items() if v[i])
-            right[i] = min(max((agreed + 8) / (cast + 10), 0.55), 0.95)  # 0.8 before any votes
+            chance = [w * math.prod(h[y][v + 1] for h, v in zip(habits, votes)) for y, w in ((0, 1 - share), (1, share))]
+            belief[votes] = chance[1] / sum(chance)
+        share = (sum(n * belief[v] for v, n in counts.items()) + 0.3 * CERTAINTY) / (total + CERTAINTY)
+        for i, habit in enumerate(habits):
+            for y in (0, 1):
+                cast = [CERTAINTY * e for e in EXPECTED[y]]
+                for votes, n in counts.items():
+                    cast[votes[i] + 1] += n * (belief[votes] if y else 1 - belief[votes])
+                habit[y] = tuple(c / sum(cast) for c in cast)
     return belief
 
 
 def train(votes: DataFrame) -> dict[str, float]:
     """Weights of the final classifier from counted votes (kind, shape, listed, context, count).
 
-    There are at most 4 kinds times 18 vote patterns.  Without candidates all weights
+    There are at most 4 kinds times 27 vote patterns.  Without candidates all weights
     are 0 but the intercept, which rejects.
     """
-    counts: dict[tuple[str, tuple[int, ...]], int] = {(r["kind"], tuple(r[n] for n in LABELERS)): r["count"] for r in votes.collect()}
-    by_votes: dict[tuple[int, ...], int] = {}
-    for (_, pattern), n in counts.items():
-        by_votes[pattern] = by_votes.get(pattern, 0) + n
+    counts: dict[str, dict[tuple[int, ...], int]] = {}
+    for r in votes.collect():
+        counts.setdefault(r["kind"], {})[tuple(r[n] for n in LABELERS)] = r["count"]
     if not counts:
         return {"intercept": -1.0}
-    belief = reliabilities(by_votes)
-    rows = [
-        (*map(float, pattern), *(float(kind == k) for k in LOOSE), float(label), n * (belief[pattern] if label else 1 - belief[pattern]))
-        for (kind, pattern), n in counts.items() for label in (0, 1)
-    ]
+    rows = []
+    for kind, patterns in counts.items():
+        belief, total = reliabilities(patterns), sum(patterns.values())
+        for pattern, n in patterns.items():
+            for label in (0, 1):  # every kind weighs the same, however many candidates it has
+                weight = n / total * (belief[pattern] if label else 1 - belief[pattern])
+                rows.append((*map(float, pattern), *(float(kind == k) for k in LOOSE), float(label), weight))
     names = [*LABELERS, *(f"is_{k}" for k in LOOSE)]
     table = votes.sparkSession.createDataFrame(rows, ", ".join(f"{n} double" for n in [*names, "label", "weight"]))
     features = VectorAssembler(inputCols=names, outputCol="features").transform(table)
-    model = LogisticRegression(weightCol="weight", regParam=0.01, standardization=False).fit(features)
+    model = LogisticRegression(weightCol="weight", regParam=0.001, standardization=False).fit(features)
     return dict(zip(names, map(float, model.coefficients))) | {"intercept": model.intercept}
 
 

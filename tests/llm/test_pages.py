@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 from html import unescape
 
 from fleetscope.llm import html_text, warc
@@ -42,6 +43,34 @@ def test_names_around_an_article_hide_nothing():
     assert html_text.main_text('<div class="cookie-notice">Cookies</div><div>Words</div>', None) == "Words"
 
 
+def test_pages_of_any_depth():
+    words = "<p>Words</p>"
+    assert html_text.main_text("<div>" * 5000 + words + "tail" + "</div>" * 5000, None) == "Words\ntail"
+    assert html_text.main_text("<ul><li>x" * 3000 + words, None).endswith("x\nx\nWords")
+    assert html_text.main_text("<div>" * 100 + "<article>a<nav>Menu</nav>b</article>" + "</div>" * 100 + "c", None) == "a\nb"
+    assert html_text.induce([f"{'<div>' * 3000}Same<p>{i}" for i in range(6)])
+
+
+def test_form_around_a_page_and_title_in_an_article():
+    page = '<form id="aspnetForm"><nav>Menu</nav><h1>Title</h1><p>Body of the page<input><select><option>1</select></form><form><p>Search</form>'
+    assert html_text.main_text(page, None) == "Title\nBody of the page"
+    assert html_text.main_text("<header>Site</header><article><header><h1>Title</h1></header><p>Body</p></article>", None) == "Title\nBody"
+
+
+def test_articles_that_share_most_of_their_text_stay_whole(spark):
+    rows = [(i, f"http://a.test/{i}", f"<p>Site<article><h2>By Ann</h2><p>Same words<p>Edition {i}<p>Subscribe to our newsletter</article>") for i in range(12)]
+    for r in html_text.extract(pages(spark, rows)).collect():
+        assert r.text == f"By Ann\nSame words\nEdition {r.page_id}"
+
+
+def test_long_lists_are_aligned_in_seconds():
+    many = [f"<h1>Site</h1><ul>{''.join(f'<li>{i} {k}' for k in range(20_000))}</ul><p>Same end" for i in range(4)]
+    start = time.monotonic()
+    template = html_text._template(html_text.induce(many))
+    assert html_text.main_text(many[0], template).count("\n") == 19_999
+    assert time.monotonic() - start < 60  # comparing all pairs of items would take hours
+
+
 def test_closing_notice_on_pages_of_different_lengths(spark):
     body = lambda i: "".join(f"<p>Line {k} of {i}" for k in range(1 + i % 5))
     rows = [(i, f"http://a.test/{i}", f"<h1>Title {i}</h1>{body(i)}<p>Subscribe now") for i in range(20)]

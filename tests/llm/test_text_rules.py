@@ -54,6 +54,32 @@ def test_exact_personal_data(spark):
     assert "name:5:17" in found and "phone:24:38" in found and "ssn:" in found
 
 
+# Made-up sentences; braces mark what is personal data, brackets what only looks like it.
+LOOSE = """Dear {Priya Patel}, thank you.|Signed {Hans Müller}|We met {Thomas Becker} there.|Ask Mr {Omar Haddad} now.|My name is {Ana Sousa}.
+They live in [Thomas Street] now.|It flows into [Jean River] there.|See the [Blue House] there.|He likes [Green Lake] best.|[The Apache] group.
+We saw [Lorem Ipsum Dolor] again.|We went to [New York] again.|At the [Paris Airport] again.|under the [Apache License] here.|In [North County] it rains.
+Contact {Laura Blanc} or {Maria Lopez}.|Regards, {Wei Zhang}|ssn {123-45-6789} on file|social security {078-05-1120}|order [000-12-3456] sent|part [999-00-0000]
+call (555) 012-3456|phone {415-555-2671} today|Tel. {(212) 555-0187}|invoice [123-456.7890] paid|version [000 123 4567] out|serial [111-11-1111] x
+iban {DE89 3704 0044 0532 0130 00} ok|bank account {GB29 NWBK 6016 1331 9268 19}|token [XX99ABCD1234EFGH5678] end|hash [ZZ12ABCDEABCDEABCDEABCDE] end""".replace("\n", "|").split("|")
+
+
+def test_labelers_disagree_and_most_loose_candidates_are_judged_right(spark):
+    texts, right, wrong = [], set(), set()
+    for i, marked in enumerate(LOOSE):
+        plain = re.sub(r"[{}\[\]]", "", marked)
+        texts.append((i, plain))
+        for m in re.finditer(r"\{(.*?)\}|\[(.*?)\]", marked):
+            (right if m[1] else wrong).add((i, m[1] or m[2]))
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    found = set()
+    for r in pii.find(docs).collect():
+        for span in filter(None, r.spans.split(",")):
+            _, start, end = span.split(":")
+            found.add((r.doc_id, texts[r.doc_id][1][int(start) : int(end)]))
+    precision, recall = len(found & right) / len(found), len(found & right) / len(right)
+    assert precision >= 0.85 and recall >= 0.85 and len(wrong - found) >= 0.85 * len(wrong), (precision, recall, found - right, right - found)
+
+
 def test_redaction_keeps_columns(spark):
     docs = spark.createDataFrame([(1, "mail a@b.org now", "en", 16, 7), (2, None, None, None, None)], "doc_id long, text string, lang string, n_chars long, spans int")
     got = pii.redacted(docs)

@@ -9,10 +9,11 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from fleetscope.llm import bpe, packing, token_files
-from fleetscope.llm.tokens import default_tokenizer
+from fleetscope.llm.tokens import default_tokenizer, library_encoder
 from tests.llm.rows import documents
 
 
@@ -47,6 +48,29 @@ def test_long_fragments_merge_as_the_library_does(tokenizer):
     assert pairs.encode_words(words) == [raw(ids_of(tokenizer, w)) for w in words]
 
 
+def test_letters_that_normalize_to_several_characters(tokenizer):
+    encoder, draw = library_encoder(default_tokenizer()), random.Random(9)
+    signs = "aeZ9éßñİẛ\u0323\u0958\ufb2aﬁǅÅÅΣςʼnǰ.,;:!?' \n"  # made-up strings of such letters before punctuation
+    texts = ["BELEDİYESİ. \u0958. \ufb2a, é. ß!"] + ["".join(draw.choices(signs, k=draw.randint(1, 40))) for _ in range(4000)]
+    ids, bounds = encoder.column(pa.array(texts))
+    for text, low, high in zip(texts, bounds, bounds[1:]):
+        assert ids[low:high].tolist() == ids_of(tokenizer, text), repr(text)
+
+
+def test_a_sequence_decodes_to_its_documents(spark, tokenizer):
+    texts = {i: f"made up text number {i} " + "word " * (i * 50) for i in range(60)}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string").repartition(4)
+    sequences = defaultdict(list)
+    for r in packing.pack(docs, default_tokenizer(), with_ids=True).collect():
+        assert len(r.ids) == r.length
+        sequences[r.sequence_id].append((r.offset, r.doc_id, r.ids))
+    for parts in sequences.values():
+        tokens = [t for _, _, ids in sorted(parts) for t in ids]
+        ends = [i for i, t in enumerate(tokens) if t == 1]
+        written = ["".join(map(tokenizer.id_to_token, tokens[a:b])).replace("</w>", "") for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+        assert written == [texts[d].replace(" ", "") for _, d, _ in sorted(parts)]
+
+
 def test_token_files_in_order(spark, tokenizer, tmp_path):
     docs = documents(spark).repartition(5)
     token_files.write_token_files(docs, str(tmp_path / "t"), default_tokenizer())
