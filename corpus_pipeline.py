@@ -1,7 +1,12 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Every stage takes (spark, docs, sf_dir) and returns a DataFrame; the result of each is
-written as a Parquet table and read again as the documents of the next.
+written as a Parquet table and read again as the documents of the next.  The last stage
+returns training data: the pieces of a sequence, in order of their offsets, are its tokens.
+
+The stages take a null text for an empty one, treat repeated rows and rows without a doc_id
+as documents of their own (near-duplicate removal keeps one of each group), carry further
+columns along up to the last stage, and give no rows for an empty table.
 """
 
 from __future__ import annotations
@@ -31,8 +36,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the tokenized documents with their places in sequences of 4096 ids."""
-    return packing.pack(docs, default_tokenizer())
+    """The token ids of the documents, in pieces with their places in sequences of 4096 ids."""
+    return packing.pack(docs, default_tokenizer(), with_ids=True)
 
 
 STAGES = [
