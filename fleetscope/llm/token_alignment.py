@@ -5,16 +5,16 @@ other, the text is cut into groups; the tokens that end there are linked, and ho
 id pair is linked in the whole corpus tells which ids correspond.
 
 No token of either tokenizer reaches over the start of a space that follows a letter, so
-texts are aligned one fragment at a time, and each distinct fragment only once a batch.
+texts are encoded one fragment at a time, and each distinct fragment only once.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator, Sequence
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -29,38 +29,41 @@ from fleetscope.session import materialize, read_table
 BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 SPACE = "▁"  # stands for a space in sentence pieces
-CACHED = 200_000  # distinct fragments kept, of at most CACHED_BYTES bytes
-CACHED_BYTES = 32
-BATCH_BYTES = 8 << 20
+CACHED = 150_000  # distinct fragments kept, of at most CACHED_LENGTH characters
+CACHED_LENGTH = 32
+BATCH_BYTES = 1 << 20
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, links array<long>"
 RESULT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 
 
-class Fragment(NamedTuple):
-    n_a: int
-    n_b: int
-    groups: str
-    links: tuple[int, ...]  # the A id in the upper, the B id in the lower 32 bits
+class Tokens(NamedTuple):
+    """The ids of several texts, where each token ends in the texts' joined bytes, and each text's bounds in them."""
 
+    ids: np.ndarray
+    ends: np.ndarray
+    bounds: np.ndarray
 
-def align(a_ids: Sequence[int], a_ends: Sequence[int], b_ids: Sequence[int], b_ends: Sequence[int]) -> Iterator[tuple]:
-    """(A ids, B ids, linked pairs) for each group between common ends, in order.
 
-    ``a_ends`` and ``b_ends`` hold where each token ends.  Tokens without bytes share their
-    end with the one before; all tokens of one end are linked with each other.
+class Groups(NamedTuple):
+    """How the tokens of A and B fall into groups: the last token of each, by index, and each text's bounds."""
+
+    last_a: np.ndarray
+    last_b: np.ndarray
+    bounds: np.ndarray
+
+
+def align(a: Tokens, b: Tokens) -> Groups:
+    """Cut the texts where tokens of both end, by looking up the ends of A among those of B.
+
+    Both must cover the same bytes, and no token may be without any.  The last tokens of a
+    group are the linked ones.
     """
-    first_a, last_a, first_b, last_b = {}, {}, {}, {}
-    for ends, first, last in ((a_ends, first_a, last_a), (b_ends, first_b, last_b)):
-        for i, end in enumerate(ends):
-            first.setdefault(end, i)
-            last[end] = i + 1
-    low_a = low_b = 0
-    for end in sorted(last_a.keys() & last_b.keys()):
-        high_a, high_b = last_a[end], last_b[end]
-        linked = [(a, b) for a in a_ids[first_a[end] : high_a] for b in b_ids[first_b[end] : high_b]]
-        yield a_ids[low_a:high_a], b_ids[low_b:high_b], linked
-        low_a, low_b = high_a, high_b
+    index = np.full(int(b.ends[-1]) + 1 if len(b.ends) else 1, -1)
+    index[b.ends] = np.arange(len(b.ends))
+    met = index[a.ends]
+    last_a = np.flatnonzero(met >= 0)
+    return Groups(last_a, met[last_a], np.searchsorted(last_a, a.bounds))
 
 
 def byte_level_alphabet() -> dict[str, int]:
@@ -75,7 +78,7 @@ def byte_level_alphabet() -> dict[str, int]:
 
 
 class Aligner:
-    """Aligns fragments of text by a byte-level and a sentence-piece tokenizer."""
+    """Both tokenizers, and the distinct fragments that they have met."""
 
     def __init__(self, byte_level: str, pieces: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -88,36 +91,70 @@ class Aligner:
         self._a.encode_special_tokens = True
         self._b = SentencePieceProcessor(model_file=pieces)
         alphabet = byte_level_alphabet()
-        self._a_bytes = {i: bytes(map(alphabet.get, token)) if set(token) <= alphabet.keys() else token.encode() for token, i in self._a.get_vocab().items()}
+        a_bytes = [b""] * self._a.get_vocab_size()
+        for token, i in self._a.get_vocab().items():
+            a_bytes[i] = bytes(map(alphabet.get, token)) if set(token) <= alphabet.keys() else token.encode()
         b_pieces = [self._b.id_to_piece(i) for i in range(len(self._b))]
-        self._b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(b_pieces)]
-        self._known: dict[str, Fragment | None] = {}
-
-    def fragments(self, texts: list[str]) -> list[Fragment | None]:
-        """The alignment of each text, which starts with a space; None if a tokenizer changes its bytes."""
+        b_bytes = [bytes([int(p[3:5], 16)]) if self._b.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(b_pieces)]
+        self._vocabularies = [pa.array(x, pa.large_binary()) for x in (a_bytes, b_bytes)]
+        # The ids as text, before each sign that can follow them in a list of groups.
+        self._written = pa.array([f"{i}{sign}" for sign in ",|;" for i in range(max(len(a_bytes), len(b_bytes)))], pa.large_string())
+        self._known: dict[str, tuple[bytes, bytes]] = {}
+
+    def tokens(self, texts: pa.Array) -> tuple[Tokens, Tokens]:
+        """A's tokens of a space and each text, and B's; none for a text whose bytes either changes."""
+        parts, by_text, body = split_texts(texts)
+        coded = parts.dictionary_encode()
+        found = self._encode(coded.dictionary.to_pylist())
+        codes = coded.indices.to_numpy(zero_copy_only=False)
+        sides, same = [], np.ones(len(texts), bool)
+        for side, vocabulary in enumerate(self._vocabularies):
+            sizes = np.fromiter((len(f[side]) // 4 for f in found), np.int64, len(found))
+            lists = pa.LargeListArray.from_arrays(np.append(0, np.cumsum(sizes)), pa.array(np.frombuffer(b"".join(f[side] for f in found), "<u4")))
+            ids = lists.take(coded.indices).flatten()
+            bounds = np.append(0, np.cumsum(sizes[codes]))[by_text]
+            covered = vocabulary.take(ids)
+            ends = np.frombuffer(covered.buffers()[1], np.int64)[1 : len(ids) + 1]
+            sides.append(Tokens(ids.to_numpy(), ends, bounds))
+            if covered.buffers()[2] is None or memoryview(covered.buffers()[2])[: ends[-1] if len(ends) else 0] != body:
+                starts = np.append(0, ends)[bounds]
+                own = np.frombuffer(parts.buffers()[1], np.int64)[by_text]
+                joined = memoryview(covered.buffers()[2] or b"")
+                same &= [joined[a:b] == body[c:d] for a, b, c, d in zip(starts, starts[1:], own, own[1:])]
+        return (sides[0], sides[1]) if same.all() else self.tokens(pc.if_else(pa.array(same), texts, None))
+
+    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes]]:
+        """A's and B's ids of fragments, each of which starts with a space."""
         if len(self._known) > CACHED:
             self._known = {}
-        known = self._known
-        new = [t for t in texts if t not in known]
-        fresh = dict(zip(new, self._encode(new))) if new else {}
-        found = [known[t] if t in known else fresh[t] for t in texts]
-        known.update((t, f) for t, f in fresh.items() if len(t) <= CACHED_BYTES)
+        found = [*map(self._known.get, texts)]
+        at = [i for i, f in enumerate(found) if f is None]
+        new = [texts[i] for i in at]
+        ours = self._a.encode_batch_fast(new, add_special_tokens=False) if new else []
+        theirs = self._b.encode([t[1:] for t in new], num_threads=1) if new else []  # this one adds the space itself
+        for i, text, a, b in zip(at, new, ours, theirs, strict=True):
+            found[i] = array("I", a.ids).tobytes(), array("I", b).tobytes()
+            if len(text) <= CACHED_LENGTH:
+                self._known[text] = found[i]
         return found
 
-    def _encode(self, texts: list[str]) -> Iterator[Fragment | None]:
-        ours = self._a.encode_batch_fast(texts, add_special_tokens=False)
-        theirs = self._b.encode([t[1:] for t in texts], num_threads=1)  # this one adds the space itself
-        for text, encoded, b_ids in zip(texts, ours, theirs, strict=True):
-            a_ids = encoded.ids
-            a_parts, b_parts = [self._a_bytes[i] for i in a_ids], [self._b_bytes[i] for i in b_ids]
-            if not b"".join(a_parts) == b"".join(b_parts) == text.encode():
-                yield None
-                continue
-            groups, links = [], []
-            for a, b, linked in align(a_ids, [*accumulate(map(len, a_parts))], b_ids, [*accumulate(map(len, b_parts))]):
-                groups.append(f"{','.join(map(str, a))}|{','.join(map(str, b))}")
-                links += (x << 32 | y for x, y in linked)
-            yield Fragment(len(a_ids), len(b_ids), ";".join(groups), tuple(links))
+    def digests(self, a: Tokens, b: Tokens, groups: Groups) -> list[str]:
+        """SHA-256 of each text's groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
+        many = len(self._written) // 3
+        # A group's A ids come first, so each A id follows the B ids of earlier groups and each B id the A ids up to its own.
+        group_a = np.searchsorted(groups.last_a, np.arange(len(a.ids)))
+        group_b = np.searchsorted(groups.last_b, np.arange(len(b.ids)))
+        written = np.empty(len(a.ids) + len(b.ids), np.int64)
+        signs = a.ids.astype(np.int64)
+        signs[groups.last_a] += many
+        written[np.arange(len(a.ids)) + np.append(-1, groups.last_b)[group_a] + 1] = signs
+        signs = b.ids.astype(np.int64)
+        signs[groups.last_b] += 2 * many
+        written[np.arange(len(b.ids)) + groups.last_a[group_b] + 1] = signs
+        text = self._written.take(pa.array(written))
+        at = np.frombuffer(text.buffers()[1], np.int64)[a.bounds + b.bounds]
+        body = memoryview(text.buffers()[2] or b"")
+        return [hashlib.sha256(body[low : high - 1]).hexdigest() if high > low else "" for low, high in zip(at, at[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -125,8 +162,8 @@ def aligner(byte_level: str, pieces: str) -> Aligner:
     return Aligner(byte_level, pieces)
 
 
-def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """A space and each text, cut before spaces that follow a letter or sign; and each text's bounds in the pieces.
+def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray, memoryview]:
+    """A space and each text, cut before spaces that follow a letter or sign; each text's bounds in the pieces; all bytes.
 
     Only after ASCII characters and two-byte letters, which are never white space, and not
     before a last space.  Null and empty texts have no pieces.
@@ -135,8 +172,8 @@ def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     none, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     spaced = pc.if_else(pc.equal(filled, none), none, pc.binary_join_element_wise(space, filled, none))
     bounds = np.frombuffer(spaced.buffers()[1], np.int64)[spaced.offset : spaced.offset + len(spaced) + 1]
-    body = spaced.buffers()[2]
-    data = np.frombuffer(body, np.uint8)[: bounds[-1]] if body is not None else np.zeros(0, np.uint8)
+    body = spaced.buffers()[2] or pa.py_buffer(b"")
+    data = np.frombuffer(body, np.uint8)[: bounds[-1]]
     cut = np.zeros(len(data) + 1, bool)
     letter = (data > 0x20) & (data < 0x7F)
     letter[1:] |= (data[1:] >= 0x80) & (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
@@ -144,8 +181,8 @@ def split_texts(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cut[bounds[1:][bounds[1:] > 0] - 1] = False
     cut[bounds] = True
     starts = np.flatnonzero(cut)  # the last one is the end
-    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), body if body is not None else pa.py_buffer(b""))
-    return pieces, np.searchsorted(starts, bounds)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts.astype(np.int64)), body)
+    return pieces, np.searchsorted(starts, bounds), memoryview(body)[: len(data)]
 
 
 def aligned_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
@@ -154,37 +191,18 @@ def aligned_documents(docs: DataFrame, byte_level: str, pieces: str) -> DataFram
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = aligner(byte_level, pieces)
         for batch in sized_slices(batches, "text", BATCH_BYTES):
-            parts, bounds = split_texts(batch.column("text"))
-            coded = parts.dictionary_encode()
-            found = tool.fragments(coded.dictionary.to_pylist())
-            codes = coded.indices.to_numpy(zero_copy_only=False)
-            sound = _totals([f is not None for f in found], codes, bounds) == np.diff(bounds)
-            sound &= np.diff(bounds) > 0
-            n_a = np.where(sound, _totals([f.n_a if f else 0 for f in found], codes, bounds), 0)
-            n_b = np.where(sound, _totals([f.n_b if f else 0 for f in found], codes, bounds), 0)
-            sizes = np.where(sound, _totals([f.groups.count("|") if f else 0 for f in found], codes, bounds), 0)
-            groups = pa.array([f.groups if f else "" for f in found], pa.large_string())
-            links = pa.array([f.links if f else () for f in found], pa.large_list(pa.int64()))
-            digests, linked = [], []
-            for good, low, high in zip(sound, bounds, bounds[1:]):
-                own = coded.indices[low:high] if good else coded.indices[:0]
-                digests.append(hashlib.sha256(";".join(groups.take(own).to_pylist()).encode()).hexdigest() if good else "")
-                linked.append(links.take(own).flatten())
-            ends = np.append(0, np.cumsum([len(x) for x in linked])).astype(np.int32)
+            a, b = tool.tokens(batch.column("text"))
+            groups = align(a, b)
+            links = a.ids[groups.last_a].astype(np.int64) << 32 | b.ids[groups.last_b]
             yield pa.record_batch(
-                [batch.column("doc_id"), *(pa.array(x, pa.int64()) for x in (n_a, n_b, sizes)), pa.array(digests, pa.string()),
-                 pa.ListArray.from_arrays(pa.array(ends), pa.concat_arrays([pa.array([], pa.int64()), *linked]))],
+                [batch.column("doc_id"), *(pa.array(np.diff(x.bounds)) for x in (a, b, groups)), pa.array(tool.digests(a, b, groups), pa.string()),
+                 pa.ListArray.from_arrays(pa.array(groups.bounds.astype(np.int32)), pa.array(links))],
                 names=["doc_id", "n_a", "n_b", "n_groups", "groups_sha256", "links"],
             )
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, ALIGNED)
 
 
-def _totals(values: list, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sums over the pieces of each text."""
-    return np.diff(np.append(0, np.cumsum(np.array(values, np.int64)[codes]))[bounds])
-
-
 def pair_counts(aligned: DataFrame) -> DataFrame:
     """(pair, count): how many links of the corpus hold each id pair.
 

@@ -89,11 +89,6 @@ def test_random_texts(spark, brute):
     check(spark, ["".join(draw.choices(signs, k=draw.randint(1, 60))) for _ in range(1500)], brute)
 
 
-def test_tokens_without_bytes_share_an_end():
-    got = [*T.align([1, 2, 3], [2, 2, 5], [7, 8], [2, 5])]
-    assert got == [([1, 2], [7], [(1, 7), (2, 7)]), ([3], [8], [(3, 8)])]
-
-
 def test_rows_that_repeat_and_an_empty_table(spark):
     docs = documents(spark)
     assert T.align_tokenizers(docs, *FILES).count() == docs.count()
