@@ -8,14 +8,12 @@ line_number)``, in whatever order and batches the rows arrive.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.measures import utc_date
 from fleetscope.session import materialize
-from fleetscope.sources.warehouse import append_table, read_or_empty
+from fleetscope.sources.day_tables import read_days, replace_days
 
 PAIR_COLUMNS = [
     "icao24",
@@ -32,7 +30,6 @@ PAIR_COLUMNS = [
 _PAYLOAD = PAIR_COLUMNS[2:]
 PAIR_SCHEMA = """icao24 string, snapshot_ts timestamp, source_file string, line_number int, callsign string,
 latitude double, longitude double, baro_altitude double, ground_speed double, on_ground boolean"""
-DATES_SCHEMA = "snapshot_date date, version bigint, folder string"
 
 
 def pair_dedup(rows: DataFrame) -> DataFrame:
@@ -53,45 +50,22 @@ def merge_pairs(spark: SparkSession, path: str, rows: DataFrame) -> int:
 
     Where the table holds a pair already, the row with the least (source_file,
     line_number) of both stays, so any split of the rows into batches leaves the same
-    table.  Only the snapshot dates with such changes are written anew: a table of dates
-    then points to the new files, so a failure leaves the earlier rows.
+    table.  Only the UTC days with such changes are written anew.
     """
-    pairs = pair_dedup(rows).withColumn("snapshot_date", utc_date("snapshot_ts"))
-    dates = pairs.select("snapshot_date").distinct()
-    stored = _stored(spark, path, dates)
+    pairs = pair_dedup(rows).withColumn("day", utc_date("snapshot_ts"))
+    stored = read_days(spark, path, PAIR_SCHEMA, pairs.select("day").distinct())
     key = ["icao24", "snapshot_ts"]
     both = materialize(
         stored.select("*", F.lit(False).alias("_new")).unionByName(pairs.select("*", F.lit(True).alias("_new")))
-        .groupBy(*key, "snapshot_date").agg(F.min(F.struct(*_PAYLOAD, "_new")).alias("r"))
-        .select(*key, "snapshot_date", *[f"r.{c}" for c in _PAYLOAD], "r._new")
+        .groupBy(*key, "day").agg(F.min(F.struct(*_PAYLOAD, "_new")).alias("r"))
+        .select(*key, "day", *[f"r.{c}" for c in _PAYLOAD], "r._new")
     )
-    changed = both.where("_new").groupBy("snapshot_date").count()
+    changed = materialize(both.where("_new").groupBy("day").count())  # one row for each day
     added = changed.agg(F.sum("count")).first()[0] or 0
     if added:
-        # One row for each date, whatever the number of pairs.
-        touched = both.drop("_new").join(F.broadcast(changed.select("snapshot_date")), "snapshot_date")
-        folder = f"rows-{uuid.uuid4().hex[:12]}"
-        touched.sortWithinPartitions("snapshot_date").write.partitionBy("snapshot_date").parquet(f"{path}/{folder}")
-        version = (read_or_empty(spark, f"{path}/dates", DATES_SCHEMA).agg(F.max("version")).first()[0] or 0) + 1
-        append_table(changed.select("snapshot_date", F.lit(version).cast("bigint").alias("version"), F.lit(folder).alias("folder")), f"{path}/dates")
+        replace_days(both.drop("_new").join(F.broadcast(changed.select("day")), "day"), path)
     return added
 
 
-def _stored(spark: SparkSession, path: str, only: DataFrame | None = None) -> DataFrame:
-    """The current rows of the table, of some dates or of all."""
-    dates = read_or_empty(spark, f"{path}/dates", DATES_SCHEMA)
-    if only is not None:
-        dates = dates.join(only, "snapshot_date", "left_semi")
-    newest = dates.groupBy("snapshot_date").agg(F.max(F.struct("version", "folder")).alias("v"))
-    found = spark.createDataFrame([], f"{PAIR_SCHEMA}, snapshot_date date")
-    folders: dict[str, list] = {}
-    for row in newest.select("snapshot_date", "v.folder").collect():  # one for each date
-        folders.setdefault(row["folder"], []).append(row["snapshot_date"])
-    for folder, held in folders.items():
-        part = spark.read.schema(f"{PAIR_SCHEMA}, snapshot_date date").parquet(f"{path}/{folder}")
-        found = found.unionByName(part.where(F.col("snapshot_date").isin(held)))
-    return found
-
-
 def read_pairs(spark: SparkSession, path: str) -> DataFrame:
-    return _stored(spark, path).select(*PAIR_COLUMNS)
+    return read_days(spark, path, PAIR_SCHEMA).select(*PAIR_COLUMNS)

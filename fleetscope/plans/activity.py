@@ -1,4 +1,4 @@
-"""Track jobs: ground time, airborne segments, routes, flight log, idle spells and time flown."""
+"""Track jobs: ground time, airborne segments, routes, flight log, idle spells, time flown and fleet use."""
 
 from __future__ import annotations
 
@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from fleetscope.operators import tracks as T
 from fleetscope.operators.airports import MAX_KM, airport_cubes, with_nearest
+from fleetscope.operators.fleet_use import owner_report, peak_demand, registered_owners
 from fleetscope.operators.registry import registry_clean, registry_keying
-from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE
+from fleetscope.operators.shared_addresses import MAX_SPEED
+from fleetscope.operators.shared_addresses import shared_addresses as find_shared_addresses
+from fleetscope.plans.oracle import FACTS, pct, up
+from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE, OWNERS_SQL_CTE
 from fleetscope.session import read_table
 
 
@@ -164,3 +168,57 @@ WITH {_SEGMENTS}, {KEYED_REGISTRY_SQL_CTE}
 SELECT k.manufacturer, k.model, CAST(count(*) AS BIGINT) AS segments, avg(epoch(s.end_ts) - epoch(s.start_ts)) AS mean_seconds
 FROM segs s LEFT JOIN keyed k USING (icao24) GROUP BY k.manufacturer, k.model
 """
+
+
+def fleet_peak_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered model, the most aircraft in the air at the same moment."""
+    keyed = registry_keying(registry_clean(read_table(spark, root, "registry_extract")))
+    return peak_demand(flight_segments(spark, root), keyed)
+
+
+FLEET_PEAK_DEMAND_SQL = f"""
+WITH {_SEGMENTS}, {KEYED_REGISTRY_SQL_CTE},
+flights AS (SELECT s.icao24, start_ts, end_ts, hash(manufacturer, model) AS m, manufacturer, model FROM segs s LEFT JOIN keyed k USING (icao24)),
+starts AS (SELECT DISTINCT m, start_ts AS ts FROM flights),
+levels AS (SELECT t.m, t.ts, count(DISTINCT f.icao24) AS n FROM starts t JOIN flights f ON f.m = t.m AND f.start_ts <= t.ts AND f.end_ts >= t.ts GROUP BY t.m, t.ts),
+peaks AS (SELECT m, max(n) AS n, first(ts ORDER BY n DESC, ts) AS ts FROM levels GROUP BY m)
+SELECT any_value(manufacturer) AS manufacturer, any_value(model) AS model, CAST(count(DISTINCT icao24) AS BIGINT) AS aircraft,
+       CAST(any_value(p.n) AS BIGINT) AS peak_aircraft, any_value(p.ts) AS peak_ts
+FROM flights JOIN peaks p USING (m) GROUP BY m
+"""
+
+
+def fleet_owner_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per registered owner: aircraft that flew, stood idle or were never seen, and the time flown."""
+    owners = registered_owners(read_table(spark, root, "registry_extract"))
+    return owner_report(read_table(spark, root, "clean_states"), owners)
+
+
+FLEET_OWNER_REPORT_SQL = f"""
+WITH {_SEGMENTS}, {FACTS}, {KEYED_REGISTRY_SQL_CTE}, {OWNERS_SQL_CTE},
+seen AS (SELECT icao24, count(*) AS n, {up()} AS up FROM facts GROUP BY icao24),
+flown AS (SELECT icao24, sum(epoch_us(end_ts) - epoch_us(start_ts)) AS micros FROM segs GROUP BY icao24),
+r AS (SELECT owner_name, count(*) AS aircraft, count(micros) AS flown, count(n) - count(micros) AS idle, count(*) - count(n) AS unseen,
+             coalesce(sum(micros), 0) AS micros, CAST(coalesce(sum(n), 0) AS BIGINT) AS observations, CAST(coalesce(sum(up), 0) AS BIGINT) AS up
+      FROM owners LEFT JOIN seen USING (icao24) LEFT JOIN flown USING (icao24) GROUP BY owner_name)
+SELECT owner_name, aircraft, flown, idle, unseen, micros / 1e6 AS flown_seconds, observations, {pct("up", "observations")} AS utilization_pct FROM r
+"""
+
+
+def shared_addresses(spark: SparkSession, root: str, max_speed: float = MAX_SPEED) -> DataFrame:
+    """Addresses whose positions no single aircraft could have flown (``max_speed`` in metres a second)."""
+    return find_shared_addresses(read_table(spark, root, "clean_states"), max_speed)
+
+
+SHARED_ADDRESSES_SQL = """
+WITH fixes AS (SELECT DISTINCT icao24, last_position AS t, latitude AS lat, longitude AS lon FROM clean_states
+               WHERE last_position IS NOT NULL AND latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180),
+pairs AS (SELECT *, lag(t) OVER w AS t0, lag(lat) OVER w AS lat0, lag(lon) OVER w AS lon0
+          FROM fixes WINDOW w AS (PARTITION BY icao24 ORDER BY t, lat, lon)),
+apart AS (SELECT icao24, t - t0 + 1 AS seconds,
+                 2 * 6371 * asin(sqrt(least(1, pow(sin(radians(lat - lat0) / 2), 2)
+                 + cos(radians(lat)) * cos(radians(lat0)) * pow(sin(radians(lon - lon0) / 2), 2)))) AS km FROM pairs)
+SELECT icao24, CAST(count(*) AS BIGINT) AS fixes, CAST(count_if(km * 1000 > 400 * seconds) AS BIGINT) AS jumps,
+       max(km) FILTER (km * 1000 > 400 * seconds) AS widest_km
+FROM apart GROUP BY icao24 HAVING count_if(km * 1000 > 400 * seconds) > 0
+"""

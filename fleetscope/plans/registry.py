@@ -82,6 +82,7 @@ keyed AS (SELECT DISTINCT ON (icao24) icao24, line_no, mark, manufacturer, model
 
 # The keyed registry as DuckDB common table expressions (for other statements).
 KEYED_REGISTRY_SQL_CTE = _KEYED
+OWNERS_SQL_CTE = f"owners AS (SELECT icao24, {_strip('owner_name')} AS owner_name FROM keyed JOIN registry_extract USING (line_no))"
 
 
 def registry_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -254,8 +255,11 @@ def registry_changes(spark: SparkSession, root: str) -> DataFrame:
     return refresh_and_compare(spark, table, read_table(spark, root, "registry_next"))
 
 
+# The keyed registry of the later edition, as ``later``.
+LATER_REGISTRY_SQL_CTE = f'later AS (WITH {_KEYED.replace("registry_extract", "registry_next")} SELECT * FROM keyed)'
+
 REGISTRY_CHANGES_SQL = f"""
-WITH {_KEYED}, later AS (WITH {_KEYED.replace("registry_extract", "registry_next")} SELECT * FROM keyed)
+WITH {_KEYED}, {LATER_REGISTRY_SQL_CTE}
 SELECT icao24, CASE WHEN a.line_no IS NULL THEN 'new' WHEN b.line_no IS NULL THEN 'removed' ELSE 'changed' END AS change,
        a.manufacturer AS old_manufacturer, a.model AS old_model, b.manufacturer AS new_manufacturer, b.model AS new_model
 FROM keyed a FULL JOIN later b USING (icao24)

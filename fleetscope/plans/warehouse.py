@@ -19,22 +19,27 @@ from pyspark.sql import functions as F
 from fleetscope.operators import loading as L
 from fleetscope.operators import registry as G
 from fleetscope.operators import snapshots as S
+from fleetscope.operators.active_fleet import active_fleet, merge_summaries
 from fleetscope.operators.audits import star_integrity_audit as audit_rules
 from fleetscope.operators.country_reports import country_fleet_reports as report_countries
 from fleetscope.operators.facts import FIRST_ROW_ORDER
 from fleetscope.operators.joins import checked_broadcast
 from fleetscope.operators.pairs import merge_pairs, read_pairs
+from fleetscope.operators.registry_history import HISTORY_SCHEMA, extend_history, observations_by_version
 from fleetscope.plans.oracle import FACTS, pct
 from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE as _KEYED_REGISTRY
 from fleetscope.session import materialize, read_table, run_folder
 from fleetscope.sources.clean_csv import read_snapshot_files, write_snapshot_files
-from fleetscope.sources.warehouse import append_table, read_or_empty, replace_table
+from fleetscope.sources.warehouse import append_table, publish_version, read_or_empty, read_version, replace_table
 
 log = logging.getLogger(__name__)
 
 # Where the two-batch jobs split the clean snapshot table.
 BATCH_SPLIT = dt.datetime(2026, 7, 16, tzinfo=dt.timezone.utc)
 
+# When the later edition of the registry takes over.
+CHANGE_OVER = dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
+
 
 def _split_column():
     return F.timestamp_seconds(F.lit(int(BATCH_SPLIT.timestamp())))
@@ -304,3 +309,26 @@ def poll_files_to_warehouse(spark: SparkSession, root: str) -> DataFrame:
     L.load_batch(spark, wh, read_table(spark, root, "clean_states"))
     load_poll_files(spark, wh, read_table(spark, root, "raw_polls"), f"{run_folder(spark, 'export')}/clean")
     return L.read_star(spark, wh)
+
+
+def active_fleet_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Active aircraft per country over the last day, 7 days and 30 days, from stored daily summaries."""
+    path = f"{run_folder(spark, 'summaries')}/active_fleet"
+    for batch in two_batches(read_table(spark, root, "clean_states")):
+        merge_summaries(spark, path, batch)
+    return active_fleet(spark, path)
+
+
+def refresh_history(spark: SparkSession, table: str, extract: DataFrame, since: dt.datetime | None = None) -> DataFrame:
+    """Extend the stored registry history by an edition that holds from ``since`` on; return the history."""
+    registry = G.registry_table(G.registry_keying(G.registry_clean(extract)))
+    publish_version(extend_history(read_version(spark, table, HISTORY_SCHEMA), registry, since), table)
+    return read_version(spark, table, HISTORY_SCHEMA)
+
+
+def registry_history(spark: SparkSession, root: str, change_over: dt.datetime = CHANGE_OVER) -> DataFrame:
+    """Every version of an aircraft's registration, with the warehouse's observations made while it held."""
+    table = f"{run_folder(spark, 'registry')}/registry_history"
+    refresh_history(spark, table, read_table(spark, root, "registry_extract"))
+    history = refresh_history(spark, table, read_table(spark, root, "registry_next"), change_over)
+    return observations_by_version(history, poll_files_to_warehouse(spark, root))

@@ -16,6 +16,9 @@ CASES = [
     ("idle_aircraft_spells", P.idle_aircraft_spells, P.IDLE_AIRCRAFT_SPELLS_SQL, False),
     ("daily_flight_hours", P.daily_flight_hours, P.DAILY_FLIGHT_HOURS_SQL, False),
     ("segment_durations_by_model", P.segment_durations_by_model, P.SEGMENT_DURATIONS_BY_MODEL_SQL, False),
+    ("fleet_peak_demand", P.fleet_peak_demand, P.FLEET_PEAK_DEMAND_SQL, False),
+    ("fleet_owner_report", P.fleet_owner_report, P.FLEET_OWNER_REPORT_SQL, False),
+    ("shared_addresses", P.shared_addresses, P.SHARED_ADDRESSES_SQL, False),
 ]
 
 
@@ -95,3 +98,33 @@ def test_spells_and_hours_across_days(spark):
 def test_segments_take_few_shuffles(spark, sf):
     plan = P.flight_segments(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert 0 < plan.count("Exchange hashpartitioning") <= 3
+
+
+def test_peak_demand_counts_both_ends_and_goes_past_midnight(spark):
+    from fleetscope.operators.fleet_use import peak_demand
+
+    # Made-up flights: b takes off as a lands, c and d fly past midnight, e is unknown to the registry.
+    flights = [
+        ("a", "2026-07-01 10:00:00", "2026-07-01 11:00:00"), ("b", "2026-07-01 11:00:00", "2026-07-01 11:00:00"),
+        ("c", "2026-07-01 23:00:00", "2026-07-03 01:00:00"), ("d", "2026-07-02 23:30:00", "2026-07-03 00:30:00"), ("a", "2026-07-03 00:30:00", "2026-07-03 02:00:00"),
+        ("e", "2026-07-01 00:00:00", "2026-07-01 01:00:00"), ("x", "2026-07-02 00:00:00", "2026-07-02 01:00:00"),
+    ]
+    segments = spark.createDataFrame(flights, "icao24 string, s string, e string").selectExpr("icao24", "timestamp(s) AS start_ts", "timestamp(e) AS end_ts")
+    keyed = spark.createDataFrame([*((i, "M", "one") for i in "abcd"), ("x", None, None), ("y", "M", "two")], "icao24 string, manufacturer string, model string")
+    got = sorted(spark_rows(peak_demand(segments, keyed)), key=str)
+    assert got == [("M", "one", 4, 3, "2026-07-03 00:30:00"), (None, None, 2, 1, "2026-07-01 00:00:00")]
+    assert peak_demand(segments.limit(0), keyed).count() == 0
+
+
+def test_shared_addresses_compare_fixes_across_hours_and_the_180th_meridian(spark):
+    from fleetscope.operators.shared_addresses import shared_addresses
+
+    # Made-up fixes: "a" jumps at the full hour and within one second, "b" crosses the meridian slowly.
+    fixes = [
+        ("a", 3599, 0.0, 0.0), ("a", 3600, 0.0, 10.0), ("a", 3600, 0.0, 10.0), ("a", 3600, 1.0, 10.0), ("a", 90000, 1.0, 10.0),
+        ("b", 10, 0.0, 179.999), ("b", 20, 0.0, -179.999), ("b", 21, 95.0, 0.0), ("b", 22, None, 0.0), ("b", None, 40.0, 0.0),
+    ]
+    rows = spark.createDataFrame(fixes, "icao24 string, last_position bigint, latitude double, longitude double")
+    (got,) = shared_addresses(rows).collect()
+    assert tuple(got)[:3] == ("a", 4, 2) and abs(got.widest_km - 1111.95) < 0.1
+    assert shared_addresses(rows, max_speed=1e7).count() == shared_addresses(rows.limit(0)).count() == 0
