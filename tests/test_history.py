@@ -11,7 +11,7 @@ from fleetscope.operators import registry as G
 from fleetscope.operators.registry_history import HISTORY_SCHEMA, extend_history, observations_by_version
 from fleetscope.plans import warehouse as P
 from fleetscope.plans.registry import KEYED_REGISTRY_SQL_CTE, LATER_REGISTRY_SQL_CTE
-from fleetscope.session import read_table
+from fleetscope.session import materialize, read_table
 from tests.helpers import duck, duck_rows, spark_rows
 
 # Exact counts for every country and date that still has a row within 30 dates.
@@ -79,7 +79,7 @@ def test_history_keeps_every_version(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_registry_history_matches_both_editions(spark, data_dir, folder):
+def test_registry_history_matches_both_editions(spark, data_dir, folder, monkeypatch):
     root = f"{data_dir}/{folder}"
     con, over = duck(root), "2026-08-01 00:00:00"
     fields = "icao24, mark, manufacturer, model, category"
@@ -93,8 +93,10 @@ def test_registry_history_matches_both_editions(spark, data_dir, folder):
             want[a, 1] = (None, over, *early[a])
         if a in late:
             want[a, 1 + (a in early)] = (over, None, *late[a])
+    star = materialize(P.poll_files_to_warehouse(spark, root))
+    monkeypatch.setattr(P, "poll_files_to_warehouse", lambda *_: star)  # loaded once for both sides
     counts = {k: [0, 0] for k in want}
-    for address, _, ts, *_, on_ground in spark_rows(P.poll_files_to_warehouse(spark, root)):
+    for address, _, ts, *_, on_ground in spark_rows(star):
         for version in (1, 2):
             held = want.get((address, version))
             if held and (held[0] is None or held[0] <= ts) and (held[1] is None or ts < held[1]):
