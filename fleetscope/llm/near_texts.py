@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 
 from fleetscope.llm.components import components
 from fleetscope.llm.tokens import slices
+from fleetscope.operators.joins import salted_lookup
+from fleetscope.operators.loading import hot_keys
 from fleetscope.session import materialize, read_table
 
 SHINGLE = 5
@@ -250,12 +252,14 @@ def near_duplicates(docs: DataFrame, least_percent: int = LEAST_PERCENT) -> Data
     """
     every = materialize(sketch(docs))
     usable = every.where("n_shingles > 0 and doc_id is not null")
-    first = usable.groupBy("content").agg(F.min("doc_id").alias("first"))
-    sets = usable.join(first, "content")
-    distinct = materialize(sets.where("doc_id = first").drop("first").dropDuplicates(["doc_id", "content"]))
-    groups = link(distinct, docs, least_percent)
-    own = sets.select("doc_id", "first").join(groups, F.col("first") == F.col("id"), "left")
-    own = own.groupBy("doc_id").agg(F.min(F.coalesce("component", "first")).alias("component_id"))
+    copies = usable.groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"))
+    distinct = materialize(usable.join(copies.drop("rows"), ["doc_id", "content"]).dropDuplicates(["doc_id", "content"]))
+    groups = link(distinct, docs, least_percent).withColumnRenamed("id", "doc_id")
+    known = distinct.select("doc_id", "content").join(groups, "doc_id", "left")
+    known = known.select("content", F.coalesce("component", "doc_id").alias("component_id"))
+    # Many documents may be copies of one text, so the rows of such texts are dealt over several tasks.
+    own = salted_lookup(usable.select("doc_id", "content"), known, "content", hot_keys(copies, "content"))
+    own = own.groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return every.select("doc_id", "n_shingles").join(own, "doc_id", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
