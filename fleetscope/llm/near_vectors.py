@@ -2,8 +2,9 @@
 
 Unit vectors are filed under their nearest coarse centroid, with codes for what remains
 in each subspace.  A vector looks into every list whose cell lies within the search
-radius, so no near neighbour can be missed; table lookups give distances to the coded
-vectors, and all pairs that may be near enough are compared exactly.
+radius, so no near neighbour can be missed; there it is compared with the coded vectors,
+and all pairs that may be near enough are compared exactly.  Large labels are dealt out in
+blocks, so a vector is sent once for each block of its label, not for each list it looks into.
 """
 
 from __future__ import annotations
@@ -25,10 +26,11 @@ SAMPLE = 20_000  # vectors that the index is fitted to
 MOST_LISTS = 1024
 SUBSPACES = 8
 CODES = 64
-BLOCK = 2048  # vectors of a list compared in one task
+BLOCK = 16_384  # vectors of a label in one block; a task compares two blocks at a time
+TILE = 2048  # vectors compared at once
 SLACK = 1e-4  # for rounding in single precision
 
-PLACED = "vec_id long, label string, list int, filed boolean, codes binary, vector binary"
+PLACED = "vec_id long, label string, list int, codes binary, vector binary"
 LINKS = "vec_id long, n_links long, root long"
 
 
@@ -81,90 +83,110 @@ def _units(rows: np.ndarray) -> np.ndarray:
     return wide / np.linalg.norm(wide, axis=1, keepdims=True)
 
 
-def place(vectors: DataFrame, index: Index, radius: float) -> DataFrame:
-    """A row for the list that a vector is filed in, and one for each list it must look into."""
+def place(vectors: DataFrame, index: Index) -> DataFrame:
+    """Each vector once, scaled to length 1, with the list it is filed in and its codes."""
     # In double precision: between nearly equal centroids, rounding would outgrow the distance to their plane.
     lists = index.lists.astype(np.float64)
-    apart = np.stack([np.linalg.norm(lists - own, axis=1) for own in lists])
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            units = _units(_matrix(batch.column("embedding")))
-            squares = (lists**2).sum(1) - 2 * units @ lists.T
-            home = squares.argmin(1)
-            # Distance from the vector to the plane between its own cell and each other one.
-            beyond = (squares - squares[np.arange(len(units)), home][:, None]) / np.maximum(2 * apart[home], 1e-9)
-            who, where = np.nonzero(beyond <= radius + SLACK)
-            parts = index.parts((units - lists[home]).astype(np.float32))
-            codes = np.stack([_nearest(parts[:, m], index.books[m]) for m in range(SUBSPACES)], 1).astype(np.uint8)
-            who = np.concatenate([np.arange(len(units)), who])
-            filed = np.arange(len(who)) < len(units)
-            raw, coded = [u.tobytes() for u in units], [c.tobytes() for c in codes]
-            yield pa.record_batch(
-                [
-                    batch.column("vec_id").take(pa.array(who)), batch.column("label").take(pa.array(who)),
-                    pa.array(np.concatenate([home, where]).astype(np.int32)), pa.array(filed),
-                    pa.array([coded[i] if f else None for i, f in zip(who, filed)], pa.binary()),
-                    pa.array([raw[i] for i in who], pa.binary()),
-                ],
-                names=["vec_id", "label", "list", "filed", "codes", "vector"],
-            )
+        for whole in batches:
+            for start in range(0, whole.num_rows, TILE):
+                batch = whole.slice(start, TILE)
+                units = _units(_matrix(batch.column("embedding")))
+                home = _nearest(units, lists)
+                parts = index.parts((units - lists[home]).astype(np.float32))
+                codes = np.stack([_nearest(parts[:, m], index.books[m]) for m in range(SUBSPACES)], 1).astype(np.uint8)
+                yield pa.record_batch(
+                    [
+                        batch.column("vec_id"), batch.column("label"), pa.array(home.astype(np.int32)),
+                        pa.array([c.tobytes() for c in codes], pa.binary()), pa.array([u.tobytes() for u in units], pa.binary()),
+                    ],
+                    names=["vec_id", "label", "list", "codes", "vector"],
+                )
 
     return vectors.mapInArrow(file, PLACED)
 
 
 def in_blocks(placed: DataFrame) -> DataFrame:
-    """Deal large lists out: every block of searching rows meets every block of filed rows."""
-    many = placed.groupBy("label", "list").agg(
-        F.ceil(F.count_if("filed") / BLOCK).cast("int").alias("files"), F.ceil(F.count_if(~F.col("filed")) / BLOCK).cast("int").alias("searches"),
-    ).where("files > 1 or searches > 1")
-    rows = placed.join(many, ["label", "list"], "left").fillna(1, ["files", "searches"])
-    own = lambda n: F.pmod(F.xxhash64("vec_id"), F.greatest(F.col(n), F.lit(1))).cast("int")
-    every = lambda n: F.sequence(F.lit(0), F.greatest(F.col(n), F.lit(1)) - 1)
-    return rows.withColumns({
-        "f": F.explode(F.when(F.col("filed"), F.array(own("files"))).otherwise(every("files"))),
-    }).withColumn("s", F.explode(F.when(F.col("filed"), every("searches")).otherwise(F.array(own("searches"))))).drop("files", "searches")
+    """Deal each label's vectors into blocks (``own``), and every two blocks of a label (``f`` <= ``s``) to one group."""
+    many = placed.groupBy("label").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")).where("blocks > 1")
+    rows = placed.join(F.broadcast(many), "label", "left").fillna(1, ["blocks"])  # few labels fill more than one
+    rows = rows.withColumn("own", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.withColumns({"f": F.least("own", "other"), "s": F.greatest("own", "other")}).drop("blocks", "other")
 
 
 def compare(placed: DataFrame, index: Index, least_cosine: float) -> DataFrame:
-    """Links of each searching vector, and for all linked ones the smallest id they reach here."""
-    radius = math.sqrt(2 - 2 * least_cosine)
+    """Links of each vector, and for all linked ones the smallest id they reach here."""
+    radius = math.sqrt(max(2 - 2 * least_cosine, 0))
+    lists = index.lists.astype(np.float64)
+    apart = np.stack([np.linalg.norm(lists - own, axis=1) for own in lists])
 
     def block(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        filed = table.column("filed").to_numpy()
-        files, searches = table.filter(pa.array(filed)), table.filter(pa.array(~filed))
-        if not (files.num_rows and searches.num_rows):
+        ids, home, own = (table.column(c).to_numpy() for c in ("vec_id", "list", "own"))
+        f, s = (table.column(c)[0].as_py() for c in ("f", "s"))
+        vectors = np.frombuffer(b"".join(table.column("vector").to_pylist())).reshape(len(ids), -1)
+        codes = np.frombuffer(b"".join(table.column("codes").to_pylist()), np.uint8).reshape(len(ids), -1)
+        coded = lists[home] + np.concatenate([index.books[m][codes[:, m]] for m in range(SUBSPACES)], 1)[:, : lists.shape[1]]
+        wrong = np.linalg.norm(vectors - coded, axis=1)  # how far each code is off
+        # A vector within the radius of a filed one has at least this product with its coded form.
+        least = (1 + (coded**2).sum(1) - (radius + wrong + SLACK) ** 2) / 2
+        links, roots, joined = np.zeros(len(ids), np.int64), ids.copy(), set()
+
+        def link(ours: np.ndarray, theirs: np.ndarray) -> None:
+            near = vectors[ours] @ coded[theirs].T >= least[theirs]
+            rows, columns = near.any(1), near.any(0)
+            if not rows.any():
+                return
+            ours, theirs, near = ours[rows], theirs[columns], near[np.ix_(rows, columns)]
+            near &= ids[ours][:, None] != ids[theirs]
+            near &= vectors[ours] @ vectors[theirs].T >= least_cosine
+            rows, columns = near.any(1), near.any(0)
+            ours, theirs, near = ours[rows], theirs[columns], near[np.ix_(rows, columns)]
+            if not len(ours):
+                return
+            links[ours] += near.sum(1)
+            if f != s:  # within one block, each of the two searches for the other
+                links[theirs] += near.sum(0)
+            up, down = _least_reached(near, roots[ours], roots[theirs])
+            for at, reached in ((ours, up), (theirs, down)):
+                changed = roots[at] != reached
+                joined.update(zip(roots[at][changed].tolist(), reached[changed].tolist()))
+            roots[ours] = up
+            roots[theirs] = np.minimum(roots[theirs], down)
+
+        searches, files = np.flatnonzero(own == s), np.flatnonzero(own == f)
+        if not (len(searches) and len(files)):
             return _links([], [], [])
-        unpack = lambda t: np.frombuffer(b"".join(t.column("vector").to_pylist())).reshape(t.num_rows, -1)
-        ours, theirs = unpack(searches), unpack(files)
-        ids, other = searches.column("vec_id").to_numpy(), files.column("vec_id").to_numpy()
-        centre = index.lists[table.column("list")[0].as_py()]
-        codes = np.frombuffer(b"".join(files.column("codes").to_pylist()), np.uint8).reshape(len(other), -1)
-        coded = np.concatenate([index.books[m][codes[:, m]] for m in range(SUBSPACES)], 1)[:, : len(centre)]
-        wrong = np.linalg.norm(theirs - centre - coded, axis=1)  # how far each code is off
-        parts = index.parts((ours - centre).astype(np.float32))
-        table_of = ((parts[:, :, None] - index.books[None]) ** 2).sum(3)  # search, subspace, code
-        squares = sum(table_of[:, m][:, codes[:, m]] for m in range(SUBSPACES))
-        near = np.sqrt(squares) <= radius + wrong + SLACK
-        near &= ids[:, None] != other[None]
-        rows, columns = np.flatnonzero(near.any(1)), np.flatnonzero(near.any(0))
-        near = near[np.ix_(rows, columns)]
-        near &= ours[rows] @ theirs[columns].T >= least_cosine
-        ids, other, links = ids[rows], other[columns], near.sum(1)
-        roots, theirs_roots = ids.copy(), other.copy()
-        while near.any():
-            most = np.iinfo(np.int64).max
-            down = np.minimum(theirs_roots, np.where(near, roots[:, None], most).min(0))
-            up = np.minimum(roots, np.where(near, down[None], most).min(1))
-            if (down == theirs_roots).all() and (up == roots).all():
-                break
-            roots, theirs_roots = up, down
-        return _links(np.append(ids, other), np.append(links, np.zeros(len(other), np.int64)), np.append(roots, theirs_roots))
-
-    return in_blocks(placed).groupBy("label", "list", "f", "s").applyInArrow(block, LINKS)
+        files = files[np.argsort(home[files], kind="stable")]
+        filled, starts = np.unique(home[files], return_index=True)
+        cells = np.split(files, starts[1:])
+        for start in range(0, len(searches), TILE):
+            ours = searches[start : start + TILE]
+            squares = (lists[filled] ** 2).sum(1) - 2 * vectors[ours] @ lists[filled].T
+            nearest = (lists[home[ours]] ** 2).sum(1) - 2 * (vectors[ours] * lists[home[ours]]).sum(1)
+            # Distance from the vector to the plane between its own cell and each other one.
+            beyond = (squares - nearest[:, None]) / np.maximum(2 * apart[np.ix_(home[ours], filled)], 1e-9)
+            for cell, looks in zip(cells, (beyond <= radius + SLACK).T):
+                for first in range(0, len(cell), TILE):
+                    link(ours[looks], cell[first : first + TILE])
+        linked = np.flatnonzero(links)
+        old, new = zip(*joined) if joined else ((), ())
+        return _links(np.append(ids[linked], np.array(old, np.int64)), np.append(links[linked], np.zeros(len(old), np.int64)), np.append(roots[linked], np.array(new, np.int64)))
+
+    return in_blocks(placed).groupBy("label", "f", "s").applyInArrow(block, LINKS)
+
+
+def _least_reached(near: np.ndarray, roots: np.ndarray, theirs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For rows and columns of ``near``, the smallest of the given roots that its links lead to."""
+    most = np.iinfo(np.int64).max
+    while True:
+        down = np.minimum(theirs, np.where(near, roots[:, None], most).min(0))
+        up = np.minimum(roots, np.where(near, down[None], most).min(1))
+        if (down == theirs).all() and (up == roots).all():
+            return up, down
+        roots, theirs = up, down
 
 
 def _links(ids, links, roots) -> pa.Table:
@@ -189,7 +211,7 @@ def near_duplicates(vectors: DataFrame, least_cosine: float = LEAST_COSINE) -> D
         sample = own.orderBy(F.xxhash64("vec_id")).select("embedding").limit(SAMPLE).toArrow().column(0).combine_chunks()
         lists = min(max(round(math.sqrt(many)), 1), MOST_LISTS)
         index = fit(_units(_matrix(sample)).astype(np.float32), lists)
-        placed = materialize(place(own, index, math.sqrt(2 - 2 * least_cosine)))
+        placed = materialize(place(own, index))
         part = compare(placed, index, least_cosine)
         found = part if found is None else found.union(part)
     if found is None:

@@ -57,6 +57,15 @@ def test_rescaled_copies_are_all_linked(spark):
     assert got == {i: 0 if i % 3 else 999 for i in range(3000)}
 
 
+def test_a_vector_is_sent_once_for_each_block(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "BLOCK", 500)
+    units = np.random.default_rng(7).normal(0, 1, (2000, 16))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    vectors = spark.createDataFrame([(i, "a", u.tolist()) for i, u in enumerate(units)], "vec_id long, label string, embedding array<double>")
+    sent = [near_vectors.in_blocks(near_vectors.place(vectors, near_vectors.fit(units.astype(np.float32), lists))).count() for lists in (10, 200)]
+    assert sent == [4 * 2000] * 2  # however many lists there are
+
+
 def test_empty_and_unusable(spark):
     none = spark.createDataFrame([(1, 1, None), (None, 1, [1.0])], "vec_id long, label int, embedding array<float>")
     assert {tuple(r) for r in near_vectors.near_duplicates(none).collect()} == {(1, 0, 1, True), (None, 0, None, None)}
