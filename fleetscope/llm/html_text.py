@@ -13,12 +13,14 @@ from __future__ import annotations
 
 import itertools
 import json
+import math
 import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -31,7 +33,7 @@ REFERENCES = 8  # pages of a host that its template is made from
 LEAST_REFERENCES = 4  # with fewer, nothing is taken for constant
 CONSTANT = 0.99  # share of a host's pages with a node that must have the template's text there
 SAME_TEXT = 100  # what a pair of nodes with the same text counts for, against 1 for others
-MOST_PAIRS = 10_000  # children of two nodes that are compared pair by pair; more are matched in order
+ROWS_KEPT = 256  # rows of a matching table held at once; of longer tables some are made again
 DEEPEST = 60  # elements inside each other; the text of deeper ones lies side by side there
 
 BLOCKS = set("""address article aside blockquote body center dd details dialog dir div dl dt fieldset
@@ -61,19 +63,15 @@ HIDDEN, MAIN = 1, 2
 
 
 class Node:
-    """A block element; ``key`` is its tag and class, ``fixed`` its text's hash, in a template only if constant.
+    """A block element; ``key`` is its tag and class, ``fixed`` its text's hash, in a template only if constant."""
 
-    ``whole`` is a hash of all in the element.
-    """
-
-    __slots__ = ("tag", "key", "role", "parts", "nodes", "linked", "fixed", "whole")
+    __slots__ = ("tag", "key", "role", "parts", "nodes", "linked", "fixed")
 
     def __init__(self, tag: str, key: str, role: int = 0, fixed: int | None = None):
         self.tag, self.key, self.role, self.fixed = tag, key, role, fixed
         self.parts: list[Node | str] = []  # child nodes and texts, in page order
         self.nodes: list[Node] = []  # the child nodes alone
         self.linked = 0  # characters of own text that lie in links
-        self.whole = 0
 
     def add(self, child: Node) -> None:
         self.parts.append(child)
@@ -209,11 +207,6 @@ def _hash_texts(node: Node) -> None:
     node.fixed = node.text_hash()
     for child in node.nodes:
         _hash_texts(child)
-    _hash_whole(node)
-
-
-def _hash_whole(node: Node) -> None:
-    node.whole = hash((node.key, node.fixed, *(c.whole for c in node.nodes)))
 
 
 class Matching:
@@ -222,66 +215,116 @@ class Matching:
     Equal texts count more than equal tags, so that a notice after an article meets itself
     however many paragraphs come before it.  Children that are equal in all they hold and
     the only ones of their kind are matched first, and only what lies between them is
-    compared.
+    compared.  Texts that only one of the trees has are all alike here, so the many rows of
+    a long list or table have few forms, and each two forms are compared once.
     """
 
-    def __init__(self):
+    def __init__(self, ours: Node, theirs: Node):
+        self._forms: dict[int, int] = {}
         self._chosen: dict[tuple[int, int], list[tuple[Node, Node]]] = {}
         self._sizes: dict[tuple[int, int], int] = {}
+        shared = _fixed_texts(ours) & _fixed_texts(theirs) | {None}
+        self._take_form(ours, shared, "ours")
+        self._take_form(theirs, shared, "theirs")
+
+    def _take_form(self, node: Node, shared: set[int | None], side: str) -> int:
+        text = node.fixed if node.fixed in shared else side
+        form = hash((node.key, text, *[self._take_form(c, shared, side) for c in node.nodes]))
+        self._forms[id(node)] = form
+        return form
 
     def size(self, ours: Node, theirs: Node) -> int:
         if ours.key != theirs.key:
             return 0
         own = SAME_TEXT if ours.fixed is not None and ours.fixed == theirs.fixed else 1
+        if not ours.nodes or not theirs.nodes:
+            return own
+        pair = self._forms[id(ours)], self._forms[id(theirs)]
+        if pair not in self._sizes:
+            self._sizes[pair] = own + sum(self.size(x, y) for x, y in self._children(ours, theirs))
+        return self._sizes[pair]
+
+    def _children(self, ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
+        """The matched children of two nodes, in order."""
         a, b = ours.nodes, theirs.nodes
         if not a or not b:
-            return own
+            return []
         pair = id(ours), id(theirs)
-        if pair not in self._sizes:
+        if pair not in self._chosen:
             chosen: list[tuple[Node, Node]] = []
             i = j = 0
-            for x, y in [*_equal_children(a, b), (len(a), len(b))]:
+            for x, y in [*_equal_children([self._forms[id(n)] for n in a], [self._forms[id(n)] for n in b]), (len(a), len(b))]:
                 chosen += self._between(a[i:x], b[j:y])
                 if x < len(a):
                     chosen.append((a[x], b[y]))
                 i, j = x + 1, y + 1
             self._chosen[pair] = chosen
-            self._sizes[pair] = own + sum(self.size(x, y) for x, y in chosen)
-        return self._sizes[pair]
+        return self._chosen[pair]
 
     def _between(self, a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
         """The best pairs of two rows of children, in order."""
         if not a or not b:
             return []
-        if len(a) * len(b) > MOST_PAIRS:
-            return _in_turn(a, b)
-        most = [[0] * (len(b) + 1) for _ in range(len(a) + 1)]
-        for i, x in enumerate(a):
-            row, after = most[i], most[i + 1]
-            for j, y in enumerate(b):
-                both = row[j] + self.size(x, y) if x.key == y.key else 0
-                after[j + 1] = max(row[j + 1], after[j], both)
+        if len({self._forms[id(n)] for n in a}) == len({self._forms[id(n)] for n in b}) == 1:
+            return [*zip(a, b)] if a[0].key == b[0].key else []  # what the table below gives for these
+        places: dict[int, list[int]] = {}  # in b, by form
+        for j, y in enumerate(b):
+            places.setdefault(self._forms[id(y)], []).append(j)
+        alike: dict[str, list[np.ndarray]] = {}
+        for own in places.values():
+            alike.setdefault(b[own[0]].key, []).append(np.array(own))
+        step = max(ROWS_KEPT, math.isqrt(len(a)))
+        firsts, rows = [np.zeros(len(b) + 1, np.int32)], []
+        for start in range(0, len(a), step):
+            rows = self._rows(a[start:start + step], b, alike, firsts[-1])
+            firsts.append(rows[-1])
         chosen, i, j = [], len(a), len(b)
-        while i and j:
-            if most[i][j] == most[i][j - 1]:
-                j -= 1
-            elif most[i][j] == most[i - 1][j]:
-                i -= 1
-            else:
-                i, j = i - 1, j - 1
-                chosen.append((a[i], b[j]))
+        for start in reversed(range(0, len(a), step)):
+            if start + step < len(a):
+                rows = self._rows(a[start:start + step], b, alike, firsts[start // step])
+            while i > start and j:
+                most = rows[i - start]
+                if most[j] == most[j - 1]:
+                    j -= 1
+                elif most[j] == rows[i - start - 1][j]:
+                    i -= 1
+                else:
+                    i, j = i - 1, j - 1
+                    chosen.append((a[i], b[j]))
         return chosen[::-1]
 
+    def _rows(self, a: list[Node], b: list[Node], alike: dict[str, list[np.ndarray]], first: np.ndarray) -> list[np.ndarray]:
+        """``first`` and, after each node of ``a``, the most that the first nodes of ``b`` count with those so far."""
+        rows, form = [first], None
+        for x in a:
+            if form != self._forms[id(x)]:
+                form, own = self._forms[id(x)], np.zeros(len(b), np.int32)
+                for places in alike.get(x.key, ()):
+                    own[places] = self.size(x, b[places[0]])
+            after = first.copy()
+            np.maximum.accumulate(np.maximum(first[1:], first[:-1] + own), out=after[1:])
+            rows.append(after)
+            first = after
+        return rows
+
     def pairs(self, ours: Node, theirs: Node) -> Iterator[tuple[Node, Node]]:
-        """The matched pairs below two nodes whose size was taken, themselves included."""
+        """The matched pairs below two nodes, themselves included."""
         yield ours, theirs
-        for x, y in self._chosen.get((id(ours), id(theirs)), ()):
+        for x, y in self._children(ours, theirs):
             yield from self.pairs(x, y)
 
 
-def _equal_children(a: list[Node], b: list[Node]) -> list[tuple[int, int]]:
-    """Places of children that are equal in both rows and unlike all others, as many as keep their order."""
-    ours, theirs = [n.whole for n in a], [n.whole for n in b]
+def _fixed_texts(node: Node) -> set[int | None]:
+    texts, todo = set(), [node]
+    while todo:
+        node = todo.pop()
+        texts.add(node.fixed)
+        todo += node.nodes
+    return texts
+
+
+def _equal_children(ours: list[int], theirs: list[int]) -> list[tuple[int, int]]:
+    """Places of forms that both rows have once, as many as keep their order."""
     both = set(ours).intersection(theirs)
     if not both:
         return []
@@ -302,25 +345,8 @@ def _equal_children(a: list[Node], b: list[Node]) -> list[tuple[int, int]]:
     return chosen[::-1]
 
 
-def _in_turn(a: list[Node], b: list[Node]) -> list[tuple[Node, Node]]:
-    """Each child of ``a`` with the next one of ``b`` that has its tag and class."""
-    places: dict[str, list[int]] = {}
-    for j, y in enumerate(b):
-        places.setdefault(y.key, []).append(j)
-    chosen, after = [], 0
-    for x in a:
-        own = places.get(x.key, [])
-        at = bisect_left(own, after)
-        if at < len(own):
-            chosen.append((x, b[own[at]]))
-            after = own[at] + 1
-    return chosen
-
-
 def aligned(ours: Node, theirs: Node) -> list[tuple[Node, Node]]:
-    matching = Matching()
-    matching.size(ours, theirs)
-    return [*matching.pairs(ours, theirs)]
+    return [*Matching(ours, theirs).pairs(ours, theirs)]
 
 
 def induce(pages: list[str]) -> list | None:
@@ -354,7 +380,6 @@ def _template(written: list) -> Node:
     node = Node("", key, fixed=fixed)
     for child in children:
         node.add(_template(child))
-    _hash_whole(node)
     return node
 
 

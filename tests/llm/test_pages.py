@@ -71,6 +71,12 @@ def test_long_lists_are_aligned_in_seconds():
     assert time.monotonic() - start < 60  # comparing all pairs of items would take hours
 
 
+def test_repeated_notices_meet_after_long_rows():
+    notice = "<p>Subscribe</p>" * 2  # twice, so it is not found by being the only one
+    ours, theirs = (html_text.tree("".join(f"<p>{name} {i}</p>" for i in range(n)) + notice) for name, n in (("a", 300), ("b", 330)))
+    assert sum(x.fixed is not None and x.fixed == y.fixed for x, y in html_text.aligned(ours, theirs)) == 2
+
+
 def test_closing_notice_on_pages_of_different_lengths(spark):
     body = lambda i: "".join(f"<p>Line {k} of {i}" for k in range(1 + i % 5))
     rows = [(i, f"http://a.test/{i}", f"<h1>Title {i}</h1>{body(i)}<p>Subscribe now") for i in range(20)]
