@@ -13,7 +13,7 @@ from fleetscope.sources.clean_csv import (
     write_snapshot_files,
 )
 from fleetscope.sources.poll_files import append_archive, read_archive
-from fleetscope.schemas import CLEAN_NAMES
+from fleetscope.schemas import CLEAN_COLUMNS, CLEAN_NAMES
 from fleetscope.sources.registry_file import read_lines
 
 
@@ -70,3 +70,21 @@ def test_exported_files_load_after_a_failed_first_write(spark, sf, tmp_path):
     assert (again.new_aircraft, again.observations) == (0, 0)
     star = L.read_star(spark, wh)
     assert star.count() == first.observations and star.where("icao24 is null").count() > 0
+
+
+def test_snapshot_files_are_read_without_a_task_for_each(spark, tmp_path):
+    # Made-up poll files, some with names that a folder cannot have as they are.
+    names = ["a/b=1:%.json", "é 'x'?.json", *(f"poll{i}.json" for i in range(300))]
+    null = {name: F.lit(None).cast(kind).alias(name) for name, kind, _ in CLEAN_COLUMNS}
+    polls = spark.createDataFrame([(n, p, f"{n} {p}\n") for n in names for p in (1, 0)], "file_name string, position int, callsign string")
+    write_snapshot_files(polls.select("*", *[c for n, c in null.items() if n != "callsign"]), str(tmp_path))
+    sc = spark.sparkContext
+    sc.setJobGroup("reading", "snapshot files")
+    rows = read_snapshot_files(spark, str(tmp_path)).select("source_file", "line_number", "callsign").collect()
+    sc.setJobGroup("other", "")
+    assert sorted(map(tuple, rows)) == sorted((n.replace(".json", ".csv"), p + 2, f"{n} {p}\n") for n in names for p in (0, 1))
+    jobs = [sc.statusTracker().getJobInfo(j) for j in sc.statusTracker().getJobIdsForGroup("reading")]
+    stages = [sc.statusTracker().getStageInfo(s) for j in jobs for s in j.stageIds]
+    assert 0 < sum(s.numTasks for s in stages if s) < 100
+    only = spark.createDataFrame([("poll7.csv",), ("never written.csv",)], "source_file string")
+    assert {r.callsign for r in read_snapshot_files(spark, str(tmp_path), only).collect()} == {"poll7.json 0\n", "poll7.json 1\n"}
