@@ -91,6 +91,27 @@ def test_a_retry_loads_nothing_twice_and_counts_all(spark, sf, tmp_path, monkeyp
     assert (again.batch, again.new_aircraft, again.observations) == (2, 0, 0)
 
 
+def test_facts_are_staged_again_only_next_to_stored_ones(spark, tmp_path, monkeypatch):
+    from fleetscope.operators import loading as L
+
+    staged, real = [], L.materialize
+    monkeypatch.setattr(L, "materialize", lambda df: staged.append("callsign" in df.columns) or real(df))
+    # Made-up observations of two aircraft on two days.
+    rows = spark.range(40).selectExpr(
+        "concat('a', id % 2) AS icao24", "'X' AS origin_country", "timestamp_seconds(1785542400 + id % 2 * 86400) AS snapshot_ts",
+        "'C' AS callsign", "1D AS latitude", "1D AS longitude", "1D AS baro_altitude", "1D AS ground_speed", "false AS on_ground",
+        "'f' AS source_file", "CAST(id AS INT) AS line_number",
+    )
+    wh = L.Warehouse(str(tmp_path / "wh"))
+    for part, added, times in (("line_number % 2 = 0", 20, 1), ("line_number % 2 = 1 AND line_number < 30", 15, 1), ("true", 5, 2)):
+        staged.clear()
+        assert L.load_batch(spark, wh, rows.where(part)).observations == added
+        assert sum(staged) == times
+    star = L.read_star(spark, wh)
+    assert star.count() == 40 and star.where("icao24 = 'a1'").count() == 20
+    assert sorted(r[0] for r in L.read_facts(spark, wh).select("observation_key").collect()) == list(range(1, 41))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_poll_files_join_the_warehouse(spark, data_dir, tmp_path, monkeypatch, folder):
     from fleetscope.operators import loading as L
